@@ -1,23 +1,20 @@
 """Folders with one CSV file per series.
 
 Other tools deliver plain files, ``<key>.csv``. Spark cannot name the files it writes, so here a
-series becomes ``file_name=<key>.csv/part-*.csv``. Both layouts are read alike.
+series becomes ``file_name=<key>.csv/part-*.csv``. Both layouts are read alike. A name that is too
+long for a file system is shortened, and kept in full in the table ``_long_names``.
 """
 
-import io
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexloom.functions.names import CSV_ENDING, file_of_key, is_csv, key_of_file
 from indexloom.runtime import cached, materialize
-from indexloom.schemas import CSV_LINES, column_names
+from indexloom.schemas import column_names
 from indexloom.sources import files
+from indexloom.sources.hidden_files import hidden_lines
 
 # Quotes are doubled, as other CSV tools expect, and spaces at the ends of a name are kept.
 CSV_DIALECT = {
@@ -25,7 +22,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_LINES_PER_BATCH = 10_000
+_LONGEST_NAME_BYTES = 255 - len("file_name=")
 
 
 @dataclass(frozen=True)
@@ -38,8 +35,8 @@ class SeriesFolder:
     def keys(self) -> DataFrame:
         """The ``file_key`` of every series, also of those whose file is only a header."""
         names = self._scan(self.spark.read.format("binaryFile")).select("file_name")
-        if hidden := self._hidden_files():
-            names = names.unionByName(hidden)
+        if hidden := hidden_lines(self.spark, self.path, CSV_ENDING):
+            names = names.union(hidden.select("file_name"))
         return names.select(key_of_file("file_name").alias("file_key")).distinct()
 
     def read(self, schema: str) -> DataFrame:
@@ -47,8 +44,8 @@ class SeriesFolder:
         options = {**CSV_DIALECT, "mode": "FAILFAST"}
         reader = self.spark.read.format("csv").schema(schema).options(**options)
         rows = self._scan(reader.options(header=True, enforceSchema=False, multiLine=True))
-        if hidden := self._hidden_files():
-            lines = self._hidden_lines(hidden).where("line_no > 1 AND line_text != ''")
+        if hidden := hidden_lines(self.spark, self.path, CSV_ENDING):
+            lines = hidden.where("line_no > 1 AND line_text != ''")
             parsed = lines.withColumn("row", F.from_csv("line_text", schema, options))
             rows = rows.unionByName(parsed.select("file_name", "row.*"), allowMissingColumns=True)
         return rows.select(key_of_file("file_name").alias("file_key"), *column_names(schema))
@@ -74,8 +71,8 @@ class SeriesFolder:
         lines = scanned.join(shifts, split).select(
             "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
         )
-        hidden = self._hidden_files()
-        return lines.unionByName(self._hidden_lines(hidden)) if hidden else lines
+        hidden = hidden_lines(self.spark, self.path, CSV_ENDING)
+        return lines.unionByName(hidden) if hidden else lines
 
     def write(
         self, rows: DataFrame, keys: DataFrame, schema: str, keep_others: bool = False
@@ -86,7 +83,8 @@ class SeriesFolder:
         replaced, or with ``keep_others`` only that of these series.
         """
         columns = column_names(schema)
-        file_name = file_of_key("file_key").alias("file_name")
+        full_name = file_of_key("file_key")
+        file_name = _stored_name(full_name).alias("file_name")
 
         def save(table: DataFrame, header: bool, keep_others: bool) -> None:
             scope = "dynamic" if keep_others else "static"
@@ -96,62 +94,65 @@ class SeriesFolder:
         with cached(rows.repartition("file_key")) as series:
             ordered = series.select(file_name, *columns).sortWithinPartitions("file_name", "date")
             save(ordered, header=True, keep_others=keep_others)
-            written = series.groupBy("file_key").agg(F.count("*").alias("row_count"))
-            counts = materialize(keys.select("file_key").join(written, "file_key", "left").fillna(0))
+            sizes = series.groupBy("file_key").agg(F.count("*").alias("row_count"))
+            counts = materialize(keys.select("file_key").join(sizes, "file_key", "left").fillna(0))
         empty = counts.where(F.col("row_count") == 0)
         if not empty.isEmpty():
             save(empty.select(file_name, *map(F.lit, columns)), header=False, keep_others=True)
+        self._keep_long_names(counts.select(full_name.alias("full_name")))
         return counts
 
     def write_lines(self, lines: DataFrame) -> None:
         """Restore an archived folder from its lines. A large file is written in ordered parts."""
+        starts = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("first")))
         # Readers skip a file's first line, so a file archived without one gets a blank one.
-        blank_first_lines = (
-            lines.groupBy("file_name")
-            .agg(F.min("line_no").alias("first"))
-            .where(F.col("first") > 1)
-            .select("file_name", F.lit(1).alias("line_no"), F.lit("").alias("line_text"))
+        blank_first_lines = starts.where(F.col("first") > 1).select(
+            "file_name", F.lit(1).alias("line_no"), F.lit("").alias("line_text")
         )
         (
             lines.unionByName(blank_first_lines)
+            .withColumn("file_name", _stored_name(F.col("file_name")))
             .orderBy("file_name", "line_no")
             .drop("line_no")
             .write.partitionBy("file_name")
             .text(self.path)
         )
+        self._keep_long_names(starts.select(F.col("file_name").alias("full_name")))
 
     def _scan(self, reader: DataFrameReader) -> DataFrame:
         """The content of the CSV files, with ``file_name``, ``part`` and the split's ``offset``."""
         subfolders = files.count_matches(self.spark, f"{self.path}/file_name=*{CSV_ENDING}")
         if 0 < subfolders < files.count_matches(self.spark, f"{self.path}/*{CSV_ENDING}"):
             raise ValueError(f"{self.path} mixes plain CSV files with per-series subfolders.")
-        content = files.load(self.spark, reader, self.path)
-        part = F.col("_metadata.file_name")
-        if "file_name" in content.columns:
-            file_name = F.col("file_name").cast("string")
-        else:
-            file_name = F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
-        place = {"file_name": file_name, "part": part, "offset": F.col("_metadata.file_block_start")}
-        return content.withColumns(place).where(is_csv("file_name"))
-
-    def _hidden_files(self) -> DataFrame | None:
-        """The plain files that Spark's readers skip because their names start with '_'."""
-        names = files.matching_names(self.spark, f"{self.path}/_*{CSV_ENDING}")
-        return self.spark.createDataFrame(zip(names), "file_name string") if names else None
-
-    def _hidden_lines(self, hidden: DataFrame) -> DataFrame:
-        folder_uri = files.to_uri(self.spark, self.path)
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, folder = FileSystem.from_uri(folder_uri)
-            for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-                with filesystem.open_input_stream(f"{folder}/{name}") as stream:
-                    text = io.TextIOWrapper(stream, "utf-8", errors="replace")
-                    lines = (
-                        {"file_name": name, "line_no": line_no, "line_text": line.rstrip("\n")}
-                        for line_no, line in enumerate(text, start=1)
-                    )
-                    while chunk := list(islice(lines, _LINES_PER_BATCH)):
-                        yield pa.RecordBatch.from_pylist(chunk)
-
-        return hidden.mapInArrow(read, CSV_LINES)
+        content = files.load(self.spark, reader, self.path).withColumns(
+            {"part": F.col("_metadata.file_name"), "offset": F.col("_metadata.file_block_start")}
+        )
+        if "file_name" not in content.columns:
+            plain_name = F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B")))
+            content = content.withColumn("file_name", plain_name)
+        content = content.where(is_csv("file_name"))
+        if files.exists(self.spark, self._long_names):
+            long_names = self.spark.read.parquet(f"{self._long_names}/*.parquet").distinct()
+            restored = content.join(long_names, "file_name", "left")
+            content = restored.withColumn("file_name", F.coalesce("full_name", "file_name"))
+        return content
+
+    @property
+    def _long_names(self) -> str:
+        return f"{self.path}/_long_names"
+
+    def _keep_long_names(self, names: DataFrame) -> None:
+        stored = names.withColumn("file_name", _stored_name(F.col("full_name")))
+        shortened = stored.where(F.col("file_name") != F.col("full_name"))
+        if not shortened.isEmpty():
+            shortened.write.mode("append").parquet(self._long_names)
+
+
+def _stored_name(name: Column) -> Column:
+    """The name itself if it surely fits, else its start, a digest and its ending."""
+    # Spark may write any of these characters as a three-byte escape.
+    escapes = F.regexp_count(name, F.lit(r"[\p{Punct}\p{Cntrl}&&[^_.-]]"))
+    is_short = F.octet_length(name) * 3 <= _LONGEST_NAME_BYTES
+    fits = is_short | (F.octet_length(name) + 2 * escapes <= _LONGEST_NAME_BYTES)
+    parts = (F.left(name, F.lit(36)), F.sha2(name, 256), F.right(name, F.lit(len(CSV_ENDING))))
+    return F.when(fits, name).otherwise(F.concat_ws("~", *parts))

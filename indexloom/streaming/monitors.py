@@ -79,8 +79,9 @@ class DrawdownMonitor(StreamJob):
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         """Store the status of the indexes that had a bar in this batch."""
-        with cached(changed):
-            self.status.upsert(changed)
+        # Spark cannot cache a batch that still carries the sort order of its aggregation.
+        with cached(changed.repartition("index_id")) as rows:
+            self.status.upsert(rows)
 
     def result(self) -> DataFrame:
         return self.status.read()
