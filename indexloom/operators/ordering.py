@@ -71,7 +71,8 @@ def daily_median(rows: DataFrame, value: str, name: str, accuracy: int = 10_000)
     it are sorted. ``accuracy`` sets the width of the bracket, not the result.
     """
     values = rows.select("date", F.col(value).alias("value")).dropna()
-    margin = min(4 / accuracy, 0.5)
+    accuracy = max(accuracy, 8)
+    margin = 4 / accuracy
     bounds = F.approx_percentile("value", [0.5 - margin, 0.5 + margin], accuracy)
     brackets = values.groupBy("date").agg(bounds[0].alias("low"), bounds[1].alias("high"))
     clamped = F.least(F.greatest("value", "low"), "high")

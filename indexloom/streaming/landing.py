@@ -19,7 +19,10 @@ _BAD_LINES = f"{schemas.CSV_LINES}, reason string"
 
 
 class LandedLines(StreamJob):
-    """Appends good lines to a table of typed raw bars, and bad ones to a quarantine table."""
+    """Appends good lines to a table of typed raw bars, and bad ones to a quarantine table.
+
+    Each line of a file is expected to land once. If it lands again, it is stored again.
+    """
 
     input_schema = schemas.CSV_LINES
 

@@ -43,3 +43,27 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes a session setting until the end of the test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep small data in many partitions and joined by shuffle, as large data would be."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

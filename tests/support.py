@@ -1,11 +1,15 @@
 """Building small inputs and comparing results."""
 
 import datetime as dt
+import itertools
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from indexloom import schemas
 
@@ -68,6 +72,41 @@ def tuples(rows):
     return [tuple(row) for row in rows.collect()]
 
 
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_write(number):
+    """Make the write with this number, counted from 1, and all later ones fail."""
+    writes = itertools.count(1)
+
+    def guarded(write):
+        def attempt(*args, **options):
+            if next(writes) >= number:
+                raise Stop
+            return write(*args, **options)
+
+        return attempt
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet", "csv"):
+            patch.setattr(DataFrameWriter, method, guarded(getattr(DataFrameWriter, method)))
+        yield
+
+
+def run_despite_stops(job):
+    """Stop a job at its first write, the next run at its second, and so on until one finishes."""
+    for number in itertools.count(1):
+        try:
+            with stop_at_write(number):
+                job()
+        except Stop:
+            continue
+        assert number > 1
+        return
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for table in TABLES:
