@@ -36,13 +36,9 @@ def hour_start(moment: ColumnOrName) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(moment))
 
 
-def in_period(day: ColumnOrName, period_code: Column, as_of: Column) -> Column:
-    """Whether the day lies in the period that ends on ``as_of``.
-
-    A missing or unknown code selects every day up to ``as_of``.
-    """
-    day = as_column(day)
-    has_begun = F.when(period_code == YEAR_TO_DATE, day >= F.trunc(as_of, "year"))
+def period_start(period_code: Column, as_of: Column) -> Column:
+    """The first day of the period that ends on ``as_of``; null for a missing or unknown code."""
+    start = F.when(period_code == YEAR_TO_DATE, F.trunc(as_of, "year"))
     for code, months in PERIOD_MONTHS.items():
-        has_begun = has_begun.when(period_code == code, day > F.add_months(as_of, -months))
-    return (day <= as_of) & has_begun.otherwise(True)
+        start = start.when(period_code == code, F.date_add(F.add_months(as_of, -months), 1))
+    return start

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.operators.packing import Points, map_packed, pack_returns
+from indexloom.operators.packing import Points, map_packed, pack
 
 _FITTED = ("mean_square", "alpha", "beta", "loss", "next_volatility")
 # Variances are multiplied for this many days before one logarithm is taken of the product.
@@ -25,15 +25,15 @@ def garch_volatility(returns: DataFrame, min_returns: int = 250, steps: int = 10
 
     def fit_each(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         points = Points.unpack(batch)
-        fits = [_fit(series, steps) for series in np.split(points.returns, points.starts[1:])]
+        fits = [_fit(series, steps) for series in np.split(points.values, points.starts[1:])]
         return {
             "index_id": batch["index_id"],
             "return_count": pa.array(points.lengths, pa.int64()),
             **{name: pa.array(values) for name, values in zip(_FITTED, zip(*fits))},
         }
 
-    packed = pack_returns(returns.where(F.isnotnull("daily_return")), "index_id").where(
-        (F.size("returns") >= min_returns) & F.exists("returns", lambda value: value != 0)
+    packed = pack(returns.where(F.isnotnull("daily_return"))).where(
+        (F.size("values") >= min_returns) & F.exists("values", lambda value: value != 0)
     )
     fields = ", ".join(f"{name} double" for name in _FITTED)
     return map_packed(packed, fit_each, f"index_id bigint, return_count bigint, {fields}")

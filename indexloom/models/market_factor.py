@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.operators.comovement import YEAR_DAYS
-from indexloom.operators.packing import Points, map_packed, pack_returns
+from indexloom.operators.packing import Points, map_packed, pack
 from indexloom.runtime import materialize
 
 _SCHEMA = "index_id bigint, loading double, explained_share double"
@@ -26,8 +26,8 @@ def market_factor_loadings(returns: DataFrame) -> DataFrame:
     The loadings have unit length and a positive sum. ``explained_share`` is the factor's part of
     the total variance.
     """
-    varies = F.array_min("returns") < F.array_max("returns")
-    packed = materialize(pack_returns(returns, "index_id").where(varies))
+    varies = F.array_min("values") < F.array_max("values")
+    packed = materialize(pack(returns).where(varies))
     gram, day_totals = _day_products(packed)
     if not gram.any():
         return returns.sparkSession.createDataFrame([], _SCHEMA)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.operators.packing import Points, map_packed, pack_returns
+from indexloom.operators.packing import Points, map_packed, pack
 
 _SCHEMA = (
     "index_id bigint, date date, daily_return double, turbulent_probability double, "
@@ -45,7 +45,7 @@ def volatility_regimes(returns: DataFrame, passes: int = 25) -> DataFrame:
         return {
             "index_id": batch["index_id"].take(owners),
             "date": pa.array(points.days, pa.date32()),
-            "daily_return": pa.array(points.returns, from_pandas=True),
+            "daily_return": pa.array(points.values, from_pandas=True),
             "turbulent_probability": pa.array(np.where(usual_variance[owners] > 0, belief[1], 0)),
             "calm_volatility": pa.array(calm[owners]),
             "turbulent_volatility": pa.array(turbulent[owners]),
@@ -53,7 +53,7 @@ def volatility_regimes(returns: DataFrame, passes: int = 25) -> DataFrame:
             "turbulent_persistence": pa.array(moves[1, 1, owners]),
         }
 
-    days = map_packed(pack_returns(returns, "index_id"), label, _SCHEMA)
+    days = map_packed(pack(returns), label, _SCHEMA)
     regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
     return days.select("index_id", "date", regime.alias("regime"), *days.columns[2:])
 
@@ -61,7 +61,7 @@ def volatility_regimes(returns: DataFrame, passes: int = 25) -> DataFrame:
 def _relative_squares(points: Points) -> tuple[np.ndarray, np.ndarray]:
     """Limited squared returns as multiples of their series' mean, and those means."""
     squares, means = [], np.zeros(len(points.lengths))
-    for position, sizes in enumerate(np.split(np.abs(points.returns), points.starts[1:])):
+    for position, sizes in enumerate(np.split(np.abs(points.values), points.starts[1:])):
         # An unchanged close is more often a stale price than a calm day, so it is no evidence.
         moved = sizes > 0
         square = np.full(len(sizes), np.nan)

@@ -1,7 +1,6 @@
 """The datasets behind the dashboard's six charts.
 
-``view_days`` is the result of ``slicers.per_view``: index days tagged with ``view_id`` and
-``index_name``.
+The charts of saved views take whole histories and the result of ``slicers.view_selections``.
 """
 
 import datetime as dt
@@ -12,9 +11,11 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.finance import is_deep
 from indexloom.functions.numeric import relative_change
-from indexloom.operators.correlation import correlate
+from indexloom.operators.correlation import BLOCK_SERIES, correlate
 from indexloom.operators.dimension import with_names
-from indexloom.operators.slicers import slice_indexes, slice_period
+from indexloom.operators.packing import pack
+from indexloom.operators.skew import salted_join
+from indexloom.operators.slicers import packed_per_view, per_view, slice_indexes, slice_period
 
 MONTHLY_RETURN_METHODS = {
     "sum": lambda: F.sum("daily_return"),
@@ -23,18 +24,25 @@ MONTHLY_RETURN_METHODS = {
 }
 
 
-def close_performance(view_days: DataFrame) -> DataFrame:
+def close_performance(prices: DataFrame, selections: DataFrame) -> DataFrame:
     """Each view's closes on a common date axis; null where an index did not trade.
 
-    The collections hold at most the names of one view, which already fit into its saved row.
+    A line and an axis each hold a date at most once, so the calendar bounds them. The grid is only
+    spelled out after the last shuffle.
     """
-    dates = view_days.groupBy("view_id", "date").agg(
-        F.map_from_entries(F.collect_list(F.struct("index_id", "close"))).alias("closes")
+    lines = packed_per_view(pack(prices, "close"), selections)
+    axes = (
+        lines.select("view_id", F.explode("days").alias("day"))
+        .groupBy("view_id")
+        .agg(F.collect_set("day").alias("axis"))
     )
-    lines = view_days.select("view_id", "index_id", "index_name").distinct()
-    close = F.try_element_at("closes", F.col("index_id"))
-    return dates.join(lines, "view_id").select(
-        "view_id", "date", "index_name", close.alias("close")
+    # The line's own days come first, and zipping pads its closes with nulls for the others.
+    days = F.array_union("days", "axis").alias("day")
+    cells = F.inline(F.arrays_zip(days, F.col("values").alias("close")))
+    return (
+        salted_join(lines, axes, "view_id", spread_by=["index_name"], rows_per_part=BLOCK_SERIES)
+        .select("view_id", "index_name", cells)
+        .select("view_id", F.date_from_unix_date("day").alias("date"), "index_name", "close")
     )
 
 
@@ -44,9 +52,10 @@ def close_table(named_days: DataFrame, names: Sequence[str]) -> DataFrame:
     return chosen.groupBy("date").pivot("index_name", list(names)).agg(F.max("close"))
 
 
-def correlation_matrix(view_days: DataFrame) -> DataFrame:
+def correlation_matrix(returns: DataFrame, selections: DataFrame) -> DataFrame:
     """Each view's symmetric matrix of return correlations, with its diagonal, in long form."""
-    half = correlate(view_days, "index_name", within="view_id", with_self=True)
+    packed = packed_per_view(pack(returns), selections)
+    half = correlate(packed, "index_name", within="view_id", with_self=True)
     cells = [
         F.struct(F.col(row).alias("index_a"), F.col(column).alias("index_b"))
         for row, column in (("a", "b"), ("b", "a"))
@@ -54,9 +63,9 @@ def correlation_matrix(view_days: DataFrame) -> DataFrame:
     return half.select("view_id", F.inline(F.array_distinct(F.array(*cells))), "correlation")
 
 
-def volatility_series(view_days: DataFrame) -> DataFrame:
+def volatility_series(days: DataFrame, selections: DataFrame) -> DataFrame:
     """Each view's lines of rolling 30-day volatility."""
-    return view_days.select("view_id", "index_name", "date", "volatility_30d")
+    return per_view(days, selections).select("view_id", "index_name", "date", "volatility_30d")
 
 
 def drawdown_series(drawdowns: DataFrame, indexes: DataFrame) -> DataFrame:

@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 from indexloom.functions.dates import is_weekday
 from indexloom.functions.numeric import finite, whole_volume
 from indexloom.functions.windows import so_far
+from indexloom.operators.skew import gather_unless_hot
 from indexloom.schemas import BAR_VALUES, PRICES
 
 
 def without_repeats(fact: DataFrame) -> DataFrame:
     """A warehouse fact with each index and day once, for facts whose repeats are plain copies."""
     keyed = fact.where(F.isnotnull("index_id") & F.isnotnull("date"))
-    return keyed.dropDuplicates(["index_id", "date"])
+    return gather_unless_hot(keyed, "index_id").dropDuplicates(["index_id", "date"])
 
 
 def last_landed(bars: DataFrame, key: str = "index_name", order: str = "row_id") -> DataFrame:
     """The bar that landed last for each series and date, with non-finite numbers as null.
 
     ``order`` must be unique within a series. Undated bars are left out. This is an aggregation
-    rather than a window so that repeats collapse before they are shuffled.
+    rather than a window so that a flood of repeats can collapse before it is shuffled.
     """
     return (
-        bars.where(F.isnotnull("date"))
+        gather_unless_hot(bars.where(F.isnotnull("date")), key)
         .groupBy(key, "date")
         .agg(*[F.max_by(finite(column), order).alias(column) for column in BAR_VALUES])
     )

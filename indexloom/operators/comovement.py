@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from indexloom.operators.correlation import BLOCK_SERIES, Pairs, correlate
 from indexloom.operators.dimension import with_country
-from indexloom.operators.graphs import component_roots, forest_positions, spanning_forest
-from indexloom.operators.skew import ROWS_PER_TASK, salted_join
+from indexloom.operators.graphs import (
+    EDGES_PER_TASK,
+    component_roots,
+    forest_positions,
+    spanning_forest,
+)
+from indexloom.operators.packing import pack
+from indexloom.operators.skew import salted_join
 from indexloom.operators.slicers import slice_period
 from indexloom.runtime import materialize
 
@@ -39,12 +45,11 @@ def correlation_clusters(
     def strong(pairs: Pairs) -> Pairs:
         return pairs.take(pairs.correlation >= threshold)
 
-    returns = materialize(returns)
-    links = materialize(correlate(returns, "index_id", keep=strong, block_series=block_series))
+    packed = materialize(pack(returns))
+    links = materialize(correlate(packed, "index_id", keep=strong, block_series=block_series))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     members = materialize(
-        returns.select(F.col("index_id").alias("node"))
-        .distinct()
+        packed.select(F.col("index_id").alias("node"))
         .join(component_roots(links), "node", "left")
         .join(degrees, "node", "left")
         .select(
@@ -64,7 +69,7 @@ def country_backbones(
     indexes: DataFrame,
     min_days: int = 60,
     block_series: int = BLOCK_SERIES,
-    edges_per_task: int = ROWS_PER_TASK,
+    edges_per_task: int = EDGES_PER_TASK,
 ) -> DataFrame:
     """The strongest correlations that connect each country's indexes without a cycle.
 
@@ -78,7 +83,7 @@ def country_backbones(
         return ranked.take(forest_positions(ranked.a, ranked.b))
 
     links = correlate(
-        with_country(returns, indexes),
+        materialize(with_country(pack(returns), indexes)),
         "index_id",
         within="country",
         keep=tile_forest,

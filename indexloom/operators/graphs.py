@@ -7,17 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
+from indexloom.operators.skew import hot_keys, salted_join
 from indexloom.runtime import materialize
 
+EDGES_PER_TASK = 500_000
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for each node that is no root itself.
 
     Every pass hooks the nodes to their smallest neighbour and contracts the resulting trees. Two
-    passes at least halve the nodes that still have an edge.
+    passes at least halve the nodes that still have an edge. ``edges`` is read several times.
     """
-    edges = materialize(_undirected(edges.select("a", "b")))
+    edges = _undirected(edges.select("a", "b"))
     roots = None
     while roots is None or not edges.isEmpty():
         hooks = _follow(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
@@ -29,7 +31,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def spanning_forest(
-    edges: DataFrame, weight: str, within: str, edges_per_task: int = ROWS_PER_TASK
+    edges: DataFrame, weight: str, within: str, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """The maximum spanning forest of each group; ties go to the smaller ``a``, then ``b``.
 
@@ -40,7 +42,7 @@ def spanning_forest(
     rank = F.struct(F.negative(weight).alias("cost"), "a", "b", within).alias("edge")
     edges = materialize(edges.select(within, "a", "b", rank))
     chosen = []
-    while not hot_keys(edges, [within], edges_per_task).isEmpty():
+    while hot_keys(edges, [within], edges_per_task):
         picks = materialize(
             edges.withColumn("node", F.explode(F.array("a", "b")))
             .groupBy("node")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.finance import TRADING_DAYS_PER_YEAR, annual_growth, annualized
 from indexloom.functions.moments import pooled_deviation, pooled_mean, return_moments
-from indexloom.operators.slicers import per_period
+from indexloom.operators.slicers import per_period, per_view
 
 
 def cards(days: DataFrame, *keys: str, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
@@ -60,6 +60,7 @@ def index_cards(named_days: DataFrame, as_of: dt.date | None) -> DataFrame:
     return cards(per_period(named_days, as_of), *keys).drop("index_id")
 
 
-def view_cards(view_days: DataFrame) -> DataFrame:
+def view_cards(days: DataFrame, selections: DataFrame) -> DataFrame:
     """The five cards that each saved view shows."""
+    view_days = per_view(days, selections)
     return cards(view_days, "view_id").drop("annualized_volatility", "annualized_sharpe")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from indexloom.operators.comovement import LOCKSTEP_CORRELATION, YEAR_DAYS
 from indexloom.operators.correlation import row_correlations
-from indexloom.operators.packing import Points, map_packed, pack_returns
+from indexloom.operators.packing import Points, map_packed, pack
 from indexloom.operators.skew import salted_join
 from indexloom.runtime import materialize
 
@@ -38,7 +38,7 @@ def lockstep_pairs(
     ``recall`` is the chance of finding a pair right at the threshold; closer pairs are found more
     surely. The reported ``shared_days`` and ``correlation`` are exact.
     """
-    packed = materialize(pack_returns(returns, "index_id"))
+    packed = materialize(pack(returns))
     disagreement = math.acos(threshold * _CALENDAR_OVERLAP) / math.pi
     # Bands lengthen with the universe, which keeps the buckets small.
     band_bits = packed.count().bit_length() + 3

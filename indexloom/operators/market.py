@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.moments import pooled_deviation, pooled_mean, return_moments
 from indexloom.functions.numeric import relative_change, round_half_away
-from indexloom.functions.windows import by_date, earlier, so_far, trailing
+from indexloom.functions.windows import by_date, earlier, so_far
 from indexloom.operators.dimension import with_country, with_names
 from indexloom.operators.ordering import daily_median, with_rank
+from indexloom.operators.rolling import with_rolling_covariances
 
 
 def market_breadth(returns: DataFrame) -> DataFrame:
@@ -39,18 +40,15 @@ def country_composites(returns: DataFrame, indexes: DataFrame, base: float = 100
 def rolling_market_beta(returns: DataFrame, size: int = 60) -> DataFrame:
     """Beta and correlation against the mean return of all indexes, over full windows of returns."""
     market = returns.groupBy("date").agg(F.avg("daily_return").alias("market"))
-    window = trailing(size)
+    pairs = {
+        "covariance": ("daily_return", "market"),
+        "own_variance": ("daily_return", "daily_return"),
+        "market_variance": ("market", "market"),
+    }
     # The calendar bounds a table with one row per date.
-    moments = returns.join(F.broadcast(market), "date").select(
-        "index_id",
-        "date",
-        F.count("daily_return").over(window).alias("days"),
-        F.covar_pop("daily_return", "market").over(window).alias("covariance"),
-        F.var_pop("daily_return").over(window).alias("own_variance"),
-        F.var_pop("market").over(window).alias("market_variance"),
-    )
+    moments = with_rolling_covariances(returns.join(F.broadcast(market), "date"), pairs, size)
     scale = F.sqrt(F.col("own_variance") * F.col("market_variance"))
-    return moments.where(F.col("days") == size).select(
+    return moments.where(F.isnotnull("covariance")).select(
         "index_id",
         "date",
         F.try_divide("covariance", "market_variance").alias("beta"),

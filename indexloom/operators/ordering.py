@@ -1,4 +1,4 @@
-"""Exact ranks and medians over groups that are too large for one window partition."""
+"""Sorting, and exact ranks and medians over groups too large for one window partition."""
 
 from collections.abc import Sequence
 
@@ -9,12 +9,23 @@ from indexloom.functions import ColumnOrName
 from indexloom.runtime import materialize
 
 
+def sorted_by(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """``orderBy`` for rows that are dear to compute.
+
+    A sort reads its input twice, first for a sample. The shuffle in between makes it read stored
+    rows rather than run the windows behind them again.
+    """
+    return rows.repartition(*rows.columns).orderBy(*order)
+
+
 def sorted_slices(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Add ``slice``, which cuts the rows into evenly sized consecutive stretches of ``order``.
 
-    The cuts come from a sample, so the result is stored: a retry must not cut elsewhere.
+    The cuts come from a sample. The input is stored so that sampling does not compute it twice,
+    and the result so that a retry cannot cut elsewhere.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    ranges = materialize(rows).repartitionByRange(*order)
+    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
 
 def with_rank(

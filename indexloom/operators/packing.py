@@ -1,4 +1,4 @@
-"""One row per series, for the numeric work that is done with numpy inside tasks.
+"""One row per series: cheap to copy and shuffle, and ready for numpy inside tasks.
 
 A packed row holds one value per date, so the calendar bounds its size.
 """
@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,36 +17,29 @@ from indexloom.runtime import task_count
 _SERIES_PER_CALL = 256
 
 
-def pack_returns(returns: DataFrame, *keys: str) -> DataFrame:
-    """One row per series, with the arrays ``days`` (since 1970) and ``returns`` in date order."""
-    point = F.struct(F.unix_date("date").alias("day"), "daily_return")
-    return (
-        returns.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .select(
-            *keys, F.col("points.day").alias("days"), F.col("points.daily_return").alias("returns")
-        )
+def pack(rows: DataFrame, value: str = "daily_return") -> DataFrame:
+    """One row per index, with the arrays ``days`` (since 1970) and ``values`` in date order."""
+    point = F.struct(F.unix_date("date").alias("day"), F.col(value).alias("value"))
+    points = rows.groupBy("index_id").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    return points.select(
+        "index_id", F.col("points.day").alias("days"), F.col("points.value").alias("values")
     )
 
 
 @dataclass(frozen=True)
 class Points:
-    """The values of several packed series laid end to end; a null return is NaN."""
+    """The values of several packed series laid end to end; a null value is NaN."""
 
     lengths: np.ndarray
     days: np.ndarray
-    returns: np.ndarray
+    values: np.ndarray
 
     @classmethod
     def unpack(cls, packed: pa.Table | pa.RecordBatch, suffix: str = "") -> "Points":
-        """Read the columns ``days<suffix>`` and ``returns<suffix>``."""
-        table = pa.table(packed)
-        days, returns = (table[name + suffix].combine_chunks() for name in ("days", "returns"))
-        return cls(
-            days.value_lengths().to_numpy(),
-            days.flatten().to_numpy(),
-            returns.flatten().to_numpy(zero_copy_only=False),
-        )
+        """Read the columns ``days<suffix>`` and ``values<suffix>``."""
+        days, values = packed[f"days{suffix}"], packed[f"values{suffix}"]
+        arrays = (pc.list_value_length(days), pc.list_flatten(days), pc.list_flatten(values))
+        return cls(*(array.to_numpy(zero_copy_only=False) for array in arrays))
 
     @property
     def owners(self) -> np.ndarray:
@@ -63,7 +57,7 @@ class Points:
         A date's column is its number modulo the width, which is the same in every task.
         """
         matrix = np.full((len(self.lengths), calendar_days), np.nan)
-        matrix[self.owners, self.days % calendar_days] = self.returns
+        matrix[self.owners, self.days % calendar_days] = self.values
         return matrix
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexloom.operators.ordering import sorted_slices
-from indexloom.operators.skew import ROWS_PER_TASK, hot_keys
+from indexloom.operators.skew import ROWS_PER_KEY, hot_keys
 from indexloom.operators.vendor import usable_deliveries
-from indexloom.runtime import materialize
 from indexloom.schemas import VENDOR_VALUES
 
 _BAR = ["ticker", "date"]
@@ -17,7 +16,7 @@ _ARRIVAL = ["valid_from", "delivery_id"]
 _COLUMNS = [*_BAR, "version_no", "delivery_id", "numbers.close", "valid_from", "valid_to"]
 
 
-def revision_history(deliveries: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def revision_history(deliveries: DataFrame, rows_per_task: int = ROWS_PER_KEY) -> DataFrame:
     """One row per version of each bar. A delivery that changes any number starts a version.
 
     Nothing bounds how often a bar is delivered, so bars with more than ``rows_per_task``
@@ -29,8 +28,8 @@ def revision_history(deliveries: DataFrame, rows_per_task: int = ROWS_PER_TASK)
         F.col("received_at").alias("valid_from"),
         F.struct(*VENDOR_VALUES).alias("numbers"),
     )
-    crowded = F.broadcast(materialize(hot_keys(rows, _BAR, rows_per_task)))
-    if crowded.isEmpty():
+    crowded = hot_keys(rows, _BAR, rows_per_task)
+    if not crowded:
         return _whole_bar_versions(rows)
     return _whole_bar_versions(rows.join(crowded, _BAR, "left_anti")).unionByName(
         _stitched_versions(rows.join(crowded, _BAR, "left_semi"))

@@ -1,78 +1,85 @@
-"""Means and standard deviations over full windows of trailing rows.
+"""Means, deviations and covariances over full windows of trailing rows.
 
 Spark aggregates a sliding frame afresh for every row, so a window of 30 rows costs 30 steps per
-row. Here it is assembled from six adjoining spans of five rows, which costs about ten. Differences
-of running totals would be cheaper still, but one misprint would blur every value after it.
+row. Here five rows are merged into a span and six adjoining spans into the window, which takes nine
+lags. Differences of running totals would be cheaper still, but one misprint would blur every value
+after it. A missing value makes every window that holds it null.
 """
 
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.functions.windows import by_date, trailing
-
 
 def with_rolling_means(
     rows: DataFrame, column: str, sizes: Mapping[str, int], key: str = "index_id"
 ) -> DataFrame:
-    """Add the mean of the last ``size`` values under each name; null unless all of them exist."""
-    spans = {name: _full_span(F.sum(column), column, size, key) for name, size in sizes.items()}
-    means = {
-        name: sum(_earlier_spans(name, size, key), F.col(name)) / size
-        for name, size in sizes.items()
-    }
-    return rows.withColumns(spans).withColumns(means)
+    """Add the mean of the last ``size`` values under each name."""
+    rows = rows.withColumns(dict.fromkeys(sizes, F.col(column)))
+    for offsets in zip(*map(_merge_steps, sizes.values())):
+        totals = {name: _total(name, back, key) for name, back in zip(sizes, offsets)}
+        rows = _with_expressions(rows, totals)
+    return rows.withColumns({name: F.col(name) / size for name, size in sizes.items()})
 
 
-def with_rolling_deviations(
-    rows: DataFrame, column: str, sizes: Mapping[str, int], key: str = "index_id"
+def with_rolling_covariances(
+    rows: DataFrame, pairs: Mapping[str, tuple[str, str]], size: int, key: str = "index_id"
 ) -> DataFrame:
-    """Add the sample standard deviation of the last ``size`` values under each name.
+    """Add the sample covariance of each pair of columns over the last ``size`` rows.
 
-    It is null unless all of them exist, and exactly 0 if they are equal.
+    Parts are merged by their means and their sums of products (Chan, Golub and LeVeque, 1983).
+    Means are measured from that of the latest part, so a constant column gives exactly 0.
     """
-    spans, gathered, deviations = {}, {}, {}
-    for name, size in sizes.items():
-        mean, variance = f"_{name}_mean", f"_{name}_variance"
-        spans[mean] = _full_span(F.avg(column), column, size, key)
-        spans[variance] = F.var_pop(column).over(trailing(_span(size), key))
-
-        # Means are measured from that of the latest span, which keeps small spreads precise.
-        gaps = {
-            f"_{name}_gap_{position}": earlier_mean - F.col(mean)
-            for position, earlier_mean in enumerate(_earlier_spans(mean, size, key))
+    means = {column: f"_mean_{column}" for pair in pairs.values() for column in pair}
+    merged = rows.withColumns({mean: F.col(column) for column, mean in means.items()})
+    merged = merged.withColumns(dict.fromkeys(pairs, F.lit(0.0)))
+    for offsets in filter(None, _merge_steps(size)):
+        parts, part_rows = len(offsets) + 1, offsets.step
+        gaps = {column: [f"_gap_{back}_{column}" for back in offsets] for column in means}
+        measured = {
+            gap: f"{_lag(mean, back, key)} - `{mean}`"
+            for column, mean in means.items()
+            for gap, back in zip(gaps[column], offsets)
         }
-        gathered |= {**gaps, variance: sum(_earlier_spans(variance, size, key), F.col(variance))}
-
-        gap_total = sum(map(F.col, gaps))
-        gap_squares = sum(gap * gap for gap in map(F.col, gaps))
-        between = gap_squares - gap_total * gap_total / (len(gaps) + 1)
-        pooled = F.try_divide((F.col(variance) + between) * _span(size), F.lit(size - 1))
-        deviations[name] = F.when(F.isnotnull(mean), F.sqrt(pooled))
-    return (
-        rows.withColumns(spans)
-        .withColumns(gathered)
-        .withColumns(deviations)
-        .drop(*spans, *gathered)
-    )
-
-
-def _span(size: int) -> int:
-    """The length of the spans that tile a window; the whole window if its size is prime."""
+        within = {name: _total(name, offsets, key) for name in pairs if part_rows > 1}
+
+        drift = {column: "(`" + "` + `".join(names) + "`)" for column, names in gaps.items()}
+        pooled = {mean: f"`{mean}` + {drift[column]} / {parts}" for column, mean in means.items()}
+        for name, (x, y) in pairs.items():
+            products = " + ".join(f"`{a}` * `{b}`" for a, b in zip(gaps[x], gaps[y]))
+            between = f"{products} - {drift[x]} * {drift[y]} / {parts}"
+            pooled[name] = f"`{name}` + {part_rows} * ({between})"
+        merged = _with_expressions(_with_expressions(merged, measured | within), pooled)
+    covariances = [F.try_divide(name, F.lit(size - 1)).alias(name) for name in pairs]
+    return merged.select(*rows.drop(*pairs).columns, *covariances)
+
+
+def with_rolling_deviations(
+    rows: DataFrame, column: str, sizes: Mapping[str, int], key: str = "index_id"
+) -> DataFrame:
+    """Add the sample standard deviation of the last ``size`` values under each name."""
+    for name, size in sizes.items():
+        rows = with_rolling_covariances(rows, {name: (column, column)}, size, key)
+    return rows.withColumns({name: F.sqrt(name) for name in sizes})
+
+
+def _merge_steps(size: int) -> tuple[range, range]:
+    """How far back the other rows of a span lie, and how far back the other spans end."""
     if size < 1:
         raise ValueError(f"A window needs at least one row, not {size}.")
-    return max((n for n in range(2, math.isqrt(size) + 1) if size % n == 0), default=size)
+    span = max(rows for rows in range(1, math.isqrt(size) + 1) if size % rows == 0)
+    return range(1, span), range(span, size, span)
+
+
+def _lag(column: str, back: int, key: str) -> str:
+    return f"lag(`{column}`, {back}) OVER (PARTITION BY `{key}` ORDER BY date)"
 
 
-def _full_span(aggregate: Column, column: str, size: int, key: str) -> Column:
-    """The aggregate over the span that ends on the current row; null if a value is missing."""
-    frame = trailing(_span(size), key)
-    return F.when(F.count(column).over(frame) == _span(size), aggregate.over(frame))
+def _total(column: str, offsets: range, key: str) -> str:
+    return " + ".join([f"`{column}`", *(_lag(column, back, key) for back in offsets)])
 
 
-def _earlier_spans(column: str, size: int, key: str) -> list[Column]:
-    """The column's values at the ends of the window's other spans."""
-    series = by_date(key)
-    return [F.lag(column, back).over(series) for back in range(_span(size), size, _span(size))]
+def _with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})

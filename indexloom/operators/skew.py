@@ -1,4 +1,8 @@
-"""Finding hot keys and spreading their rows over many tasks."""
+"""Finding hot keys and spreading their rows over many tasks.
+
+Each function first counts the rows per key. That reads only the key and collapses before its
+shuffle, and it lets data without hot keys take the plain, cheaper plan.
+"""
 
 from collections.abc import Sequence
 
@@ -8,20 +12,35 @@ from pyspark.sql import functions as F
 from indexloom.runtime import task_count
 
 MAX_HOT_KEYS = 10_000
-ROWS_PER_TASK = 500_000
+# More rows than a century of daily bars.
+ROWS_PER_KEY = 40_000
 # For joins in which every row is matched with a whole daily history.
-HISTORIES_PER_TASK = 256
+HISTORIES_PER_KEY = 32
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
-    """The keys with more than ``rows_per_part`` rows, and in ``parts`` how many parts each needs.
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_KEY
+) -> DataFrame | None:
+    """The keys with more than ``rows_per_part`` rows and how many ``parts`` each needs, or None.
 
     Only the ``MAX_HOT_KEYS`` largest are listed, which makes the result safe to broadcast. A key
     that is left out is processed unsplit, and holds less than one in ``MAX_HOT_KEYS`` rows.
     """
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    largest = sizes.where(F.col("parts") > 1).orderBy(F.desc("parts"), *keys).limit(MAX_HOT_KEYS)
-    return F.broadcast(largest)
+    largest = sizes.where(F.col("parts") > 1).orderBy(F.desc("parts")).limit(MAX_HOT_KEYS)
+    listed = largest.toArrow()
+    if not listed.num_rows:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(listed, largest.schema))
+
+
+def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key``, unless some series is flooded with copies or corrections.
+
+    Gathered rows can be made unique per date and run through windows with no further shuffle. Rows
+    that are left as they are take a second shuffle, but collapse to one per date before the first.
+    """
+    return rows if hot_keys(rows, [key]) else rows.repartition(key)
 
 
 def salted_join(
@@ -31,7 +50,7 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_part: int = ROWS_PER_TASK,
+    rows_per_part: int = ROWS_PER_KEY,
 ) -> DataFrame:
     """An inner or left join whose left side may hold most of its rows under one key.
 
@@ -40,12 +59,18 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    most_parts = F.lit(4 * task_count(skewed.sparkSession))
     hot = hot_keys(skewed, [on], rows_per_part)
+    if not hot:
+        return skewed.join(other, on, how)
+
+    tasks = task_count(skewed.sparkSession)
+    most_parts = F.lit(8 * tasks)
     parts = F.least(F.coalesce("parts", F.lit(1)), most_parts)
     # Null keys match nothing, so they may go anywhere.
     salt = F.pmod(F.xxhash64(*spread_by), F.when(F.isnull(on), most_parts).otherwise(parts))
     every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
     dealt = skewed.join(hot, on, "left").select(*skewed.columns, salt.alias("_salt"))
     copied = other.join(hot, on, "left").select(*other.columns, every_salt.alias("_salt"))
-    return dealt.join(copied, [on, "_salt"], how).drop("_salt")
+    # Only a shuffle spreads the parts: under a broadcast they would stay in the task they are in.
+    spread = copied.repartition(tasks, on, "_salt").hint("merge")
+    return dealt.join(spread, [on, "_salt"], how).drop("_salt")

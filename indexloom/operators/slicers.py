@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.functions.dates import PERIOD_CODES, in_period
-from indexloom.operators.skew import HISTORIES_PER_TASK, salted_join
+from indexloom.functions.dates import PERIOD_CODES, period_start
+from indexloom.operators.skew import HISTORIES_PER_KEY, salted_join
+from indexloom.runtime import materialize
 
 
 def latest_date(rows: DataFrame) -> dt.date | None:
@@ -29,22 +30,31 @@ def slice_period(rows: DataFrame, period_code: str, as_of: dt.date | None = None
     if period_code not in PERIOD_CODES:
         raise ValueError(f"Unknown period {period_code!r}; choose from {PERIOD_CODES}.")
     last_day = F.lit(as_of or latest_date(rows)).cast("date")
-    return rows.where(in_period("date", F.lit(period_code), last_day))
+    return rows.where(F.col("date").between(period_start(F.lit(period_code), last_day), last_day))
 
 
 def per_period(rows: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Each row once for every ``period_code`` whose period holds its date."""
-    coded = rows.withColumn("period_code", F.explode(F.lit(list(PERIOD_CODES))))
-    return coded.where(in_period("date", F.col("period_code"), F.lit(as_of).cast("date")))
+    last_day = F.lit(as_of).cast("date")
+    periods = [
+        F.struct(F.lit(code).alias("period_code"), period_start(F.lit(code), last_day).alias("start"))
+        for code in PERIOD_CODES
+    ]
+    coded = rows.select("*", F.inline(F.array(*periods)))
+    return coded.where(F.col("date").between(F.col("start"), last_day)).drop("start")
 
 
 def view_selections(views: DataFrame, indexes: DataFrame, latest: dt.date | None) -> DataFrame:
-    """One row per view and registered index it names. An open ``as_of`` becomes ``latest``."""
+    """One row per view and registered index it names, with the view's first and last day.
+
+    An open ``as_of`` means ``latest``, and an unknown period leaves the first day open.
+    """
+    last_day = F.coalesce("as_of", F.lit(latest).cast("date"))
     picks = views.select(
         "view_id",
         F.explode(F.array_distinct(F.array_compact("index_names"))).alias("index_name"),
-        "period_code",
-        F.coalesce("as_of", F.lit(latest).cast("date")).alias("as_of"),
+        period_start(F.col("period_code"), last_day).alias("first_day"),
+        last_day.alias("last_day"),
     )
     ids = indexes.select("index_name", "index_id")
     return salted_join(picks, ids, "index_name", spread_by=["view_id"])
@@ -56,12 +66,28 @@ def only_selected(fact: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def per_view(days: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each index day once for every view that selects it, with ``view_id`` and ``index_name``.
-
-    A popular index may be in most views, so its views are spread over many tasks.
-    """
-    joined = salted_join(
-        selections, days, "index_id", spread_by=["view_id"], rows_per_part=HISTORIES_PER_TASK
+    """Each index day once for every view that selects it, with ``view_id`` and ``index_name``."""
+    is_selected = F.col("date").between(F.coalesce("first_day", "date"), F.col("last_day"))
+    return _for_each_view(days, selections).where(is_selected).drop("first_day", "last_day")
+
+
+def packed_per_view(packed: DataFrame, selections: DataFrame) -> DataFrame:
+    """As ``per_view`` for packed series: one stored row per view and index with a selected day."""
+    bounds = selections.withColumns({end: F.unix_date(end) for end in ("first_day", "last_day")})
+    cuts = {
+        "before": F.size(F.filter("days", lambda day: day < F.col("first_day"))),
+        "through": F.size(F.filter("days", lambda day: day <= F.col("last_day"))),
+    }
+    length = F.col("through") - F.col("before")
+    arrays = [F.slice(name, F.col("before") + 1, length).alias(name) for name in ("days", "values")]
+    lines = _for_each_view(packed, bounds).withColumns(cuts).select("view_id", "index_name", *arrays)
+    return materialize(lines).where(F.size("days") > 0)
+
+
+def _for_each_view(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """A popular index may be in most views, so its views are spread over many tasks."""
+    # Broadcasting the histories would leave all the work to the few tasks that read the views.
+    histories = rows.hint("merge")
+    return salted_join(
+        selections, histories, "index_id", spread_by=["view_id"], rows_per_part=HISTORIES_PER_KEY
     )
-    is_selected = in_period("date", F.col("period_code"), F.col("as_of"))
-    return joined.where(is_selected).drop("period_code", "as_of")

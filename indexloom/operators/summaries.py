@@ -15,10 +15,8 @@ def resample(prices: DataFrame, grains: Sequence[str] = ("week", "month", "year"
         F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
         for grain in grains
     ]
-    # Bringing a series together first shuffles each bar once instead of once per grain.
     return (
-        prices.repartition("index_id")
-        .select("*", F.inline(F.array(*periods)))
+        prices.select("*", F.inline(F.array(*periods)))
         .groupBy("index_id", "grain", "period_start")
         .agg(
             F.min_by("open", F.when(F.isnotnull("open"), F.col("date"))).alias("open"),

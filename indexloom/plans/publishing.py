@@ -94,13 +94,12 @@ def refresh_dashboard(
         latest = slicers.latest_date(days)
         registered = with_names(days, indexes)
         selections = materialize(slicers.view_selections(views, indexes, latest))
-        view_days = slicers.per_view(days, selections)
         datasets = {
             "kpi_cards": lambda: kpis.period_cards(registered, latest),
-            "kpi_by_view": lambda: kpis.view_cards(view_days),
-            "close_performance": lambda: charts.close_performance(view_days),
-            "correlation_matrix": lambda: charts.correlation_matrix(view_days),
-            "volatility_series": lambda: charts.volatility_series(view_days),
+            "kpi_by_view": lambda: kpis.view_cards(days, selections),
+            "close_performance": lambda: charts.close_performance(days, selections),
+            "correlation_matrix": lambda: charts.correlation_matrix(days, selections),
+            "volatility_series": lambda: charts.volatility_series(days, selections),
             "drawdown_series": lambda: charts.drawdown_series(days, indexes),
             "monthly_return_grid": lambda: charts.monthly_return_grid(days, indexes),
             "return_histogram": lambda: charts.return_histogram(registered, latest),

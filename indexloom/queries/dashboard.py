@@ -1,6 +1,5 @@
 """The dashboard's cards and charts over the stored prices and the saved views."""
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,23 +30,26 @@ def kpi_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_by_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cards of every saved view, under its own index and period slicers."""
-    return kpis.view_cards(_view_days(Inputs(spark, data_dir), with_returns, with_drawdown))
+    prices, selections = _viewed(Inputs(spark, data_dir))
+    return kpis.view_cards(with_drawdown(with_returns(prices)), selections)
 
 
 def close_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price chart of every saved view: its indexes' closes on a common date axis."""
-    return charts.close_performance(_view_days(Inputs(spark, data_dir)))
+    prices, selections = _viewed(Inputs(spark, data_dir))
+    return charts.close_performance(prices, selections)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symmetric matrix of return correlations of every saved view."""
-    return charts.correlation_matrix(_view_days(Inputs(spark, data_dir), with_returns))
+    prices, selections = _viewed(Inputs(spark, data_dir))
+    return charts.correlation_matrix(with_returns(prices), selections)
 
 
 def volatility_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day volatility chart of every saved view; days before its period feed the window."""
-    days = _view_days(Inputs(spark, data_dir), with_returns, with_volatility)
-    return charts.volatility_series(days)
+    prices, selections = _viewed(Inputs(spark, data_dir))
+    return charts.volatility_series(with_volatility(with_returns(prices), sizes=[30]), selections)
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +85,9 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, sizes).withColumn("data_through", F.lit(latest).cast("date"))
 
 
-def _view_days(inputs: Inputs, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The days that each view selects, with ``steps`` applied to the whole histories first."""
+def _viewed(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The whole price histories of the indexes that any view selects, and those selections."""
     selections = materialize(
         slicers.view_selections(inputs.dashboard_views, inputs.index_dim, inputs.latest_date)
     )
-    histories = slicers.only_selected(inputs.prices, selections)
-    return slicers.per_view(reduce(DataFrame.transform, steps, histories), selections)
+    return slicers.only_selected(inputs.prices, selections), selections

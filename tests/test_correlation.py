@@ -10,6 +10,7 @@ from indexloom.operators import comovement, graphs, lockstep
 from indexloom.operators.correlation import correlate
 from indexloom.operators.dimension import with_names
 from indexloom.operators.indicators import with_returns
+from indexloom.operators.packing import pack
 from indexloom.queries import market, market_sql
 from indexloom.queries.analyses_sql import PAIR_CORRELATION
 from indexloom.sources.inputs import Inputs
@@ -45,7 +46,7 @@ def test_worked_pairs(spark):
         [0.1, 0.1, 0.1, 0.1, 0.7, *gap[1:]],
         [*gap, *moves],
     ]
-    pairs = correlate(returns_of(spark, np.array(matrix)), "index_id")
+    pairs = correlate(pack(returns_of(spark, np.array(matrix))), "index_id")
     found = {(a, b): correlation for a, b, _, correlation in pairs.collect()}
     undefined = dict.fromkeys([(0, 3), (1, 3), (2, 3), (3, 4)])
     assert found == pytest.approx({(0, 1): 1, (0, 2): -1, (1, 2): -1, **undefined})
@@ -53,7 +54,7 @@ def test_worked_pairs(spark):
 
 def test_series_that_barely_vary_keep_their_precision(spark):
     noise = np.random.default_rng(0).normal(size=(2, 50))
-    (pair,) = correlate(returns_of(spark, 0.5 + 1e-9 * noise), "index_id").collect()
+    (pair,) = correlate(pack(returns_of(spark, 0.5 + 1e-9 * noise)), "index_id").collect()
     assert pair.correlation == pytest.approx(np.corrcoef(noise)[0, 1], abs=1e-6)
 
 
@@ -61,7 +62,7 @@ def test_series_that_barely_vary_keep_their_precision(spark):
 @pytest.mark.parametrize("within", [None, "market"])
 def test_the_block_size_does_not_change_the_pairs(spark, awkward_dir, block_series, within):
     inputs = Inputs(spark, awkward_dir)
-    named = with_names(with_returns(inputs.prices), inputs.index_dim)
+    named = with_names(pack(with_returns(inputs.prices)), inputs.index_dim)
     one_market = named.withColumn("market", F.col("index_id") > 0)
     pairs = correlate(one_market, "index_name", within=within, block_series=block_series)
     found = pairs.select("a", "b", round_half_away("correlation", 4))

@@ -77,13 +77,19 @@ def test_a_drawdown_is_deep_as_printed(spark):
 
 @pytest.mark.parametrize(
     ("code", "first_day"),
-    [("6M", "2024-03-01"), ("1Y", "2023-09-01"), ("5Y", "2019-09-01"), ("YTD", "2024-01-01")],
+    [
+        ("6M", dt.date(2024, 3, 1)),
+        ("1Y", dt.date(2023, 9, 1)),
+        ("5Y", dt.date(2019, 9, 1)),
+        ("YTD", dt.date(2024, 1, 1)),
+        ("1y", None),
+    ],
 )
-def test_period_bounds(spark, code, first_day):
-    first, last, one = dt.date.fromisoformat(first_day), dt.date(2024, 8, 31), dt.timedelta(days=1)
-    inputs = [first - one, first, last, last + one]
-    found = evaluate(spark, lambda x: dates.in_period(x, F.lit(code), F.lit(last)), "date", inputs)
-    assert found == [False, True, True, False]
+def test_periods_that_end_on_the_last_of_august(spark, code, first_day):
+    found = evaluate(
+        spark, lambda x: dates.period_start(F.lit(code), x), "date", [dt.date(2024, 8, 31)]
+    )
+    assert found == [first_day]
 
 
 def test_hour_start_keeps_an_hour_that_the_session_zone_skips(spark):
