@@ -15,6 +15,16 @@ TRADING_DAYS_PER_YEAR = 252
 CALENDAR_DAYS_PER_YEAR = 365.25
 
 
+def gain(change: ColumnOrName) -> Column:
+    """The size of a rise, otherwise 0. Unlike with ``greatest``, null stays null."""
+    return (F.abs(change) + as_column(change)) / 2
+
+
+def loss(change: ColumnOrName) -> Column:
+    """The size of a fall, otherwise 0; null stays null."""
+    return (F.abs(change) - as_column(change)) / 2
+
+
 def rsi_signal(
     rsi: ColumnOrName, above: float = OVERBOUGHT_ABOVE, below: float = OVERSOLD_BELOW
 ) -> Column:

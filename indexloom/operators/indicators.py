@@ -6,10 +6,17 @@ Windows count rows, not calendar days, and a later bar never changes an earlier
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.functions.finance import OVERBOUGHT_ABOVE, OVERSOLD_BELOW, drawdown_pct, rsi_signal
+from indexloom.functions.finance import (
+    OVERBOUGHT_ABOVE,
+    OVERSOLD_BELOW,
+    drawdown_pct,
+    gain,
+    loss,
+    rsi_signal,
+)
 from indexloom.functions.numeric import relative_change
 from indexloom.functions.windows import by_date, so_far
 from indexloom.operators.rolling import with_rolling_deviations, with_rolling_means
@@ -31,14 +38,8 @@ def with_returns(bars: DataFrame, key: str = "index_id") -> DataFrame:
 
 def with_price_changes(bars: DataFrame, key: str = "index_id") -> DataFrame:
     """Add ``price_change`` and its non-negative parts ``gain`` and ``loss``; null at first."""
-    change = F.col("price_change")
-    changed = bars.withColumn("price_change", F.col("close") - F.lag("close").over(by_date(key)))
-    return changed.withColumns(
-        {
-            "gain": F.when(change <= 0, 0.0).otherwise(change),
-            "loss": F.when(change >= 0, 0.0).otherwise(-change),
-        }
-    )
+    changed = bars.withColumn("price_change", _price_change(key))
+    return changed.withColumns({"gain": gain("price_change"), "loss": loss("price_change")})
 
 
 def with_moving_averages(
@@ -70,10 +71,12 @@ def with_rsi(
     is null until ``period`` changes have been seen and for as long as the close has never moved.
     ``with_means`` also adds the weighted means behind it, ``avg_gain`` and ``avg_loss``.
     """
-    means = {"avg_gain": mean_of("gain"), "avg_loss": mean_of("loss")} if with_means else {}
-    ratios = {**means, "gain_share": (F.col("gain"), F.abs("price_change"))}
+    change = _price_change(key)
+    moves = {"avg_gain": gain(change), "avg_loss": loss(change)} if with_means else {}
+    means = {name: mean_of(move) for name, move in moves.items()}
+    ratios = {**means, "gain_share": (gain(change), F.abs(change))}
     rsi = 100 * F.col("gain_share")
-    return with_decayed_ratios(with_price_changes(bars, key), ratios, period, key).select(
+    return with_decayed_ratios(bars, ratios, period, key).select(
         *bars.drop("rsi", "rsi_signal").columns,
         *means,
         rsi.alias("rsi"),
@@ -101,3 +104,7 @@ def with_indicators(bars: DataFrame, key: str = "index_id") -> DataFrame:
 def trim_warm_up(features: DataFrame) -> DataFrame:
     """Drop the first rows of each series, on which the longest average does not exist yet."""
     return features.where(F.isnotnull(f"sma_{max(AVERAGE_WINDOWS)}"))
+
+
+def _price_change(key: str) -> Column:
+    return F.col("close") - F.lag("close").over(by_date(key))

@@ -35,7 +35,13 @@ def with_decayed_ratios(
     decay = 1 - 1 / period
     block_rows = int(_LOG_GROWTH_PER_BLOCK / -math.log(decay)) if decay else 1
     offset = F.col("_position") % block_rows
-    placed = rows.withColumn("_position", F.row_number().over(by_date(key)) - 1).withColumns(
+    terms = {
+        f"_{name}_{role}": term
+        for name, pair in ratios.items()
+        for role, term in zip(("value", "base"), pair)
+    }
+    placed = rows.withColumns({**terms, "_position": F.row_number().over(by_date(key)) - 1})
+    weighted = placed.withColumns(
         {"_block": F.floor(F.col("_position") / block_rows), "_weight": F.pow(decay, -offset)}
     )
 
@@ -45,37 +51,32 @@ def with_decayed_ratios(
     block_so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series_so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series_before = series.rowsBetween(Window.unboundedPreceding, -1)
+    block_sums = {
+        f"{term}_sum": F.sum(F.zeroifnull(F.col(term) * F.col("_weight"))).over(block_so_far)
+        for term in terms
+    }
 
-    def with_carry(block_sum: str) -> Column:
-        block_total = F.when(offset == block_rows - 1, F.col(block_sum))
+    def decayed_sum(term: str) -> Column:
+        block_total = F.when(offset == block_rows - 1, F.col(f"{term}_sum"))
         carry = F.last(block_total, ignorenulls=True).over(series_before) * decay**block_rows
-        return F.col(block_sum) + F.coalesce(carry, F.lit(0.0))
+        return F.col(f"{term}_sum") + F.coalesce(carry, F.lit(0.0))
 
-    sums, fresh, held = {}, {}, {}
-    for name, (value, base) in ratios.items():
-        values, bases, ratio = f"_{name}_values", f"_{name}_bases", f"_{name}_ratio"
-        for total, term in ((values, value), (bases, base)):
-            sums[total] = F.sum(F.coalesce(term * F.col("_weight"), F.lit(0.0))).over(block_so_far)
-        fresh[ratio] = F.when(base != 0, F.try_divide(with_carry(values), with_carry(bases)))
-        held[name] = F.when(
-            F.count(value).over(series_so_far) >= period,
-            F.last(ratio, ignorenulls=True).over(series_so_far),
-        )
-    return (
-        placed.withColumns(sums)
-        .withColumns(fresh)
-        .withColumns(held)
-        .drop("_position", "_block", "_weight", *sums, *fresh)
-    )
+    fresh, held = {}, []
+    for name in ratios:
+        value, base = f"_{name}_value", f"_{name}_base"
+        fresh[name] = F.when(F.col(base) != 0, F.try_divide(decayed_sum(value), decayed_sum(base)))
+        latest = F.last(name, ignorenulls=True).over(series_so_far)
+        held.append(F.when(F.count(value).over(series_so_far) >= period, latest).alias(name))
+    return weighted.withColumns(block_sums).withColumns(fresh).select(*rows.columns, *held)
 
 
-def mean_of(column: str) -> tuple[Column, Column]:
-    """The ``(value, base)`` pair whose decayed ratio is the weighted mean of a column."""
-    return F.col(column), F.when(F.isnotnull(column), 1.0)
+def mean_of(value: Column) -> tuple[Column, Column]:
+    """The ``(value, base)`` pair whose decayed ratio is the weighted mean of the value."""
+    return value, F.when(value.isNotNull(), 1.0)
 
 
 def with_exponential_mean(
     rows: DataFrame, name: str, column: str, period: int = 14, key: str = "index_id"
 ) -> DataFrame:
     """Add the exponentially weighted mean of a column. Nulls age the earlier values."""
-    return with_decayed_ratios(rows, {name: mean_of(column)}, period, key)
+    return with_decayed_ratios(rows, {name: mean_of(F.col(column))}, period, key)

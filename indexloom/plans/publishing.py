@@ -1,4 +1,4 @@
-"""Publishing the analyses, the report and the dashboard datasets from one state of the warehouse."""
+"""Publishing analyses, report and dashboard datasets, each from one state of the warehouse."""
 
 import datetime as dt
 from collections.abc import Callable, Iterator, Sequence
@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame
 
 from indexloom.operators import analyses, charts, kpis, report, slicers
 from indexloom.operators.dimension import with_names
-from indexloom.operators.indicators import (
-    with_drawdown,
-    with_returns,
-    with_rsi,
-    with_volatility,
-)
+from indexloom.operators.indicators import with_drawdown, with_returns, with_rsi, with_volatility
 from indexloom.runtime import cached, materialize
+from indexloom.sources.database import Database
 from indexloom.sources.outputs import OutputFolder
 from indexloom.sources.warehouse import Warehouse
 
@@ -105,3 +101,13 @@ def refresh_dashboard(
             "return_histogram": lambda: charts.return_histogram(registered, latest),
         }
         return output.write_all(datasets), latest
+
+
+def export_warehouse(warehouse: Warehouse, database: Database) -> None:
+    """Append to a database the rows that its three tables lack, the dimension first.
+
+    Rows that were exported before and have been restated since are not updated.
+    """
+    database.insert_missing("indexes", warehouse.indexes(), ["index_id"])
+    for table, fact in warehouse.facts().items():
+        database.insert_missing(table, fact.read(), fact.keys)

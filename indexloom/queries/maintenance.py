@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from indexloom.operators.warehouse_audits import repair_outcome
 from indexloom.plans import loading, maintenance
-from indexloom.plans.chain import Workspace
+from indexloom.plans.workspace import Workspace
 from indexloom.runtime import fresh_folder
 from indexloom.sources.inputs import Inputs
 from indexloom.sources.warehouse import Warehouse

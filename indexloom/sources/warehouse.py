@@ -28,6 +28,10 @@ class Warehouse:
         """The dimension as it is stored now."""
         return read_parquet(self.spark, self._dimension_path, schemas.INDEX_DIM)
 
+    def facts(self) -> dict[str, KeyedTable]:
+        """The two facts under their table names."""
+        return {"daily_ohlcv": self.prices, "technical_indicators": self.indicators}
+
     def add_indexes(self, rows: DataFrame) -> None:
         """Append rows to the dimension. Stored rows are never changed."""
         columns = schemas.column_names(schemas.INDEX_DIM)
@@ -36,17 +40,17 @@ class Warehouse:
     def highest_id(self) -> int:
         """The highest id in any table. A new index must not inherit the rows of an orphaned id."""
         ids = self.indexes().select("index_id")
-        for fact in (self.prices, self.indicators):
+        for fact in self.facts().values():
             ids = ids.union(fact.read().select("index_id"))
         return ids.agg(F.max("index_id")).first()[0] or 0
 
     def recover(self) -> None:
         """Finish any merge that was interrupted."""
-        self.prices.recover()
-        self.indicators.recover()
+        for fact in self.facts().values():
+            fact.recover()
 
     def create_views(self) -> None:
         """Offer the tables to SQL as ``indexes``, ``daily_ohlcv`` and ``technical_indicators``."""
         self.indexes().createOrReplaceTempView("indexes")
-        self.prices.read().createOrReplaceTempView("daily_ohlcv")
-        self.indicators.read().createOrReplaceTempView("technical_indicators")
+        for name, fact in self.facts().items():
+            fact.read().createOrReplaceTempView(name)
