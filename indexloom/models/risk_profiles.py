@@ -4,7 +4,9 @@ The centres start at volatility quantiles rather than at random, so the same war
 same groups, and a centre that loses all its indexes restarts at the worst-served one.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from indexloom.runtime import cached, materialize
@@ -12,6 +14,7 @@ from indexloom.runtime import cached, materialize
 FEATURES = ("avg_daily_return", "volatility", "max_drawdown_pct")
 _AXES = tuple(f"_{feature}" for feature in FEATURES)
 _VOLATILITY = FEATURES.index("volatility")
+_MAX_PASSES = 500
 
 Centre = tuple[float, ...]
 
@@ -65,19 +68,39 @@ def _first_centres(points: DataFrame, groups: int) -> list[Centre]:
 
 
 def _nearest(centres: list[Centre]) -> Column:
-    """The squared ``distance`` to the nearest centre, and that centre's position as ``group``."""
-    return F.array_min(
-        F.transform(
-            F.array(*[F.lit(list(centre)) for centre in centres]),
-            lambda centre, position: F.struct(
-                sum((F.col(axis) - centre[at]) ** 2 for at, axis in enumerate(_AXES)).alias(
-                    "distance"
-                ),
-                centre.alias("centre"),
-                position.alias("group"),
-            ),
+    """The squared ``distance`` to the nearest centre, and that centre's position as ``group``.
+
+    Ties go to the smaller centre, so reordering the centres renumbers the groups but keeps them.
+    """
+
+    def measure(centre: Column, position: Column) -> Column:
+        distance = sum((F.col(axis) - centre[at]) ** 2 for at, axis in enumerate(_AXES))
+        return F.struct(distance.alias("distance"), centre, position.alias("group"))
+
+    # As one literal, new centres need no new generated code.
+    table = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.array_min(F.transform(table, measure))
+
+
+def _tally(points: DataFrame, centres: list[Centre], previous: list[Centre]) -> list[Row]:
+    """The groups that the centres make, calmest first.
+
+    Each has its ``mean``, its ``size``, how many points ``moved`` to it since the previous centres,
+    and its furthest point as ``outlier`` unless all its points are equal.
+    """
+    point = F.struct(*_AXES)
+    outlier = F.max(F.struct("nearest.distance", point.alias("point")))
+    found = (
+        points.withColumn("nearest", _nearest(centres))
+        .groupBy("nearest.group")
+        .agg(
+            F.struct(*map(F.avg, _AXES)).alias("mean"),
+            F.count("*").alias("size"),
+            F.count_if(F.col("nearest.group") != _nearest(previous)["group"]).alias("moved"),
+            F.when(F.min(point) < F.max(point), outlier).alias("outlier"),
         )
     )
+    return sorted(found.collect(), key=lambda group: (group.mean[_VOLATILITY], group.mean))
 
 
 def _settle(
@@ -85,29 +108,16 @@ def _settle(
 ) -> list[Centre]:
     """Lloyd's passes. Returns the centres that define the final groups, calmest group first."""
     previous = None
-    while True:
-        nearest, point = _nearest(centres), F.struct(*_AXES)
-        has_moved = nearest["group"] != _nearest(previous or centres)["group"]
-        found = (
-            points.groupBy(nearest["group"].alias("group"))
-            .agg(
-                F.struct(*map(F.avg, _AXES)).alias("mean"),
-                F.count("*").alias("size"),
-                F.count_if(has_moved).alias("moved"),
-                F.when(
-                    F.min(point) < F.max(point), F.max(F.struct(nearest["distance"], point))
-                ).alias("outlier"),
-            )
-            .collect()
-        )
+    for _ in range(_MAX_PASSES):
+        found = _tally(points, centres, previous or centres)
         if not found:
             return centres
         if previous and sum(g.moved for g in found) <= unsettled * sum(g.size for g in found):
             return previous
 
-        found.sort(key=lambda group: (group.mean[_VOLATILITY], group.mean))
         outliers = [group.outlier for group in found if group.outlier]
         previous = [centres[group.group] for group in found]
         centres = [tuple(group.mean) for group in found]
         if len(found) < groups and outliers:
-            previous, centres = None, [*centres, tuple(max(outliers)[1])]
+            previous, centres = None, [*centres, tuple(max(outliers).point)]
+    raise RuntimeError(f"The groups did not settle in {_MAX_PASSES} passes.")

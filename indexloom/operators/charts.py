@@ -81,7 +81,7 @@ def monthly_return_grid(returns: DataFrame, indexes: DataFrame, method: str = "s
     """One row per index and year, with the returns of its months in ``m01`` to ``m12``.
 
     A month's return is the ``sum`` or the ``compound`` of its daily returns, or the change from
-    its ``first_to_last`` close.
+    its ``first_to_last`` close, for which plain prices will do, even with repeats.
     """
     if method not in MONTHLY_RETURN_METHODS:
         raise ValueError(f"Unknown method {method!r}; choose from {list(MONTHLY_RETURN_METHODS)}.")

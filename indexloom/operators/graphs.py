@@ -1,6 +1,8 @@
 """Connected components and spanning forests of edge tables whose ends are ``a`` and ``b``."""
 
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.operators.skew import hot_keys, salted_join
-from indexloom.runtime import materialize
+from indexloom.runtime import store
 
 EDGES_PER_TASK = 500_000
 
@@ -16,18 +18,20 @@ EDGES_PER_TASK = 500_000
 def component_roots(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for each node that is no root itself.
 
-    Every pass hooks the nodes to their smallest neighbour and contracts the resulting trees. Two
-    passes at least halve the nodes that still have an edge. ``edges`` is read several times.
+    Each task first boils its own edges down to stars. While stars of different tasks share nodes,
+    every node is hooked to its smallest neighbour and the resulting trees are contracted. Two such
+    passes at least halve the nodes that still have an edge.
     """
-    edges = _undirected(edges.select("a", "b"))
-    roots = None
-    while roots is None or not edges.isEmpty():
-        hooks = _follow(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
-        edges = materialize(_contract(edges, hooks).distinct())
-        if roots is not None:
-            hooks = materialize(hooks.unionByName(_relabel(roots, "root", hooks)))
-        roots = hooks
-    return roots
+    edges, roots = _stars(edges.select("a", "b")), None
+    while True:
+        stars = store(_stars(edges.distinct()))
+        is_final = _are_disjoint(stars)
+        hooks = stars.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
+        hooks = hooks if is_final else _follow(hooks)
+        roots = hooks if roots is None else store(hooks.unionByName(_relabel(roots, "root", hooks)))
+        if is_final:
+            return roots
+        edges = _contract(stars, hooks)
 
 
 def spanning_forest(
@@ -40,10 +44,10 @@ def spanning_forest(
     halves the components. What is left of a group then fits one task.
     """
     rank = F.struct(F.negative(weight).alias("cost"), "a", "b", within).alias("edge")
-    edges = materialize(edges.select(within, "a", "b", rank))
+    edges = store(edges.select(within, "a", "b", rank))
     chosen = []
-    while hot_keys(edges, [within], edges_per_task):
-        picks = materialize(
+    while hot_keys(edges, [within], edges_per_task) is not None:
+        picks = store(
             edges.withColumn("node", F.explode(F.array("a", "b")))
             .groupBy("node")
             .agg(F.min(F.struct("edge", "a", "b")).alias("best"))
@@ -52,7 +56,7 @@ def spanning_forest(
         )
         chosen.append(picks.select("edge"))
         contracted = _contract(edges, component_roots(picks))
-        edges = materialize(contracted.groupBy(within, "a", "b").agg(F.min("edge").alias("edge")))
+        edges = store(contracted.groupBy(within, "a", "b").agg(F.min("edge").alias("edge")))
 
     def finish(group: pa.Table) -> pa.Table:
         cost, a, b, _ = group["edge"].flatten()
@@ -67,32 +71,58 @@ def spanning_forest(
 
 def forest_positions(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Of edges given best first, the positions of those that close no cycle with earlier ones."""
+    return _grow_forest(a, b).positions
+
+
+class _Forest(NamedTuple):
+    positions: np.ndarray
+    nodes: np.ndarray
+    trees: np.ndarray
+
+
+def _grow_forest(a: np.ndarray, b: np.ndarray) -> _Forest:
+    """The kept edges of one task, its nodes in ascending order, and a label for each one's tree."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = np.split(ends, 2)
     positions, is_kept = np.arange(len(a)), np.zeros(len(a), bool)
-    while len(positions):
+    trees = itself = np.arange(len(nodes))
+    while (is_open := trees[a] != trees[b]).any():
+        a, b, positions = a[is_open], b[is_open], positions[is_open]
         best = np.full(len(nodes), len(a))
         for end in (a, b):
-            np.minimum.at(best, end, np.arange(len(a)))
+            np.minimum.at(best, trees[end], np.arange(len(a)))
         pickers = np.flatnonzero(best < len(a))
         picks = best[pickers]
         is_kept[positions[picks]] = True
 
-        itself = np.arange(len(nodes))
         parent = itself.copy()
-        parent[pickers] = a[picks] + b[picks] - pickers
-        # Two components that picked each other are rooted at the smaller.
+        parent[pickers] = trees[a[picks]] + trees[b[picks]] - pickers
+        # Two trees that picked each other are rooted at the smaller.
         parent = np.where(parent[parent] == itself, np.minimum(parent, itself), parent)
         while (parent[parent] != parent).any():
             parent = parent[parent]
-        is_open = parent[a] != parent[b]
-        a, b, positions = parent[a[is_open]], parent[b[is_open]], positions[is_open]
-    return np.flatnonzero(is_kept)
+        trees = parent[trees]
+    return _Forest(np.flatnonzero(is_kept), nodes, trees)
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes: from the smallest of each batch's groups to the others."""
+
+    def boil_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, nodes, trees = _grow_forest(batch["a"].to_numpy(), batch["b"].to_numpy())
+            _, smallest, tree_of_node = np.unique(trees, return_index=True, return_inverse=True)
+            centres = nodes[smallest[tree_of_node]]
+            yield pa.record_batch({"a": centres, "b": nodes}).filter(centres != nodes)
+
+    return edges.mapInArrow(boil_down, "a bigint, b bigint")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    ends = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
-    return edges.where(F.col("a") != F.col("b")).withColumns(ends)
+def _are_disjoint(stars: DataFrame) -> bool:
+    """Whether no tip of a star is part of any other edge."""
+    ends = stars.select(F.posexplode(F.array("a", "b")).alias("is_tip", "node"))
+    uses = ends.groupBy("node").agg(F.max("is_tip").alias("is_tip"), F.count("*").alias("edges"))
+    return uses.where("is_tip = 1 AND edges > 1").isEmpty()
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -103,12 +133,14 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    return _undirected(_relabel(_relabel(edges, "a", roots), "b", roots))
+    """The edges between different roots, each with the smaller root first."""
+    rooted = _relabel(_relabel(edges, "a", roots), "b", roots).where(F.col("a") != F.col("b"))
+    return rooted.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
 def _follow(hooks: DataFrame) -> DataFrame:
     """Point every node at the top of its tree, doubling the distance covered in each pass."""
-    hooks = materialize(hooks)
+    hooks = store(hooks)
     while not hooks.select("root").distinct().intersect(hooks.select("node")).isEmpty():
-        hooks = materialize(_relabel(hooks, "root", hooks))
+        hooks = store(_relabel(hooks, "root", hooks))
     return hooks

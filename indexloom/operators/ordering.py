@@ -15,7 +15,9 @@ def sorted_by(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     A sort reads its input twice, first for a sample. The shuffle in between makes it read stored
     rows rather than run the windows behind them again.
     """
-    return rows.repartition(*rows.columns).orderBy(*order)
+    # A retried task might compute a double differently in its last bit and so send it elsewhere.
+    exact = [name for name, kind in rows.dtypes if kind != "double"]
+    return rows.repartition(*exact).orderBy(*order)
 
 
 def sorted_slices(rows: DataFrame, *order: ColumnOrName) -> DataFrame:

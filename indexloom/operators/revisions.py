@@ -29,7 +29,7 @@ def revision_history(deliveries: DataFrame, rows_per_task: int = ROWS_PER_KEY) -
         F.struct(*VENDOR_VALUES).alias("numbers"),
     )
     crowded = hot_keys(rows, _BAR, rows_per_task)
-    if not crowded:
+    if crowded is None:
         return _whole_bar_versions(rows)
     return _whole_bar_versions(rows.join(crowded, _BAR, "left_anti")).unionByName(
         _stitched_versions(rows.join(crowded, _BAR, "left_semi"))

@@ -40,7 +40,7 @@ def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:
     Gathered rows can be made unique per date and run through windows with no further shuffle. Rows
     that are left as they are take a second shuffle, but collapse to one per date before the first.
     """
-    return rows if hot_keys(rows, [key]) else rows.repartition(key)
+    return rows.repartition(key) if hot_keys(rows, [key]) is None else rows
 
 
 def salted_join(
@@ -60,7 +60,7 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     hot = hot_keys(skewed, [on], rows_per_part)
-    if not hot:
+    if hot is None:
         return skewed.join(other, on, how)
 
     tasks = task_count(skewed.sparkSession)

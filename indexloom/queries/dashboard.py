@@ -64,6 +64,12 @@ def monthly_return_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.monthly_return_grid(with_returns(inputs.prices), inputs.index_dim)
 
 
+def monthly_price_change_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index's change from the first to the last close of a month, as a year-by-month grid."""
+    inputs = Inputs(spark, data_dir)
+    return charts.monthly_return_grid(inputs.daily_ohlcv, inputs.index_dim, "first_to_last")
+
+
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily returns of all indexes over the last five years, in bins of half a percent."""
     inputs = Inputs(spark, data_dir)

@@ -81,12 +81,21 @@ FROM returns
 """
 
 _MONTH_CELLS = ", ".join(
-    f"sum(daily_return) FILTER (month(date) = {month}) AS m{month:02}" for month in range(1, 13)
+    f"sum(change) FILTER (month(date) = {month}) AS m{month:02}" for month in range(1, 13)
 )
 
 MONTHLY_RETURN_GRID = f"""
-WITH {REGISTERED_DAYS}
-SELECT index_name, year(date)::INT AS year, {_MONTH_CELLS} FROM returns GROUP BY 1, 2
+WITH {REGISTERED_DAYS}, changes AS (SELECT *, daily_return AS change FROM returns)
+SELECT index_name, year(date)::INT AS year, {_MONTH_CELLS} FROM changes GROUP BY 1, 2
+"""
+
+MONTHLY_PRICE_CHANGE_GRID = f"""
+WITH {REGISTERED_DAYS}, changes AS (
+    SELECT index_name, min(date) AS date,
+           last(close ORDER BY date) / nullif(first(close ORDER BY date), 0) - 1 AS change
+    FROM prices GROUP BY index_name, year(date), month(date)
+)
+SELECT index_name, year(date)::INT AS year, {_MONTH_CELLS} FROM changes GROUP BY 1, 2
 """
 
 RETURN_HISTOGRAM = f"""

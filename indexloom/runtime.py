@@ -60,6 +60,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but as a Parquet table, for the passes of a loop with joins.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies; after some
+    passes, planning would be slowed down by numbers with millions of digits.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "pass")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions inside the block."""

@@ -35,7 +35,8 @@ class SeriesFolder:
     def keys(self) -> DataFrame:
         """The ``file_key`` of every series, also of those whose file is only a header."""
         names = self._scan(self.spark.read.format("binaryFile")).select("file_name")
-        if hidden := hidden_lines(self.spark, self.path, CSV_ENDING):
+        hidden = hidden_lines(self.spark, self.path, CSV_ENDING)
+        if hidden is not None:
             names = names.union(hidden.select("file_name"))
         return names.select(key_of_file("file_name").alias("file_key")).distinct()
 
@@ -44,7 +45,8 @@ class SeriesFolder:
         options = {**CSV_DIALECT, "mode": "FAILFAST"}
         reader = self.spark.read.format("csv").schema(schema).options(**options)
         rows = self._scan(reader.options(header=True, enforceSchema=False, multiLine=True))
-        if hidden := hidden_lines(self.spark, self.path, CSV_ENDING):
+        hidden = hidden_lines(self.spark, self.path, CSV_ENDING)
+        if hidden is not None:
             lines = hidden.where("line_no > 1 AND line_text != ''")
             parsed = lines.withColumn("row", F.from_csv("line_text", schema, options))
             rows = rows.unionByName(parsed.select("file_name", "row.*"), allowMissingColumns=True)
@@ -72,7 +74,7 @@ class SeriesFolder:
             "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
         )
         hidden = hidden_lines(self.spark, self.path, CSV_ENDING)
-        return lines.unionByName(hidden) if hidden else lines
+        return lines if hidden is None else lines.unionByName(hidden)
 
     def write(
         self, rows: DataFrame, keys: DataFrame, schema: str, keep_others: bool = False

@@ -77,11 +77,13 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
+        self.recover()
         writer = self._laid_out(rows).write.partitionBy(self.partitioning.name)
         writer.mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not depend on it."""
+        self.recover()
         self._replace(self._laid_out(rows), self.path, "static")
 
     def missing(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> DataFrame:
@@ -97,7 +99,7 @@ class KeyedTable:
         self.append(self.missing(rows, partitions))
 
     def upsert(self, rows: DataFrame) -> list[int]:
-        """Add the rows, replacing stored ones with the same keys. Returns the touched partitions."""
+        """Add rows, replacing stored ones with the same keys. Returns the touched partitions."""
         keys = list(self.keys)
         incoming = rows.select(*column_names(self.schema))
         return self.merge(
@@ -122,6 +124,7 @@ class KeyedTable:
 
     def rebuild(self, partitions: Sequence[int], rows: DataFrame) -> None:
         """Make ``rows`` the content of these partitions, for a table derived from another one."""
+        self.recover()
         self._replace(self._laid_out(rows), self.path, "dynamic")
         emptied = set(partitions).difference(self.partitions_of(rows))
         for partition in emptied & self._stored_partitions():

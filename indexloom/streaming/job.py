@@ -54,10 +54,12 @@ class StreamJob(ABC):
 
 def in_order(rows: DataFrame, position: Column, count: int = 3) -> list[DataFrame]:
     """Cut rows into at most ``count`` consecutive batches of a non-null numeric position."""
-    shares = [batch / count for batch in range(1, count + 1)]
-    ends = sorted(set(rows.agg(F.approx_percentile(position, shares, 100)).first()[0] or [0]))
-    later = [rows.where((position > low) & (position <= high)) for low, high in pairwise(ends)]
-    return [rows.where(position <= ends[0]), *later]
+    shares = [batch / count for batch in range(1, count)]
+    cuts = sorted(set(rows.select(position.alias("at")).approxQuantile("at", shares, 0.01)))
+    if not cuts:
+        return [rows]
+    middle = [rows.where((position > low) & (position <= high)) for low, high in pairwise(cuts)]
+    return [rows.where(position <= cuts[0]), *middle, rows.where(position > cuts[-1])]
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:

@@ -91,7 +91,9 @@ def test_hashing_finds_pairs_near_the_threshold_despite_holidays(spark):
     assert len(found) >= 0.95 * len(expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chain = np.random.default_rng(0).permutation(40).tolist()
     edges = [*zip(chain, chain[1:]), *[(150, n) for n in range(100, 200)], (300, 300)]
     _, groups = join_greedily(edges)
