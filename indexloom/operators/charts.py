@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.finance import is_deep
 from indexloom.functions.numeric import relative_change
-from indexloom.operators.correlation import BLOCK_SERIES, correlate
+from indexloom.operators.correlation import correlate
 from indexloom.operators.dimension import with_names
 from indexloom.operators.packing import pack
 from indexloom.operators.skew import salted_join
@@ -40,7 +40,7 @@ def close_performance(prices: DataFrame, selections: DataFrame) -> DataFrame:
     days = F.array_union("days", "axis").alias("day")
     cells = F.inline(F.arrays_zip(days, F.col("values").alias("close")))
     return (
-        salted_join(lines, axes, "view_id", spread_by=["index_name"], rows_per_part=BLOCK_SERIES)
+        salted_join(lines, axes, "view_id", spread_by=["index_name"])
         .select("view_id", "index_name", cells)
         .select("view_id", F.date_from_unix_date("day").alias("date"), "index_name", "close")
     )

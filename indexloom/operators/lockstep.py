@@ -21,7 +21,7 @@ from indexloom.runtime import materialize
 
 _FINGERPRINT_WORDS = 8
 _FINGERPRINT_BITS = 64 * _FINGERPRINT_WORDS
-_BUCKET_ROWS_PER_TASK = 2048
+_CROWDED_BUCKET = 200
 # Days that only one side traded lower the cosine of two series to about this share of their
 # correlation.
 _CALENDAR_OVERLAP = 0.95
@@ -101,11 +101,7 @@ def _candidates(signatures: DataFrame, disagreement: float) -> DataFrame:
         for word in range(_FINGERPRINT_WORDS)
     )
     met = salted_join(
-        entries("a"),
-        entries("b"),
-        "bucket",
-        spread_by=["index_id_a"],
-        rows_per_part=_BUCKET_ROWS_PER_TASK,
+        entries("a"), entries("b"), "bucket", spread_by=["index_id_a"], fan_out=_CROWDED_BUCKET
     )
     close = met.where((F.col("index_id_a") < F.col("index_id_b")) & (distance <= tolerated))
     return close.select("index_id_a", "index_id_b").distinct()

@@ -4,6 +4,7 @@ Each function first counts the rows per key. That reads only the key and collaps
 shuffle, and it lets data without hot keys take the plain, cheaper plan.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,8 @@ from indexloom.runtime import task_count
 MAX_HOT_KEYS = 10_000
 # More rows than a century of daily bars.
 ROWS_PER_KEY = 40_000
-# For joins in which every row is matched with a whole daily history.
-HISTORIES_PER_KEY = 32
+# A typical history: five years of trading days.
+HISTORY_ROWS = 1_250
 
 
 def hot_keys(
@@ -50,16 +51,17 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_part: int = ROWS_PER_KEY,
+    fan_out: int = 1,
 ) -> DataFrame:
     """An inner or left join whose left side may hold most of its rows under one key.
 
     The rows of a hot key are dealt into parts by a hash of ``spread_by``, and its rows in ``other``
-    are copied to each part. Keys that are not hot are not copied.
+    are copied to each part. Keys that are not hot are not copied. ``fan_out`` is about how many
+    rows come of each left row; the more, the sooner a key is hot.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    hot = hot_keys(skewed, [on], rows_per_part)
+    hot = hot_keys(skewed, [on], math.ceil(ROWS_PER_KEY / fan_out))
     if hot is None:
         return skewed.join(other, on, how)
 
@@ -71,6 +73,7 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
     dealt = skewed.join(hot, on, "left").select(*skewed.columns, salt.alias("_salt"))
     copied = other.join(hot, on, "left").select(*other.columns, every_salt.alias("_salt"))
-    # Only a shuffle spreads the parts: under a broadcast they would stay in the task they are in.
-    spread = copied.repartition(tasks, on, "_salt").hint("merge")
-    return dealt.join(spread, [on, "_salt"], how).drop("_salt")
+    if fan_out > 1:
+        # The work lies in the output, and under a broadcast it would stay in the task it starts in.
+        copied = copied.repartition(tasks, on, "_salt").hint("merge")
+    return dealt.join(copied, [on, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.functions.dates import PERIOD_CODES, period_start
-from indexloom.operators.skew import HISTORIES_PER_KEY, salted_join
+from indexloom.operators.skew import HISTORY_ROWS, salted_join
 from indexloom.runtime import materialize
 
 
@@ -37,8 +37,8 @@ def per_period(rows: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Each row once for every ``period_code`` whose period holds its date."""
     last_day = F.lit(as_of).cast("date")
     periods = [
-        F.struct(F.lit(code).alias("period_code"), period_start(F.lit(code), last_day).alias("start"))
-        for code in PERIOD_CODES
+        F.struct(code.alias("period_code"), period_start(code, last_day).alias("start"))
+        for code in map(F.lit, PERIOD_CODES)
     ]
     coded = rows.select("*", F.inline(F.array(*periods)))
     return coded.where(F.col("date").between(F.col("start"), last_day)).drop("start")
@@ -80,8 +80,8 @@ def packed_per_view(packed: DataFrame, selections: DataFrame) -> DataFrame:
     }
     length = F.col("through") - F.col("before")
     arrays = [F.slice(name, F.col("before") + 1, length).alias(name) for name in ("days", "values")]
-    lines = _for_each_view(packed, bounds).withColumns(cuts).select("view_id", "index_name", *arrays)
-    return materialize(lines).where(F.size("days") > 0)
+    lines = _for_each_view(packed, bounds).withColumns(cuts)
+    return materialize(lines.select("view_id", "index_name", *arrays)).where(F.size("days") > 0)
 
 
 def _for_each_view(rows: DataFrame, selections: DataFrame) -> DataFrame:
@@ -89,5 +89,5 @@ def _for_each_view(rows: DataFrame, selections: DataFrame) -> DataFrame:
     # Broadcasting the histories would leave all the work to the few tasks that read the views.
     histories = rows.hint("merge")
     return salted_join(
-        selections, histories, "index_id", spread_by=["view_id"], rows_per_part=HISTORIES_PER_KEY
+        selections, histories, "index_id", spread_by=["view_id"], fan_out=HISTORY_ROWS
     )

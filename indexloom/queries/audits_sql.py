@@ -90,7 +90,8 @@ GROUP BY index_name, date HAVING count(*) > 1
 
 STAGE_ROW_COUNTS = f"""
 WITH {LAST_LANDED}, flagged AS (
-    SELECT index_name, isodow(date) <= 5 AND coalesce(open, high, low, close) IS NOT NULL AS is_kept,
+    SELECT index_name,
+           isodow(date) <= 5 AND coalesce(open, high, low, close) IS NOT NULL AS is_kept,
            date >= min(date) FILTER (close IS NOT NULL) OVER (PARTITION BY index_name) AS has_close
     FROM landed
 ), later AS (

@@ -29,7 +29,8 @@ FROM returns GROUP BY index_id HAVING count(daily_return) >= 50 AND bool_and(clo
 DIRECTION_EXAMPLES = f"""
 WITH {ALL_DAYS}
 SELECT index_id, date, daily_return, rsi, lead(price_change) OVER w > 0 AS went_up,
-       coalesce(year(lead(date) OVER w) < 2024, false) AS is_training, year(date) >= 2024 AS is_scored
+       coalesce(year(lead(date) OVER w) < 2024, false) AS is_training,
+       year(date) >= 2024 AS is_scored
 FROM indicators WINDOW w AS (PARTITION BY index_id ORDER BY date)
 QUALIFY daily_return + rsi IS NOT NULL AND close > 0
 """

@@ -143,11 +143,11 @@ class FeedActivity(StreamJob):
             "ticker",
             (F.col("received_at").cast("date") > F.col("date")).alias("is_late"),
         )
-        touched = self.seen.partitions_of(arrivals)
-        checked = salted_join(
-            arrivals.distinct(), self.listed, "ticker", spread_by=["delivery_id"], how="left"
-        )
-        self.seen.insert_missing(checked.withColumn("is_unlisted", F.isnull("is_listed")), touched)
+        with cached(arrivals.distinct()) as once:
+            touched = self.seen.partitions_of(once)
+            joined = salted_join(once, self.listed, "ticker", spread_by=["delivery_id"], how="left")
+            flagged = joined.withColumn("is_unlisted", F.isnull("is_listed"))
+            self.seen.insert_missing(flagged, touched)
         counts = (
             self.seen.read(touched)
             .groupBy("hour_start")

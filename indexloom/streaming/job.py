@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 

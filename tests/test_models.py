@@ -165,7 +165,7 @@ def assert_settled(clustered):
     distinct = len(clustered.drop_duplicates(list(risk_profiles.FEATURES)))
     assert list(means.index) == list(range(1, min(distinct, 4) + 1))
     assert clustered.groupby("cluster_no").volatility.mean().is_monotonic_increasing
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = pd.DataFrame({n: ((points - m) ** 2).sum(axis=1) for n, m in means.iterrows()})
     own = [distances.at[row, n] for row, n in clustered.cluster_no.items()]
     assert (own > distances.min(axis=1) + 1e-12).sum() <= 0.01 * len(clustered)
 

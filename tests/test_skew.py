@@ -26,16 +26,18 @@ def test_hot_keys_tell_how_many_parts_they_need(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("listed_keys", [1, 10_000])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, monkeypatch, how, listed_keys):
+@pytest.mark.parametrize("fan_out", [1, 2])
+def test_a_salted_join_equals_a_plain_one(spark, skewed, monkeypatch, how, listed_keys, fan_out):
+    monkeypatch.setattr(skew, "ROWS_PER_KEY", 20 * fan_out)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", listed_keys)
     other = frame(spark, "key bigint, tag string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
-    salted = skew.salted_join(skewed, other, "key", spread_by=["id"], how=how, rows_per_part=20)
+    salted = skew.salted_join(skewed, other, "key", spread_by=["id"], how=how, fan_out=fan_out)
     assert_same_rows(salted, skewed.join(other, "key", how))
 
 
 def test_a_salted_join_spreads_the_hot_key_over_the_tasks(spark, skewed):
     other = frame(spark, "key bigint", [(0,)])
-    salted = skew.salted_join(skewed, other, "key", spread_by=["id"], rows_per_part=20)
+    salted = skew.salted_join(skewed, other, "key", spread_by=["id"], fan_out=2000)
     sizes = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 3
 
