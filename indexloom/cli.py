@@ -12,6 +12,7 @@ from indexloom.plans.workspace import Workspace
 from indexloom.runtime import build_session
 from indexloom.sources.inputs import Inputs
 from indexloom.sources.outputs import FORMAT_OPTIONS, OutputFolder
+from indexloom.sources.warehouse import Warehouse
 from indexloom.streaming import feed, landing, monitors
 
 # Each streaming job, with the static input tables that it needs.
@@ -44,7 +45,7 @@ def adopt(options: Options, inputs: Inputs, at: Workspace) -> None:
 
 def repair(options: Options, inputs: Inputs, at: Workspace) -> None:
     """Write a price fact without its copies and orphans to the folder 'repaired'."""
-    repaired = Workspace(at.spark, f"{at.root}/repaired", options.grain).warehouse.prices
+    repaired = Warehouse(at.spark, f"{at.root}/repaired", options.grain).prices
     maintenance.repair_prices(inputs.daily_ohlcv, inputs.index_dim, repaired, at.audit)
 
 

@@ -28,6 +28,9 @@ class Star:
     @classmethod
     def stored(cls, warehouse: Warehouse) -> "Star":
         """The tables of a warehouse, with the indicators as they were loaded."""
+        for name, fact in warehouse.facts().items():
+            if fact.is_merging():
+                raise RuntimeError(f"A merge into {name} is unfinished; wait for it or rerun it.")
         return cls(warehouse.indexes(), warehouse.prices.read(), warehouse.indicators.read())
 
     @classmethod

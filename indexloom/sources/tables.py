@@ -131,9 +131,13 @@ class KeyedTable:
             folder = f"{self.path}/{self.partitioning.name}={partition}"
             _no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
 
+    def is_merging(self) -> bool:
+        """Whether a merge has staged partitions that may not all have reached the table."""
+        return files.read_note(self.spark, self._staging_state) == _PENDING
+
     def recover(self) -> None:
-        """Finish a merge whose staged partitions have not all reached the table."""
-        if files.read_note(self.spark, self._staging_state) == _PENDING:
+        """Finish a merge that was cut short."""
+        if self.is_merging():
             schema = f"{self.schema}, {self.partitioning.name} int"
             self._replace(read_parquet(self.spark, self._staging, schema), self.path, "dynamic")
             files.write_note(self.spark, self._staging_state, _PUBLISHED)

@@ -82,7 +82,7 @@ def test_writing_again_replaces_the_series_or_the_folder(spark, tmp_path, keep_o
 
 
 def test_plain_files_are_read_by_name_and_others_ignored(spark, tmp_path):
-    keys = ["S&P_500", "a b+c%20", "_lead", "Côte"]
+    keys = ["S&P_500", "a b+c%20", "_lead", ".dot", "Côte"]
     for name in [*(f"{key}.csv" for key in keys), "x.CSV", "x.csv.bak", "x.txt"]:
         (tmp_path / name).write_bytes(f"{HEADER}\r\n\r\n2024-01-01,1,1,1,1,1,other\r\n".encode())
     folder = SeriesFolder(spark, str(tmp_path))
