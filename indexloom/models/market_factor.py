@@ -14,23 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.operators.comovement import YEAR_DAYS
-from indexloom.operators.packing import Points, map_packed, pack
-from indexloom.runtime import materialize
+from indexloom.operators.packing import Points, map_packed
 
 _SCHEMA = "index_id bigint, loading double, explained_share double"
 
 
-def market_factor_loadings(returns: DataFrame) -> DataFrame:
-    """Each varying index's weight in the factor, from at most a year of non-null returns.
+def market_factor_loadings(year: DataFrame) -> DataFrame:
+    """Each varying index's weight in the factor, from the result of ``last_year``.
 
     The loadings have unit length and a positive sum. ``explained_share`` is the factor's part of
     the total variance.
     """
     varies = F.array_min("values") < F.array_max("values")
-    packed = materialize(pack(returns).where(varies))
+    packed = year.where(varies)
     gram, day_totals = _day_products(packed)
     if not gram.any():
-        return returns.sparkSession.createDataFrame([], _SCHEMA)
+        return year.sparkSession.createDataFrame([], _SCHEMA)
 
     eigenvalues, eigenvectors = np.linalg.eigh(gram)
     weights = eigenvectors[:, -1] / np.sqrt(eigenvalues[-1])

@@ -3,9 +3,10 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indexloom.functions.dates import period_start
 from indexloom.operators.correlation import BLOCK_SERIES, Pairs, correlate
 from indexloom.operators.dimension import with_country
 from indexloom.operators.graphs import (
@@ -14,42 +15,53 @@ from indexloom.operators.graphs import (
     forest_positions,
     spanning_forest,
 )
+from indexloom.operators.indicators import with_returns
 from indexloom.operators.packing import pack
 from indexloom.operators.skew import salted_join
-from indexloom.operators.slicers import slice_period
 from indexloom.runtime import materialize
 
 LOCKSTEP_CORRELATION = 0.9
-# The most dates that the result of ``last_year_returns`` can span.
+# The most dates that the result of ``last_year`` can span.
 YEAR_DAYS = 366
+_PAIR_COLUMNS = {"a": "index_id_a", "b": "index_id_b"}
 
 
-def last_year_returns(returns: DataFrame, as_of: dt.date | None, min_days: int = 200) -> DataFrame:
-    """The non-null returns of the year up to ``as_of``, for indexes with at least ``min_days``."""
-    recent = slice_period(returns, "1Y", as_of).where(F.isnotnull("daily_return"))
-    return (
-        recent.withColumn("days", F.count("*").over(Window.partitionBy("index_id")))
-        .where(F.col("days") >= min_days)
-        .select("index_id", "date", "daily_return")
+def last_year(prices: DataFrame, as_of: dt.date | None, min_days: int = 200) -> DataFrame:
+    """The packed and stored returns of the year up to ``as_of``, of indexes with ``min_days``.
+
+    Of all earlier days only the last close is needed, so they collapse into one row before the
+    shuffle. So do repeated rows.
+    """
+    last_day = F.lit(as_of).cast("date")
+    eve = F.date_sub(period_start(F.lit("1Y"), last_day), 1)
+    closes = (
+        prices.where(F.col("date") <= last_day)
+        .groupBy("index_id", F.greatest("date", eve).alias("date"))
+        .agg(F.max_by("close", "date").alias("close"))
     )
+    returns = with_returns(closes).where(F.isnotnull("daily_return"))
+    return materialize(pack(returns).where(F.size("days") >= min_days))
 
 
-def correlation_clusters(
-    returns: DataFrame, threshold: float = LOCKSTEP_CORRELATION, block_series: int = BLOCK_SERIES
-) -> DataFrame:
-    """Group the indexes that reach each other over correlations of at least ``threshold``.
-
-    A cluster is named after its smallest id, and an index without links is its own cluster.
-    """
+def strong_pairs(year: DataFrame, threshold: float = LOCKSTEP_CORRELATION) -> DataFrame:
+    """All pairs in the result of ``last_year`` that correlate by at least ``threshold``."""
 
     def strong(pairs: Pairs) -> Pairs:
         return pairs.take(pairs.correlation >= threshold)
 
-    packed = materialize(pack(returns))
-    links = materialize(correlate(packed, "index_id", keep=strong, block_series=block_series))
+    return correlate(year, "index_id", keep=strong).withColumnsRenamed(_PAIR_COLUMNS)
+
+
+def correlation_clusters(indexes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Group the indexes that reach each other over any number of pairs.
+
+    A cluster is named after its smallest id, and an index in no pair is its own cluster. The pairs
+    come from ``strong_pairs`` or, in a universe too large for that, from ``lockstep_pairs``.
+    """
+    links = materialize(pairs.select(*_PAIR_COLUMNS.values()).toDF(*_PAIR_COLUMNS))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     members = materialize(
-        packed.select(F.col("index_id").alias("node"))
+        indexes.select(F.col("index_id").alias("node"))
         .join(component_roots(links), "node", "left")
         .join(degrees, "node", "left")
         .select(
@@ -89,6 +101,5 @@ def country_backbones(
         keep=tile_forest,
         block_series=block_series,
     )
-    return spanning_forest(links, "correlation", "country", edges_per_task).select(
-        F.col("a").alias("index_id_a"), F.col("b").alias("index_id_b"), "country", "correlation"
-    )
+    forest = spanning_forest(links, "correlation", "country", edges_per_task)
+    return forest.select("a", "b", "country", "correlation").withColumnsRenamed(_PAIR_COLUMNS)

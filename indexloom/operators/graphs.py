@@ -21,6 +21,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Each task first boils its own edges down to stars. While stars of different tasks share nodes,
     every node is hooked to its smallest neighbour and the resulting trees are contracted. Two such
     passes at least halve the nodes that still have an edge.
+
+    ``edges`` must be stored, so that a retried task sees them in the same batches.
     """
     edges, roots = _stars(edges.select("a", "b")), None
     while True:

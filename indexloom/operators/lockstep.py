@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from indexloom.operators.comovement import LOCKSTEP_CORRELATION, YEAR_DAYS
 from indexloom.operators.correlation import row_correlations
-from indexloom.operators.packing import Points, map_packed, pack
+from indexloom.operators.packing import Points, map_packed
 from indexloom.operators.skew import salted_join
 from indexloom.runtime import materialize
 
@@ -28,22 +28,18 @@ _CALENDAR_OVERLAP = 0.95
 
 
 def lockstep_pairs(
-    returns: DataFrame,
-    threshold: float = LOCKSTEP_CORRELATION,
-    recall: float = 0.99,
-    seed: int = 1,
+    year: DataFrame, threshold: float = LOCKSTEP_CORRELATION, recall: float = 0.99, seed: int = 1
 ) -> DataFrame:
-    """Pairs of indexes that correlate by at least ``threshold``, in at most a year of returns.
+    """Nearly all pairs in the result of ``last_year`` that correlate by at least ``threshold``.
 
     ``recall`` is the chance of finding a pair right at the threshold; closer pairs are found more
     surely. The reported ``shared_days`` and ``correlation`` are exact.
     """
-    packed = materialize(pack(returns))
     disagreement = math.acos(threshold * _CALENDAR_OVERLAP) / math.pi
     # Bands lengthen with the universe, which keeps the buckets small.
-    band_bits = packed.count().bit_length() + 3
+    band_bits = year.count().bit_length() + 3
     bands = math.ceil(math.log1p(-recall) / math.log1p(-((1 - disagreement) ** band_bits)))
-    candidates = _candidates(_signatures(packed, bands, band_bits, seed), disagreement)
+    candidates = _candidates(_signatures(year, bands, band_bits, seed), disagreement)
 
     def measure(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         sides = (Points.unpack(batch, side).on_calendar(YEAR_DAYS) for side in ("_a", "_b"))
@@ -56,7 +52,7 @@ def lockstep_pairs(
         }
 
     for side in ("_a", "_b"):
-        series = packed.toDF(*[column + side for column in packed.columns])
+        series = year.toDF(*[column + side for column in year.columns])
         candidates = candidates.join(series, f"index_id{side}")
     schema = "index_id_a bigint, index_id_b bigint, shared_days bigint, correlation double"
     return map_packed(candidates, measure, schema).where(F.col("correlation") >= threshold)

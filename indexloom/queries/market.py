@@ -43,15 +43,14 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs that correlated by at least 0.9 over the last year, found by hashing."""
     inputs = Inputs(spark, data_dir)
-    returns = comovement.last_year_returns(with_returns(inputs.prices), inputs.latest_date)
-    return lockstep.lockstep_pairs(returns)
+    return lockstep.lockstep_pairs(comovement.last_year(inputs.daily_ohlcv, inputs.latest_date))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of indexes that are linked by correlations of at least 0.9 over the last year."""
     inputs = Inputs(spark, data_dir)
-    returns = comovement.last_year_returns(with_returns(inputs.prices), inputs.latest_date)
-    return comovement.correlation_clusters(returns)
+    year = comovement.last_year(inputs.daily_ohlcv, inputs.latest_date)
+    return comovement.correlation_clusters(year, comovement.strong_pairs(year))
 
 
 def correlation_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:

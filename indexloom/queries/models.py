@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from indexloom.models import forecasts, garch, market_factor, regimes, risk_profiles
-from indexloom.operators.comovement import last_year_returns
+from indexloom.operators.comovement import last_year
 from indexloom.operators.indicators import with_drawdown, with_returns, with_rsi, with_volatility
 from indexloom.sources.inputs import Inputs
 
@@ -43,5 +43,4 @@ def risk_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's weight in the common factor of the last year's returns."""
     inputs = Inputs(spark, data_dir)
-    returns = last_year_returns(with_returns(inputs.prices), inputs.latest_date)
-    return market_factor.market_factor_loadings(returns)
+    return market_factor.market_factor_loadings(last_year(inputs.daily_ohlcv, inputs.latest_date))

@@ -15,6 +15,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # The same plans run on several sets of tables, so their compiled code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "10000",
         # A zone with summer time, so that any hidden conversion of dates or times would show.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -85,7 +85,7 @@ def test_hashing_finds_pairs_near_the_threshold_despite_holidays(spark):
     is_true = np.triu(pd.DataFrame(matrix.T).corr().to_numpy() >= 0.9, 1)
     expected = set(map(tuple, np.argwhere(is_true).tolist()))
 
-    found = {row[:2] for row in tuples(lockstep.lockstep_pairs(returns_of(spark, matrix)))}
+    found = {row[:2] for row in tuples(lockstep.lockstep_pairs(pack(returns_of(spark, matrix))))}
     assert len(expected) > 150
     assert found <= expected
     assert len(found) >= 0.95 * len(expected)
