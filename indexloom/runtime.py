@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_settings_lock = RLock()
 
 
 def build_session(
@@ -75,12 +78,29 @@ def store(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions inside the block."""
+    # Otherwise a cache keeps every shuffle partition, and each action pays for the empty ones.
+    with default_setting(rows.sparkSession, _COALESCE_CACHES, "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting a value inside the block, unless the session has its own."""
+    with _settings_lock:
+        if spark.conf.get(name, None) is not None:
+            yield
+            return
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, for steps whose cost is not told by their bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,16 +1,13 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
-from threading import RLock
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from indexloom.runtime import task_count
+from indexloom.runtime import default_setting, task_count
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = RLock()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -52,25 +49,11 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def load(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
-    """Open a folder that may have very many subfolders."""
-    with _few_listing_tasks(spark):
+    """Open a folder that may have very many subfolders, without a listing task for each."""
+    with default_setting(spark, _LISTING_TASKS, task_count(spark)):
         return reader.load(path)
 
 
-@contextmanager
-def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, do not start a task for every single subfolder."""
-    with _listing_lock:
-        if spark.conf.get(_LISTING_TASKS, None):
-            yield
-            return
-        spark.conf.set(_LISTING_TASKS, task_count(spark))
-        try:
-            yield
-        finally:
-            spark.conf.unset(_LISTING_TASKS)
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

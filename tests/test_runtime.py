@@ -33,5 +33,21 @@ def test_a_cache_is_released_after_a_failure(spark):
     assert not rows.is_cached
 
 
+def test_a_small_cache_has_few_partitions(spark):
+    with runtime.cached(spark.range(100).repartition("id")) as rows:
+        assert rows.selectExpr("spark_partition_id()").distinct().count() == 1
+
+
+def test_a_default_setting_is_temporary_and_yields_to_the_session(spark, configure):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with runtime.default_setting(spark, name, 3):
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
+
+    configure(name, 5)
+    with runtime.default_setting(spark, name, 3):
+        assert spark.conf.get(name) == "5"
+
+
 def test_actions_run_together_keep_their_order(spark):
     assert runtime.run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]

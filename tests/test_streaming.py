@@ -1,6 +1,7 @@
 """Streaming jobs under shuffled, repeated and interrupted batches."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +24,7 @@ ANY_ORDER_JOBS = {
         streams_sql.MONTHLY_VENDOR_BARS,
     ),
     "feed activity": (
-        feed.FeedActivity,
+        partial(feed.FeedActivity, grain="month"),
         "vendor_bars",
         ["universe"],
         streams_sql.HOURLY_FEED_ACTIVITY,
