@@ -1,5 +1,6 @@
 """Connected components and spanning forests of edge tables whose ends are ``a`` and ``b``."""
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -9,31 +10,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.operators.skew import hot_keys, salted_join
+from indexloom.operators.skew import has_hot_keys, salted_join
 from indexloom.runtime import store
 
 EDGES_PER_TASK = 500_000
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for each node that is no root itself.
 
-    Each task first boils its own edges down to stars. While stars of different tasks share nodes,
-    every node is hooked to its smallest neighbour and the resulting trees are contracted. Two such
-    passes at least halve the nodes that still have an edge.
+    Each task first boils about ``edges_per_task`` edges down to stars. While stars of different
+    tasks share nodes, every node is hooked to its smallest neighbour and the resulting trees are
+    contracted. Two such passes at least halve the nodes that still have an edge.
 
-    ``edges`` must be stored, so that a retried task sees them in the same batches.
+    ``edges`` is read twice, so it should be stored.
     """
-    edges, roots = _stars(edges.select("a", "b")), None
+    edges, roots = edges.select("a", "b"), None
     while True:
-        stars = store(_stars(edges.distinct()))
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        stars = store(_stars(edges.coalesce(tasks), edges_per_task))
         is_final = _are_disjoint(stars)
         hooks = stars.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
         hooks = hooks if is_final else _follow(hooks)
         roots = hooks if roots is None else store(hooks.unionByName(_relabel(roots, "root", hooks)))
         if is_final:
             return roots
-        edges = _contract(stars, hooks)
+        edges = store(_contract(stars, hooks).distinct())
 
 
 def spanning_forest(
@@ -48,7 +50,7 @@ def spanning_forest(
     rank = F.struct(F.negative(weight).alias("cost"), "a", "b", within).alias("edge")
     edges = store(edges.select(within, "a", "b", rank))
     chosen = []
-    while hot_keys(edges, [within], edges_per_task) is not None:
+    while has_hot_keys(edges, [within], edges_per_task):
         picks = store(
             edges.withColumn("node", F.explode(F.array("a", "b")))
             .groupBy("node")
@@ -57,7 +59,7 @@ def spanning_forest(
             .distinct()
         )
         chosen.append(picks.select("edge"))
-        contracted = _contract(edges, component_roots(picks))
+        contracted = _contract(edges, component_roots(picks, edges_per_task))
         edges = store(contracted.groupBy(within, "a", "b").agg(F.min("edge").alias("edge")))
 
     def finish(group: pa.Table) -> pa.Table:
@@ -107,12 +109,22 @@ def _grow_forest(a: np.ndarray, b: np.ndarray) -> _Forest:
     return _Forest(np.flatnonzero(is_kept), nodes, trees)
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """Edges that connect the same nodes: from the smallest of each batch's groups to the others."""
+def _stars(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """Edges that connect the same nodes: from the smallest of each load's groups to the others."""
 
-    def boil_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held = []
         for batch in batches:
-            _, nodes, trees = _grow_forest(batch["a"].to_numpy(), batch["b"].to_numpy())
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield pa.Table.from_batches(held)
+                held = []
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def boil_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load in loads(batches):
+            _, nodes, trees = _grow_forest(load["a"].to_numpy(), load["b"].to_numpy())
             _, smallest, tree_of_node = np.unique(trees, return_index=True, return_inverse=True)
             centres = nodes[smallest[tree_of_node]]
             yield pa.record_batch({"a": centres, "b": nodes}).filter(centres != nodes)

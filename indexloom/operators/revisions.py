@@ -31,8 +31,9 @@ def revision_history(deliveries: DataFrame, rows_per_task: int = ROWS_PER_KEY) -
     crowded = hot_keys(rows, _BAR, rows_per_task)
     if crowded is None:
         return _whole_bar_versions(rows)
-    return _whole_bar_versions(rows.join(crowded, _BAR, "left_anti")).unionByName(
-        _stitched_versions(rows.join(crowded, _BAR, "left_semi"))
+    marked = crowded.mark(rows, spread_by=["delivery_id"])
+    return _whole_bar_versions(marked.where("parts = 1").drop("parts")).unionByName(
+        _stitched_versions(marked.where("parts > 1").drop("parts"))
     )
 
 

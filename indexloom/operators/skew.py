@@ -6,33 +6,75 @@ shuffle, and it lets data without hot keys take the plain, cheaper plan.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.runtime import task_count
+from indexloom.runtime import store, task_count
 
-MAX_HOT_KEYS = 10_000
+# The longest list of hot keys that is sent to every executor; a longer one is joined by shuffle.
+BROADCAST_KEYS = 100_000
 # More rows than a century of daily bars.
 ROWS_PER_KEY = 40_000
 # A typical history: five years of trading days.
 HISTORY_ROWS = 1_250
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """A stored table of all keys that are too large for one task, and the ``parts`` each needs."""
+
+    table: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, sizes: DataFrame) -> "HotKeys | None":
+        """The keys of ``sizes`` with several ``parts``, or None if there are none."""
+        table = store(sizes.where(F.col("parts") > 1))
+        count = table.count()
+        return cls(table, count) if count else None
+
+    def mark(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add ``parts``, which is 1 for a key that is not hot.
+
+        A list too long to broadcast is copied into lanes, and a hash of ``spread_by`` deals the
+        rows among them, so that the lookup does not itself gather a hot key.
+        """
+        keys = [column for column in self.table.columns if column != "parts"]
+        if self.count <= BROADCAST_KEYS:
+            marked = rows.join(F.broadcast(self.table), keys, "left")
+        else:
+            lanes = task_count(rows.sparkSession)
+            copied = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(1), F.lit(lanes))))
+            dealt = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), F.lit(lanes)) + 1)
+            marked = dealt.join(copied, [*keys, "_lane"], "left")
+        return marked.select(*rows.columns, F.coalesce("parts", F.lit(1)).alias("parts"))
+
+
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_KEY
-) -> DataFrame | None:
-    """The keys with more than ``rows_per_part`` rows and how many ``parts`` each needs, or None.
+) -> HotKeys | None:
+    """All keys with more than ``rows_per_part`` rows, or None."""
+    return HotKeys.of(_parts_needed(rows, keys, F.count("*") / rows_per_part))
+
 
-    Only the ``MAX_HOT_KEYS`` largest are listed, which makes the result safe to broadcast. A key
-    that is left out is processed unsplit, and holds less than one in ``MAX_HOT_KEYS`` rows.
+def has_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_KEY) -> bool:
+    """Whether any key has more than ``rows_per_part`` rows."""
+    sizes = _parts_needed(rows, keys, F.count("*") / rows_per_part)
+    return not sizes.where(F.col("parts") > 1).isEmpty()
+
+
+def with_parts(
+    rows: DataFrame, keys: Sequence[str], load: Column, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add ``parts``, how many pieces each row's key is cut into, and the row's ``part`` from 0.
+
+    ``load`` is an aggregate over a key's rows that is 1 when they just fill one piece.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    largest = sizes.where(F.col("parts") > 1).orderBy(F.desc("parts")).limit(MAX_HOT_KEYS)
-    listed = largest.toArrow()
-    if not listed.num_rows:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(listed, largest.schema))
+    hot = HotKeys.of(_parts_needed(rows, keys, load))
+    marked = hot.mark(rows, spread_by) if hot else rows.withColumn("parts", F.lit(1).cast("bigint"))
+    return marked.withColumn("part", F.pmod(F.xxhash64(*spread_by), F.col("parts")))
 
 
 def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:
@@ -41,7 +83,7 @@ def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:
     Gathered rows can be made unique per date and run through windows with no further shuffle. Rows
     that are left as they are take a second shuffle, but collapse to one per date before the first.
     """
-    return rows.repartition(key) if hot_keys(rows, [key]) is None else rows
+    return rows if has_hot_keys(rows, [key]) else rows.repartition(key)
 
 
 def salted_join(
@@ -52,28 +94,38 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     fan_out: int = 1,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An inner or left join whose left side may hold most of its rows under one key.
 
     The rows of a hot key are dealt into parts by a hash of ``spread_by``, and its rows in ``other``
     are copied to each part. Keys that are not hot are not copied. ``fan_out`` is about how many
-    rows come of each left row; the more, the sooner a key is hot.
+    rows come of each left row; the more, the sooner a key is hot. If ``other`` has one row per key
+    and a column with that key's number of left rows, naming it as ``counted_in`` saves the count.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    hot = hot_keys(skewed, [on], math.ceil(ROWS_PER_KEY / fan_out))
+    rows_per_part = math.ceil(ROWS_PER_KEY / fan_out)
+    if counted_in:
+        hot = HotKeys.of(other.select(on, F.ceil(F.col(counted_in) / rows_per_part).alias("parts")))
+    else:
+        hot = hot_keys(skewed, [on], rows_per_part)
     if hot is None:
         return skewed.join(other, on, how)
 
     tasks = task_count(skewed.sparkSession)
     most_parts = F.lit(8 * tasks)
-    parts = F.least(F.coalesce("parts", F.lit(1)), most_parts)
+    parts = F.least("parts", most_parts)
     # Null keys match nothing, so they may go anywhere.
     salt = F.pmod(F.xxhash64(*spread_by), F.when(F.isnull(on), most_parts).otherwise(parts))
     every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-    dealt = skewed.join(hot, on, "left").select(*skewed.columns, salt.alias("_salt"))
-    copied = other.join(hot, on, "left").select(*other.columns, every_salt.alias("_salt"))
+    dealt = hot.mark(skewed, spread_by).select(*skewed.columns, salt.alias("_salt"))
+    copied = hot.mark(other, [on]).select(*other.columns, every_salt.alias("_salt"))
     if fan_out > 1:
         # The work lies in the output, and under a broadcast it would stay in the task it starts in.
         copied = copied.repartition(tasks, on, "_salt").hint("merge")
     return dealt.join(copied, [on, "_salt"], how).drop("_salt")
+
+
+def _parts_needed(rows: DataFrame, keys: Sequence[str], load: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.ceil(load).alias("parts"))

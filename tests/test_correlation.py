@@ -97,7 +97,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, configure, edges_pe
     chain = np.random.default_rng(0).permutation(40).tolist()
     edges = [*zip(chain, chain[1:]), *[(150, n) for n in range(100, 200)], (300, 300)]
     _, groups = join_greedily(edges)
-    roots = graphs.component_roots(frame(spark, "a bigint, b bigint", edges + edges[:5]))
+    table = frame(spark, "a bigint, b bigint", edges + edges[:5])
+    roots = graphs.component_roots(table, edges_per_task=edges_per_batch)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
     assert sorted(tuples(roots)) == sorted(expected)
 

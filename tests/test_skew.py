@@ -21,15 +21,25 @@ def skewed(spark):
 
 
 def test_hot_keys_tell_how_many_parts_they_need(skewed):
-    assert tuples(skew.hot_keys(skewed, ["key"], 300)) == [(0, 4)]
+    assert tuples(skew.hot_keys(skewed, ["key"], 300).table) == [(0, 4)]
+    assert skew.hot_keys(skewed, ["key"], 1000) is None
+
+
+@pytest.mark.parametrize("broadcast_keys", [1, 10_000])
+def test_every_hot_key_is_split_however_many_there_are(skewed, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    keyed = skewed.where("key IS NOT NULL")
+    parted = skew.with_parts(keyed, ["key"], F.count("*") / 10, spread_by=["id"])
+    assert_same_rows(parted.select(keyed.columns), keyed)
+    assert parted.groupBy("key", "part").count().agg(F.max("count")).first()[0] < 25
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("listed_keys", [1, 10_000])
+@pytest.mark.parametrize("broadcast_keys", [1, 10_000])
 @pytest.mark.parametrize("fan_out", [1, 2])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, monkeypatch, how, listed_keys, fan_out):
+def test_a_salted_join_equals_a_plain_one(spark, skewed, monkeypatch, how, broadcast_keys, fan_out):
     monkeypatch.setattr(skew, "ROWS_PER_KEY", 20 * fan_out)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", listed_keys)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
     other = frame(spark, "key bigint, tag string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
     salted = skew.salted_join(skewed, other, "key", spread_by=["id"], how=how, fan_out=fan_out)
     assert_same_rows(salted, skewed.join(other, "key", how))
