@@ -62,7 +62,9 @@ def extract(html: str) -> str:
             is_chosen = node.density >= threshold or not _is_menu(node)
         else:
             kin = beside.get(node.parent, node)
-            is_chosen = kin is not node and node.density >= threshold and _continues(node, kin, core)
+            # A headline is too short to be dense.
+            is_dense = node.density >= threshold or node.tag == "h1" and not node.link_chars
+            is_chosen = kin is not node and is_dense and _continues(node, kin, core)
         if is_chosen:
             chosen.add(node)
             blocks.append("".join(node.text))
