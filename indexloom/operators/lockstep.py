@@ -4,13 +4,19 @@ Centred return series that correlate well point in nearly the same direction, so
 same side of most random hyperplanes (Charikar, 2002). Series that agree on a whole band of
 hyperplanes meet in a bucket, a longer fingerprint weeds out chance meetings, and the remaining
 candidates are measured exactly. A true pair may be missed; a false one is never reported.
+
+Days that only one side traded turn two series apart: their cosine is about their correlation times
+their overlap, the shared days over the geometric mean of their own. So series are searched in tiers
+by the least overlap that they can have, each tier with as many bands as that overlap needs, and a
+fingerprint is judged by the real overlap of its pair.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.operators.comovement import LOCKSTEP_CORRELATION, YEAR_DAYS
@@ -19,12 +25,16 @@ from indexloom.operators.packing import Points, map_packed
 from indexloom.operators.skew import salted_join
 from indexloom.runtime import materialize
 
-_FINGERPRINT_WORDS = 8
+# The least overlaps of the tiers that are hashed. Below the last, hashing would cost more than it
+# saves, so those few series are measured against all others.
+_HASHED_OVERLAPS = (0.9, 0.6)
+_FINGERPRINT_WORDS = 4
 _FINGERPRINT_BITS = 64 * _FINGERPRINT_WORDS
+_CALENDAR_WORDS = math.ceil(YEAR_DAYS / 64)
 _CROWDED_BUCKET = 200
-# Days that only one side traded lower the cosine of two series to about this share of their
-# correlation.
-_CALENDAR_OVERLAP = 0.95
+# Every other band sees returns cut to this many typical moves, so that one crash or misprint on a
+# day that the partner lacks cannot hide a pair.
+_TAMED_MOVES = 4.0
 
 
 def lockstep_pairs(
@@ -32,14 +42,24 @@ def lockstep_pairs(
 ) -> DataFrame:
     """Nearly all pairs in the result of ``last_year`` that correlate by at least ``threshold``.
 
-    ``recall`` is the chance of finding a pair right at the threshold; closer pairs are found more
-    surely. The reported ``shared_days`` and ``correlation`` are exact.
+    ``recall`` is the chance of finding a pair right at the threshold with the least overlap of its
+    tier; others are found more surely. The reported ``shared_days`` and ``correlation`` are exact.
     """
-    disagreement = math.acos(threshold * _CALENDAR_OVERLAP) / math.pi
-    # Bands lengthen with the universe, which keeps the buckets small.
-    band_bits = year.count().bit_length() + 3
-    bands = math.ceil(math.log1p(-recall) / math.log1p(-((1 - disagreement) ** band_bits)))
-    candidates = _candidates(_signatures(year, bands, band_bits, seed), disagreement)
+    tiered = _with_tier(year)
+    tiers = tiered.groupBy("tier").agg(F.count("*"), F.min("least_overlap")).collect()
+    found = [year.select("index_id", "index_id").limit(0).toDF("index_id_a", "index_id_b")]
+    for tier, size, overlap in tiers:
+        series = tiered.where(F.col("tier") <= tier)
+        if tier == len(_HASHED_OVERLAPS):
+            one_bucket = series.withColumn("buckets", F.array(F.lit(0)))
+            found.append(_meetings(materialize(one_bucket), tier, F.lit(True)))
+            continue
+        # Bands lengthen with the tier, which keeps the buckets small, and grow in number to match.
+        band_bits = size.bit_length() + 1
+        agreement = 1 - math.acos(threshold * overlap) / math.pi
+        bands = max(2, math.ceil(-math.log1p(-recall) / agreement**band_bits))
+        signatures = _signatures(series, bands, band_bits, seed)
+        found.append(_meetings(signatures, tier, _is_close(threshold)))
 
     def measure(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         sides = (Points.unpack(batch, side).on_calendar(YEAR_DAYS) for side in ("_a", "_b"))
@@ -51,6 +71,7 @@ def lockstep_pairs(
             "correlation": pa.array(correlation, from_pandas=True),
         }
 
+    candidates = reduce(DataFrame.union, found).distinct()
     for side in ("_a", "_b"):
         series = year.toDF(*[column + side for column in year.columns])
         candidates = candidates.join(series, f"index_id{side}")
@@ -58,46 +79,81 @@ def lockstep_pairs(
     return map_packed(candidates, measure, schema).where(F.col("correlation") >= threshold)
 
 
+def _with_tier(year: DataFrame) -> DataFrame:
+    """Add ``least_overlap`` and its ``tier``. No pair overlaps less than its lower side's figure.
+
+    Two series that have j and k of the n usual trading days share at least j + k - n of them.
+    """
+    days = year.select(F.explode("days").alias("day")).groupBy("day").count()
+    usual = days.where(2 * F.col("count") >= year.count()).agg(F.collect_list("day")).first()[0]
+    own = F.size(F.array_intersect("days", F.lit(np.array(usual, np.int32))))
+    overlap = (2 * own - len(usual)) / F.size("days")
+    tier = sum((overlap < least).cast("int") for least in _HASHED_OVERLAPS)
+    return year.withColumns({"least_overlap": overlap, "tier": tier})
+
+
 def _signatures(packed: DataFrame, bands: int, band_bits: int, seed: int) -> DataFrame:
-    """The fingerprint and the bucket in each band of every series that is not constant."""
+    """The calendar, fingerprints and bucket in each band of every series that is not constant."""
+
+    def words(bits: np.ndarray) -> pa.Array:
+        whole_words = np.pad(bits, [(0, 0), (0, -bits.shape[1] % 64)])
+        return pa.array(list(np.packbits(whole_words, axis=1).view(np.int64)), pa.list_(pa.int64()))
 
     def sign(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         values = Points.unpack(batch).on_calendar(YEAR_DAYS)
         varies = np.nanmin(values, axis=1) < np.nanmax(values, axis=1)
-        centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))[varies]
-        shape = (YEAR_DAYS, _FINGERPRINT_BITS + bands * band_bits)
-        sides = centred @ np.random.default_rng(seed).standard_normal(shape) > 0
-        fingerprints = np.packbits(sides[:, :_FINGERPRINT_BITS], axis=1).view(np.int64)
-        banded = sides[:, _FINGERPRINT_BITS:].reshape(len(sides), bands, band_bits)
-        buckets = banded @ (1 << np.arange(band_bits)) + (np.arange(bands) << band_bits)
+        values = values[varies]
+        moves = np.abs(np.where(values == 0, np.nan, values))
+        limit = _TAMED_MOVES * np.nanmedian(moves, axis=1)[:, None]
+
+        rng, fingerprints = np.random.default_rng(seed), []
+        buckets = np.tile(np.arange(bands) << band_bits, (len(values), 1))
+        for first_band, view in enumerate([np.clip(values, -limit, limit), values]):
+            centred = np.nan_to_num(view - np.nanmean(view, axis=1, keepdims=True))
+            own = buckets[:, first_band::2]
+            planes = rng.standard_normal((YEAR_DAYS, _FINGERPRINT_BITS + own.shape[1] * band_bits))
+            sides = centred @ planes > 0
+            fingerprints.append(words(sides[:, :_FINGERPRINT_BITS]))
+            banded = sides[:, _FINGERPRINT_BITS:].reshape(*own.shape, band_bits)
+            own += banded @ (1 << np.arange(band_bits))
         return {
-            "index_id": batch["index_id"].filter(varies),
-            "fingerprint": pa.array(list(fingerprints), pa.list_(pa.int64())),
+            **{name: batch[name].filter(varies) for name in ("index_id", "tier")},
+            "calendar": words(~np.isnan(values)),
+            **dict(zip(["tamed", "raw"], fingerprints)),
             "buckets": pa.array(list(buckets), pa.list_(pa.int64())),
         }
 
-    schema = "index_id bigint, fingerprint array<bigint>, buckets array<bigint>"
-    return materialize(map_packed(packed, sign, schema))
+    arrays = (f"{name} array<bigint>" for name in ("calendar", "tamed", "raw", "buckets"))
+    return materialize(map_packed(packed, sign, f"index_id bigint, tier int, {', '.join(arrays)}"))
 
 
-def _candidates(signatures: DataFrame, disagreement: float) -> DataFrame:
-    """Pairs that share a bucket and whose fingerprints are close enough for a true pair."""
+def _is_close(threshold: float) -> Column:
+    """Whether a fingerprint differs no more than that of a true pair with this overlap could."""
 
-    def entries(side: str) -> DataFrame:
-        return signatures.select(
-            F.explode("buckets").alias("bucket"),
-            F.col("index_id").alias(f"index_id_{side}"),
-            F.col("fingerprint").alias(side),
-        )
+    def bits(expression: str, words: int) -> Column:
+        return F.expr(" + ".join(f"bit_count({expression.format(at)})" for at in range(words)))
 
+    shared = bits("calendar_a[{0}] & calendar_b[{0}]", _CALENDAR_WORDS)
+    own = bits("calendar_a[{0}]", _CALENDAR_WORDS) * bits("calendar_b[{0}]", _CALENDAR_WORDS)
+    disagreement = F.acos(threshold * shared / F.sqrt(own)) / math.pi
     expected = _FINGERPRINT_BITS * disagreement
-    tolerated = expected + 4 * math.sqrt(expected * (1 - disagreement))
-    distance = sum(
-        F.bit_count(F.col("a")[word].bitwiseXOR(F.col("b")[word]))
-        for word in range(_FINGERPRINT_WORDS)
+    distance = F.least(
+        bits("tamed_a[{0}] ^ tamed_b[{0}]", _FINGERPRINT_WORDS),
+        bits("raw_a[{0}] ^ raw_b[{0}]", _FINGERPRINT_WORDS),
     )
-    met = salted_join(
-        entries("a"), entries("b"), "bucket", spread_by=["index_id_a"], fan_out=_CROWDED_BUCKET
+    return distance <= expected + 4 * F.sqrt(expected * (1 - disagreement))
+
+
+def _meetings(signatures: DataFrame, tier: int, is_close: Column) -> DataFrame:
+    """The close pairs that share a bucket and have a side in ``tier``, some of them repeatedly."""
+    entries = signatures.drop("days", "values").withColumn("bucket", F.explode("buckets"))
+    entries = entries.drop("buckets")
+    anyone, asking = (
+        entries.toDF(*[name if name == "bucket" else name + side for name in entries.columns])
+        for side in ("_a", "_b")
     )
-    close = met.where((F.col("index_id_a") < F.col("index_id_b")) & (distance <= tolerated))
-    return close.select("index_id_a", "index_id_b").distinct()
+    asking = asking.where(F.col("tier_b") == tier)
+    met = salted_join(anyone, asking, "bucket", spread_by=["index_id_a"], fan_out=_CROWDED_BUCKET)
+    ids = F.col("index_id_a"), F.col("index_id_b")
+    is_once = (F.col("tier_a") < tier) | (ids[0] < ids[1])
+    return met.where(is_once & is_close).select(F.least(*ids), F.greatest(*ids))
