@@ -1,13 +1,16 @@
 """Calm and turbulent regimes: a two-state hidden Markov model of each index's returns.
 
-Returns are normal around zero with one variance per regime. The variances and the chances of
-staying in a regime are learned by expectation-maximisation (Baum-Welch). All series of a batch are
-laid end to end and their day-by-day recursions run as one prefix product of 2-by-2 matrices, so
-there is no Python loop over days or series.
+Returns follow Student's t around zero with one scale per regime. Its heavy tails let a crash count
+in full without one misprint becoming the whole regime. The scales and the chances of staying in a
+regime are learned by expectation-maximisation (Baum-Welch). All series of a batch are laid end to
+end and their day-by-day recursions run as one prefix product of 2-by-2 matrices, so there is no
+Python loop over days or series.
 
 Arrays have the regimes on their leading axes and the day, or the series, on the last.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,39 +21,65 @@ from indexloom.operators.packing import Points, map_packed, pack
 _SCHEMA = (
     "index_id bigint, date date, daily_return double, turbulent_probability double, "
     "calm_volatility double, turbulent_volatility double, "
-    "calm_persistence double, turbulent_persistence double"
+    "calm_persistence double, turbulent_persistence double, converged boolean"
 )
-# A weak prior, as imagined days: regimes last about 20 days, and their variances are a half and
-# twice the usual one. It keeps short series from collapsing into a single regime.
+# A weak prior, as imagined days: regimes last about 20 days, and their squared scales are a half
+# and twice the usual one. It keeps short series from collapsing into a single regime.
 _PRIOR_MOVES = np.array([[19.0, 1.0], [1.0, 19.0]])[:, :, None]
-_PRIOR_VARIANCES = np.array([0.5, 2.0])[:, None]
+_PRIOR_SPREADS = np.array([0.5, 2.0])[:, None]
 _PRIOR_DAYS = 2.0
-# A return counts as at most this many typical moves, or one misprint would be the whole regime.
-_LARGEST_MOVE = 10.0
+# The median of the square of a standard normal variable.
+_MEDIAN_SQUARE = 0.455
+
+
+class _Fit(NamedTuple):
+    """Per day the belief in each regime; per series the squared scales and transition matrix."""
 
+    belief: np.ndarray
+    spreads: np.ndarray
+    moves: np.ndarray
 
-def volatility_regimes(returns: DataFrame, passes: int = 25) -> DataFrame:
+
+def volatility_regimes(
+    returns: DataFrame,
+    *,
+    degrees: float = 8.0,
+    skip_unchanged: bool = True,
+    tolerance: float = 1e-8,
+    max_passes: int = 20_000,
+) -> DataFrame:
     """Label every day 'calm' or 'turbulent', with the probability and the index's fitted model.
 
     Labels are smoothed over the whole history, so they describe the past and are no forecast. A
     day without a return takes its label from its neighbours. An index that never moved is calm.
+
+    Args:
+        returns: ``daily_return`` per index and day.
+        degrees: the degrees of freedom of the returns, above 2; fewer give heavier tails.
+        skip_unchanged: whether a return of exactly 0 counts as missing. An unchanged close is more
+            often a stale price than a calm day, and a frozen stretch would take one regime.
+        tolerance: each series is refitted until no parameter moves by more than this share.
+        max_passes: a series that has not settled by then is returned with ``converged`` false.
     """
+    if degrees <= 2:
+        raise ValueError(f"Returns with {degrees} degrees of freedom have no volatility.")
 
     def label(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         points = Points.unpack(batch)
         owners = points.owners
-        squares, usual_variance = _relative_squares(points)
-        belief, variances, moves = _fit(squares, points, passes)
-        calm, turbulent = np.sqrt(variances * usual_variance)
+        squares, usual_square = _relative_squares(points, skip_unchanged)
+        fit, converged = _settle(squares, points.lengths, degrees, tolerance, max_passes)
+        calm, turbulent = np.sqrt(fit.spreads * usual_square * degrees / (degrees - 2))
         return {
             "index_id": batch["index_id"].take(owners),
             "date": pa.array(points.days, pa.date32()),
             "daily_return": pa.array(points.values, from_pandas=True),
-            "turbulent_probability": pa.array(np.where(usual_variance[owners] > 0, belief[1], 0)),
+            "turbulent_probability": pa.array(np.where(usual_square[owners] > 0, fit.belief[1], 0)),
             "calm_volatility": pa.array(calm[owners]),
             "turbulent_volatility": pa.array(turbulent[owners]),
-            "calm_persistence": pa.array(moves[0, 0, owners]),
-            "turbulent_persistence": pa.array(moves[1, 1, owners]),
+            "calm_persistence": pa.array(fit.moves[0, 0, owners]),
+            "turbulent_persistence": pa.array(fit.moves[1, 1, owners]),
+            "converged": pa.array(converged[owners]),
         }
 
     days = map_packed(pack(returns), label, _SCHEMA)
@@ -58,26 +87,50 @@ def volatility_regimes(returns: DataFrame, passes: int = 25) -> DataFrame:
     return days.select("index_id", "date", regime.alias("regime"), *days.columns[2:])
 
 
-def _relative_squares(points: Points) -> tuple[np.ndarray, np.ndarray]:
-    """Limited squared returns as multiples of their series' mean, and those means."""
-    squares, means = [], np.zeros(len(points.lengths))
-    for position, sizes in enumerate(np.split(np.abs(points.values), points.starts[1:])):
-        # An unchanged close is more often a stale price than a calm day, so it is no evidence.
-        moved = sizes > 0
-        square = np.full(len(sizes), np.nan)
-        if moved.any():
-            limited = np.minimum(sizes[moved], _LARGEST_MOVE * np.median(sizes[moved])) ** 2
-            means[position] = limited.mean()
-            square[moved] = limited / means[position]
-        squares.append(square)
-    return np.concatenate(squares), means
-
-
-def _fit(squares: np.ndarray, points: Points, passes: int) -> tuple[np.ndarray, ...]:
-    """Per day the belief in each regime; per series the variances and the transition matrix."""
-    starts, lengths = points.starts, points.lengths
+def _relative_squares(points: Points, skip_unchanged: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Squared returns as multiples of their series' usual square, and those; NaN is no evidence."""
+    squares = points.values**2
+    usual = np.zeros(len(points.lengths))
+    for position, own in enumerate(np.split(squares, points.starts[1:])):
+        if (moved := own[own > 0]).size:
+            usual[position] = np.median(moved) / _MEDIAN_SQUARE
+    if skip_unchanged:
+        squares[squares == 0] = np.nan
+    return squares / np.where(usual > 0, usual, np.nan)[points.owners], usual
+
+
+def _settle(
+    squares: np.ndarray, lengths: np.ndarray, degrees: float, tolerance: float, max_passes: int
+) -> tuple[_Fit, np.ndarray]:
+    """The fit with the calm regime first, and which series settled and left the passes."""
+    belief = np.empty((2, len(squares)))
+    spreads = np.repeat(_PRIOR_SPREADS, len(lengths), axis=-1)
+    moves = np.repeat(_shares(_PRIOR_MOVES, 1), len(lengths), axis=-1)
+    moving, days = np.arange(len(lengths)), np.arange(len(squares))
+    for _ in range(max_passes):
+        old = _Fit(belief, spreads[:, moving], moves[:, :, moving])
+        new = _refit(old, squares[days], lengths[moving], degrees)
+        belief[:, days], spreads[:, moving], moves[:, :, moving] = new
+        ratios = np.concatenate([new.spreads / old.spreads, *(new.moves / old.moves)])
+        is_moving = np.abs(ratios - 1).max(axis=0) > tolerance
+        moving, days = moving[is_moving], days[np.repeat(is_moving, lengths[moving])]
+        if not len(moving):
+            break
+
+    swapped = spreads[0] > spreads[1]
+    ordered = _Fit(
+        np.where(np.repeat(swapped, lengths), belief[::-1], belief),
+        np.where(swapped, spreads[::-1], spreads),
+        np.where(swapped, moves[::-1, ::-1], moves),
+    )
+    return ordered, ~np.isin(np.arange(len(lengths)), moving)
+
+
+def _refit(fit: _Fit, squares: np.ndarray, lengths: np.ndarray, degrees: float) -> _Fit:
+    """One pass: the beliefs under the fitted parameters, and the parameters that suit those."""
+    starts = np.cumsum(lengths) - lengths
     observed = ~np.isnan(squares)
-    squares = np.nan_to_num(squares)
+    squares = np.where(observed, squares, 0)
 
     def per_series(days: np.ndarray) -> np.ndarray:
         return np.add.reduceat(days, starts, axis=-1)
@@ -85,33 +138,25 @@ def _fit(squares: np.ndarray, points: Points, passes: int) -> tuple[np.ndarray,
     def per_day(series: np.ndarray) -> np.ndarray:
         return np.repeat(series, lengths, axis=-1)
 
-    variances = np.repeat(_PRIOR_VARIANCES, len(starts), axis=-1)
-    moves = np.repeat(_shares(_PRIOR_MOVES, 1), len(starts), axis=-1)
-    for _ in range(passes):
-        log_density = -0.5 * (per_day(np.log(variances)) * observed + squares / per_day(variances))
-        density = np.exp(log_density - log_density.max(axis=0))
-        steps = per_day(moves) * density
-        # Equal rows make a first day forget the series that happens to lie before it.
-        steps[:, :, starts] = density[:, starts]
-
-        forward = _prefix_products(steps).sum(axis=0)
-        backward = _prefix_products(steps.transpose(1, 0, 2)[:, :, ::-1]).sum(axis=0)[:, ::-1]
-        before, after = np.roll(forward, 1, axis=-1), np.roll(backward, -1, axis=-1)
-        switches = _shares(before[:, None] * steps * after, (0, 1))
-        belief = switches.sum(axis=0)
-        switches[:, :, starts] = 0
-
-        moves = _shares(per_series(switches) + _PRIOR_MOVES, 1)
-        variances = (per_series(belief * squares) + _PRIOR_DAYS * _PRIOR_VARIANCES) / (
-            per_series(belief * observed) + _PRIOR_DAYS
-        )
-
-    swapped = variances[0] > variances[1]
-    return (
-        np.where(per_day(swapped), belief[::-1], belief),
-        np.where(swapped, variances[::-1], variances),
-        np.where(swapped, moves[::-1, ::-1], moves),
-    )
+    surprise = degrees + squares / per_day(fit.spreads)
+    log_spreads = per_day(np.log(fit.spreads)) * observed
+    log_density = -0.5 * (log_spreads + (degrees + 1) * np.log(surprise))
+    density = np.exp(log_density - log_density.max(axis=0))
+    steps = per_day(fit.moves) * density
+    # Equal rows make a first day forget the series that happens to lie before it.
+    steps[:, :, starts] = density[:, starts]
+
+    forward = _prefix_products(steps).sum(axis=0)
+    backward = _prefix_products(steps.transpose(1, 0, 2)[:, :, ::-1]).sum(axis=0)[:, ::-1]
+    before, after = np.roll(forward, 1, axis=-1), np.roll(backward, -1, axis=-1)
+    switches = _shares(before[:, None] * steps * after, (0, 1))
+    belief = switches.sum(axis=0)
+    switches[:, :, starts] = 0
+
+    weighted = per_series(belief * squares * (degrees + 1) / surprise)
+    days = per_series(belief * observed)
+    spreads = (weighted + _PRIOR_DAYS * _PRIOR_SPREADS) / (days + _PRIOR_DAYS)
+    return _Fit(belief, spreads, _shares(per_series(switches) + _PRIOR_MOVES, 1))
 
 
 def _shares(weights: np.ndarray, axis: int | tuple[int, ...]) -> np.ndarray:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 _SINGULAR = 1e-12
 _SETTLED = 1e-6
+# A row lies on a hyperplane if it is nearer than this share of the distance of the farthest row.
+_ON_THE_PLANE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -35,16 +37,20 @@ class LinearModel:
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel:
     """Ordinary least squares with an intercept, in one pass over rows without nulls."""
-    gram, moment, _ = _weighted_sums(rows, features, F.lit(1.0), F.col(target), F.lit(0.0))
+    gram, moment = _weighted_sums(rows, features, F.lit(1.0), F.col(target))
     return LinearModel(features, _solve(gram, moment))
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[str], label: str, max_passes: int = 50
+    rows: DataFrame, features: Sequence[str], label: str, max_passes: int = 200
 ) -> LinearModel:
     """Unpenalised maximum likelihood by Newton's method, one pass per step.
 
-    If a hyperplane separates the labels, the steps never shrink and there is no fit.
+    There is no finite fit if a hyperplane separates the labels, even with rows on it. The steps
+    then turn towards that hyperplane's normal, so every pass tests whether its step is one.
+
+    Raises:
+        ArithmeticError: if neither a fit nor such a proof is found in ``max_passes``.
     """
     sign = F.when(F.col(label), 1.0).otherwise(-1.0)
     accepted, lowest_loss = np.zeros(len(features) + 1), np.inf
@@ -54,9 +60,13 @@ def fit_logistic(
         margin = sign * trial.value()
         miss = _sigmoid(-margin)
         row_loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
-        hessian, gradient, loss = _weighted_sums(
-            rows, features, miss * _sigmoid(margin), sign * miss, row_loss
+        side = sign * LinearModel(features, step).value()
+        extras = (F.sum(row_loss), F.min(side), F.max(side))
+        hessian, gradient, loss, nearest, farthest = _weighted_sums(
+            rows, features, miss * _sigmoid(margin), sign * miss, *extras
         )
+        if farthest > 0 and nearest >= -_ON_THE_PLANE * farthest:
+            return LinearModel(features, None)
         if loss > lowest_loss * (1 + 1e-12):
             step = step / 2
             continue
@@ -64,10 +74,10 @@ def fit_logistic(
         step = _solve(hessian, gradient)
         # A total loss below that of one undecided row means every row is on its own side.
         if step is None or loss < np.log(2):
-            break
+            return LinearModel(features, None)
         if (np.abs(step) <= _SETTLED * (np.abs(accepted) + 1e-3)).all():
             return LinearModel(features, accepted + step)
-    return LinearModel(features, None)
+    raise ArithmeticError(f"The logistic fit has not settled after {max_passes} passes.")
 
 
 def _terms(features: Sequence[str]) -> list[Column]:
@@ -79,20 +89,20 @@ def _sigmoid(value: Column) -> Column:
 
 
 def _weighted_sums(
-    rows: DataFrame, features: Sequence[str], weight: Column, response: Column, loss: Column
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The sums of ``weight * x * x'``, ``response * x`` and ``loss``; NaN without rows."""
+    rows: DataFrame, features: Sequence[str], weight: Column, response: Column, *extras: Column
+) -> tuple[np.ndarray, ...]:
+    """The sums of ``weight * x * x'`` and ``response * x``, then ``extras``; NaN without rows."""
     terms = _terms(features)
     weighted = rows.withColumns({"_weight": weight, "_response": response})
-    matrix, vector, total = weighted.agg(
+    matrix, vector, *others = weighted.agg(
         F.array(*[F.sum(F.col("_weight") * (x * y)) for x in terms for y in terms]),
         F.array(*[F.sum(F.col("_response") * x) for x in terms]),
-        F.sum(loss),
+        *extras,
     ).first()
     return (
         np.array(matrix, float).reshape(len(terms), -1),
         np.array(vector, float),
-        np.nan if total is None else total,
+        *np.array(others, float),
     )
 
 

@@ -11,6 +11,7 @@ from indexloom.operators.indicators import with_returns, with_volatility
 from indexloom.queries import models, models_sql
 from indexloom.queries.common_sql import LAST_YEAR
 from indexloom.queries.indicators_sql import DAILY_RETURNS
+from indexloom.sources.inputs import Inputs
 from tests.support import assert_same_rows, closes, day, frame, random_walk, run_sql, values
 
 RETURNS = "index_id bigint, date date, daily_return double"
@@ -47,6 +48,14 @@ def test_separable_labels_give_no_fit(spark, label):
     assert model.coefficients is None
 
 
+def test_a_logistic_fit_that_runs_out_of_passes_says_so(spark):
+    rows = [(float(u), float(n), u + n % 4 > 1) for u in range(-2, 3) for n in range(9)]
+    examples = frame(spark, EXAMPLES, rows)
+    assert regression.fit_logistic(examples, ["u", "v"], "label").coefficients is not None
+    with pytest.raises(ArithmeticError, match="2 passes"):
+        regression.fit_logistic(examples, ["u", "v"], "label", max_passes=2)
+
+
 def test_direction_probabilities_maximise_the_likelihood(spark, data_dir):
     examples = run_sql(models_sql.DIRECTION_EXAMPLES, data_dir)
     design = np.column_stack([np.ones(len(examples)), examples["daily_return"], examples["rsi"]])
@@ -132,12 +141,30 @@ def test_regimes_of_a_series_do_not_depend_on_its_neighbours(spark):
     assert_same_rows(together.where("index_id = 20"), alone)
 
 
+def test_more_passes_change_no_regime(spark, sample_dir):
+    returns = with_returns(Inputs(spark, sample_dir).prices)
+    usual, strict, hasty = (
+        regimes.volatility_regimes(returns, **options).select(
+            "index_id", "date", "regime", "converged"
+        )
+        for options in ({}, {"tolerance": 1e-11}, {"max_passes": 3})
+    )
+    assert_same_rows(usual, strict)
+    assert not hasty.where("NOT converged").isEmpty()
+
+
+def test_a_frozen_stretch_is_a_calm_regime_only_on_request(spark):
+    returns = returns_of(spark, {1: [*np.random.default_rng(0).normal(0, 0.01, 200), *[0.0] * 100]})
+    assert regimes.volatility_regimes(returns).first().calm_volatility > 0.008
+    assert regimes.volatility_regimes(returns, skip_unchanged=False).first().calm_volatility < 0.002
+
+
 def test_every_stored_day_gets_a_regime(spark, data_dir):
     labelled = models.volatility_regime_model(spark, data_dir).toArrow()
     columns = ["index_id", "date", "daily_return"]
     assert_same_rows(labelled.select(columns), run_sql(DAILY_RETURNS, data_dir).select(columns))
     days = labelled.to_pandas()
-    assert days.turbulent_probability.between(0, 1).all()
+    assert days.turbulent_probability.between(0, 1).all() and days.converged.all()
     assert (days.calm_volatility <= days.turbulent_volatility).all()
     assert (days.regime[days.turbulent_volatility == 0] == "calm").all()
 
