@@ -9,21 +9,23 @@ from indexloom.functions.windows import by_date, earlier, so_far
 from indexloom.operators.dimension import with_country, with_names
 from indexloom.operators.ordering import daily_median, with_rank
 from indexloom.operators.rolling import with_rolling_covariances
+from indexloom.runtime import materialize
 
 
 def market_breadth(returns: DataFrame) -> DataFrame:
     """Per date, how many indexes rose, fell or set a record, and their exact median return."""
     close = F.col("close")
-    compared = returns.withColumns(
-        {"previous": F.lag("close").over(by_date()), "record": F.max("close").over(earlier())}
-    )
-    counts = compared.groupBy("date").agg(
-        F.count("*").alias("index_count"),
-        F.count_if(close > F.col("previous")).alias("advancers"),
-        F.count_if(close < F.col("previous")).alias("decliners"),
-        F.count_if(close > F.col("record")).alias("record_highs"),
+    previous = F.lag("close").over(by_date())
+    tests = {
+        "advancers": close > previous,
+        "decliners": close < previous,
+        "record_highs": close > F.max("close").over(earlier()),
+    }
+    days = materialize(returns.withColumns(tests).select("date", "daily_return", *tests))
+    counts = days.groupBy("date").agg(
+        F.count("*").alias("index_count"), *[F.count_if(name).alias(name) for name in tests]
     )
-    return counts.join(daily_median(returns, "daily_return", "median_return"), "date", "left")
+    return counts.join(daily_median(days, "daily_return", "median_return"), "date", "left")
 
 
 def country_composites(returns: DataFrame, indexes: DataFrame, base: float = 100.0) -> DataFrame:
@@ -39,6 +41,7 @@ def country_composites(returns: DataFrame, indexes: DataFrame, base: float = 100
 
 def rolling_market_beta(returns: DataFrame, size: int = 60) -> DataFrame:
     """Beta and correlation against the mean return of all indexes, over full windows of returns."""
+    returns = materialize(returns.select("index_id", "date", "daily_return"))
     market = returns.groupBy("date").agg(F.avg("daily_return").alias("market"))
     pairs = {
         "covariance": ("daily_return", "market"),

@@ -23,11 +23,9 @@ def sorted_by(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
 def sorted_slices(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Add ``slice``, which cuts the rows into evenly sized consecutive stretches of ``order``.
 
-    The cuts come from a sample. The input is stored so that sampling does not compute it twice,
-    and the result so that a retry cannot cut elsewhere.
+    The cuts come from a sample. The result is stored so that a retry cannot cut elsewhere.
     """
-    ranges = materialize(rows).repartitionByRange(*order)
-    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    return materialize(sorted_by(rows, *order).withColumn("slice", F.spark_partition_id()))
 
 
 def with_rank(

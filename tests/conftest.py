@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from indexloom.runtime import build_session
 from tests import awkward_tables
@@ -69,3 +70,23 @@ def many_partitions(configure):
     """Keep small data in many partitions and joined by shuffle, as large data would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plan of everything that the test checkpoints or writes as Parquet."""
+    plans = []
+
+    def recording(method, frame_of):
+        def record(self, *args, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return method(self, *args, **options)
+
+        return record
+
+    frame_class = type(spark.range(0))
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint, lambda f: f))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda w: w._df)
+    )
+    return plans

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from indexloom.functions.numeric import round_half_away
-from indexloom.operators import comovement, graphs, lockstep
+from indexloom.operators import analyses, comovement, correlation, graphs, lockstep
 from indexloom.operators.correlation import correlate
 from indexloom.operators.dimension import with_names
 from indexloom.operators.indicators import with_returns
 from indexloom.operators.packing import pack
 from indexloom.queries import market, market_sql
 from indexloom.queries.analyses_sql import PAIR_CORRELATION
+from indexloom.runtime import materialize
 from indexloom.sources.inputs import Inputs
 from tests.support import assert_same_rows, day, frame, run_sql, tuples
 
@@ -47,7 +48,7 @@ def test_worked_pairs(spark):
         [*gap, *moves],
     ]
     pairs = correlate(pack(returns_of(spark, np.array(matrix))), "index_id")
-    found = {(a, b): correlation for a, b, _, correlation in pairs.collect()}
+    found = {(a, b): value for a, b, _, value in pairs.collect()}
     undefined = dict.fromkeys([(0, 3), (1, 3), (2, 3), (3, 4)])
     assert found == pytest.approx({(0, 1): 1, (0, 2): -1, (1, 2): -1, **undefined})
 
@@ -91,6 +92,62 @@ def test_hashing_finds_pairs_near_the_threshold_despite_holidays(spark):
     assert len(found) >= 0.95 * len(expected)
 
 
+def staggered(days):
+    def cut(matrix, _):
+        matrix[::2, days:] = matrix[1::2, :-days] = np.nan
+
+    return cut
+
+
+def scattered(matrix, rng):
+    for series in matrix:
+        series[rng.choice(260, 60, replace=False)] = np.nan
+
+
+def unshared_misprint(matrix, _):
+    matrix[::2, 100:102], matrix[1::2, 98:104] = (900, -90), np.nan
+
+
+def mixed_calendars(matrix, _):
+    matrix[1::4, 205:] = matrix[2::40, 90:] = np.nan
+
+
+@pytest.mark.parametrize(
+    "make_gaps",
+    [staggered(205), staggered(225), scattered, unshared_misprint, mixed_calendars],
+)
+def test_hashing_finds_pairs_that_share_only_part_of_the_year(spark, make_gaps):
+    rng = np.random.default_rng(0)
+    matrix = np.repeat(rng.normal(size=(100, 260)), 2, axis=0) + 0.3 * rng.normal(size=(200, 260))
+    make_gaps(matrix, rng)
+    is_true = np.triu(pd.DataFrame(matrix.T).corr().to_numpy() >= 0.9, 1)
+    expected = set(map(tuple, np.argwhere(is_true).tolist()))
+
+    year = materialize(pack(returns_of(spark, matrix)))
+    found = [row[:2] for row in tuples(lockstep.lockstep_pairs(year))]
+    assert len(expected) > 80
+    assert len(found) == len(expected.intersection(found)) >= 0.95 * len(expected)
+
+
+@pytest.mark.parametrize("listed_names", [(0, 0), (0, 100)])
+def test_sorting_the_pairs_computes_each_tile_once(spark, sample_dir, monkeypatch, listed_names):
+    calls, tile_pairs = spark.sparkContext.accumulator(0), correlation._tile_pairs
+
+    def counted(*args, **options):
+        calls.add(1)
+        return tile_pairs(*args, **options)
+
+    monkeypatch.setattr(correlation, "_tile_pairs", counted)
+    monkeypatch.setattr(analyses, "LISTED_NAMES", listed_names)
+    inputs = Inputs(spark, sample_dir)
+    returns = with_returns(inputs.prices)
+    analyses.pair_correlation(returns, inputs.index_dim, ordered=False).collect()
+    tiles = calls.value
+    pairs = analyses.pair_correlation(returns, inputs.index_dim)
+    assert_same_rows(pairs, run_sql(PAIR_CORRELATION, sample_dir), ordered=True)
+    assert calls.value == 2 * tiles > 2
+
+
 @pytest.mark.parametrize("edges_per_batch", [1, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, configure, edges_per_batch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)

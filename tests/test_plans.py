@@ -92,6 +92,15 @@ def test_top_lists_do_not_sort_everything(spark, sample_dir, plan_of, query):
     ],
 )
 def test_nothing_is_broadcast_by_force_crossed_or_sent_to_one_task(
-    spark, sample_dir, plan_of, query
+    spark, sample_dir, plan_of, stored_plans, monkeypatch, query
 ):
-    assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(query(spark, sample_dir)))
+    monkeypatch.setattr("indexloom.operators.skew.BROADCAST_KEYS", 0)
+    plans = [plan_of(query(spark, sample_dir)), *stored_plans]
+    assert "FileScan parquet" in "".join(plans)
+    assert not re.search("Broadcast|Cartesian|SinglePartition", "".join(plans))
+
+
+@pytest.mark.parametrize("query", [market.market_breadth, market.rolling_market_beta])
+def test_returns_are_derived_once(spark, sample_dir, plan_of, stored_plans, query):
+    plans = [plan_of(query(spark, sample_dir)), *stored_plans]
+    assert "".join(plans).count("FileScan parquet") == 1
