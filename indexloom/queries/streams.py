@@ -1,4 +1,7 @@
-"""The streaming jobs, backfilled from the stored tables in batches with a restart after each."""
+"""The streaming jobs, backfilled from the stored tables in batches with a restart after each.
+
+Their tables take the grain and the buckets that suit the size of the first batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,27 +11,24 @@ from indexloom.sources.inputs import Inputs
 from indexloom.streaming import feed, landing, monitors
 from indexloom.streaming.job import in_order
 
-# A backfill batch spans years, so finer partitions would only make more files.
-_BACKFILL_GRAIN = "year"
-
 
 def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bar of each ticker and date, kept up to date from the vendor feed."""
-    job = feed.BarUpserts(spark, fresh_folder(spark, "bar-upserts"), _BACKFILL_GRAIN)
+    job = feed.BarUpserts(spark, fresh_folder(spark, "bar-upserts"), grain=None)
     return job.replay(_by_arrival(Inputs(spark, data_dir).vendor_bars))
 
 
 def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly price and volume figures per listed series, revised as corrections arrive."""
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "monthly-bars")
-    job = feed.MonthlyBars(spark, folder, inputs.universe, _BACKFILL_GRAIN)
+    job = feed.MonthlyBars(spark, folder, inputs.universe, grain=None)
     return job.replay(_by_arrival(inputs.vendor_bars))
 
 
 def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's deliveries per hour, and how many were late or for unlisted tickers."""
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "feed-activity")
-    job = feed.FeedActivity(spark, folder, inputs.universe, _BACKFILL_GRAIN)
+    job = feed.FeedActivity(spark, folder, inputs.universe, grain=None)
     return job.replay(_by_arrival(inputs.vendor_bars))
 
 

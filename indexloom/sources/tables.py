@@ -3,37 +3,20 @@
 A table has one writer at a time. Any Parquet reader can read it.
 """
 
+import datetime as dt
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexloom.schemas import column_names
 from indexloom.sources import files
+from indexloom.sources.partitioning import Partitioning
 
-_PENDING, _PUBLISHED = "pending", "published"
-
-
-class Partitioning(NamedTuple):
-    """The name of a table's partition column, and the integer SQL expression that fills it."""
-
-    name: str
-    expression: str
-
-
-def by_period(column: str, grain: str) -> Partitioning:
-    """One partition per 'year', 'month' or 'day'. A finer grain makes late corrections cheaper."""
-    year = f"year({column})"
-    month = f"({year} * 100 + month({column}))"
-    expressions = {"year": year, "month": month, "day": f"{month} * 100 + day({column})"}
-    return Partitioning("period", expressions[grain])
-
-
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of evenly filled partitions."""
-    return Partitioning("bucket", f"pmod(hash({column}), {buckets})")
+# The grain of a table that has no note of it, by the number of digits in its partitions' names.
+_GRAIN_OF_DIGITS = {4: "year", 6: "month", 8: "day"}
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -53,8 +36,10 @@ def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
 class KeyedTable:
     """A partitioned table with one row per key. The key must determine the partition.
 
-    A change reads and writes only the partitions it touches. It evaluates the incoming rows more
-    than once, so they should be cached or stored, and they must be unique per key.
+    The partitioning is noted beside the table when it is first used, and a change that asks for
+    another one is refused. A change reads and writes only the partitions it touches. It evaluates
+    the incoming rows more than once, so they should be cached or stored, and they must be unique
+    per key.
     """
 
     spark: SparkSession
@@ -65,15 +50,34 @@ class KeyedTable:
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
-        name = self.partitioning.name
-        rows = read_parquet(self.spark, self.path, f"{self.schema}, {name} int")
+        rows, name = self._read_with_partition(self.path), self.partitioning.name
         if partitions is not None:
-            rows = rows.where(F.col(name).isin(list(partitions)))
+            rows = rows.where(f"{name} IN ({', '.join(map(str, partitions)) or 'NULL'})")
         return rows.drop(name)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into."""
+        return self.read(self.partitions_of(rows) if self.has_partitions() else [])
+
+    def read_after(self, day: dt.date) -> DataFrame:
+        """The rows dated after ``day``, without opening the partitions of earlier periods."""
+        if not self.has_partitions():
+            return self.read([])
+        layout, literal = self._stored_layout(), f"DATE '{day}'"
+        rows = self._read_with_partition(self.path).where(f"{layout.date} > {literal}")
+        return rows.where(f"{layout.name} >= {layout.period_start(literal)}").drop(layout.name)
+
+    def exists(self) -> bool:
+        """Whether the table has been written, even without rows."""
+        return files.exists(self.spark, self.path)
+
+    def has_partitions(self) -> bool:
+        """Whether any row has ever been stored."""
+        return files.count_matches(self.spark, self._partition_folder("*")) > 0
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` fall into; the calendar or the bucket count bounds them."""
-        return rows.agg(F.collect_set(F.expr(self.partitioning.expression))).first()[0]
+        """The partitions that ``rows`` fall into; the calendar and the bucket count bound them."""
+        return rows.agg(F.collect_set(F.expr(self._layout(rows).expression))).first()[0]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
@@ -84,26 +88,32 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not depend on it."""
         self.recover()
-        self._replace(self._laid_out(rows), self.path, "static")
+        self._write_over(self._laid_out(rows), self.path, "static")
 
-    def missing(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The rows whose keys the table does not hold. Naming their partitions saves a pass."""
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys the table does not hold."""
         self.recover()
-        if not self._stored_partitions():
+        if not self.has_partitions():
             return rows
-        stored = self.read(self.partitions_of(rows) if partitions is None else partitions)
-        return rows.join(stored, list(self.keys), "left_anti")
+        return rows.join(self.read_near(rows), list(self.keys), "left_anti")
 
-    def insert_missing(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
+    def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys the table does not hold."""
-        self.append(self.missing(rows, partitions))
+        self.append(self.missing(rows))
 
     def upsert(self, rows: DataFrame) -> list[int]:
         """Add rows, replacing stored ones with the same keys. Returns the touched partitions."""
-        keys = list(self.keys)
+        return self.replace(rows.select(*self.keys), rows)
+
+    def replace(self, scope: DataFrame, rows: DataFrame | None = None) -> list[int]:
+        """Put ``rows``, or none, in place of the stored rows that match a row of ``scope``.
+
+        The columns of ``scope`` must determine the partition, and ``rows`` must lie within it.
+        """
+        rows = _no_rows(self.spark, self.schema) if rows is None else rows
         incoming = rows.select(*column_names(self.schema))
         return self.merge(
-            incoming, lambda stored: stored.join(incoming, keys, "left_anti").unionByName(incoming)
+            scope, lambda old: old.join(scope, scope.columns, "left_anti").unionByName(incoming)
         )
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
@@ -114,55 +124,79 @@ class KeyedTable:
         """
         self.recover()
         touched = self.partitions_of(rows)
-        if self._stored_partitions().isdisjoint(touched):
-            self.append(combine(_no_rows(self.spark, self.schema)))
-        else:
-            self._replace(self._laid_out(combine(self.read(touched))), self._staging, "static")
-            files.write_note(self.spark, self._staging_state, _PENDING)
+        if replaced := self._partitions(self.path).intersection(touched):
+            self._write_over(self._laid_out(combine(self.read(touched))), self._staging, "static")
+            emptied = sorted(replaced - self._partitions(self._staging))
+            files.write_note(self.spark, self._pending_note, json.dumps({"emptied": emptied}))
             self.recover()
+        else:
+            self.append(combine(_no_rows(self.spark, self.schema)))
         return touched
 
-    def rebuild(self, partitions: Sequence[int], rows: DataFrame) -> None:
-        """Make ``rows`` the content of these partitions, for a table derived from another one."""
-        self.recover()
-        self._replace(self._laid_out(rows), self.path, "dynamic")
-        emptied = set(partitions).difference(self.partitions_of(rows))
-        for partition in emptied & self._stored_partitions():
-            folder = f"{self.path}/{self.partitioning.name}={partition}"
-            _no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
-
     def is_merging(self) -> bool:
         """Whether a merge has staged partitions that may not all have reached the table."""
-        return files.read_note(self.spark, self._staging_state) == _PENDING
+        return bool(files.read_note(self.spark, self._pending_note))
 
     def recover(self) -> None:
         """Finish a merge that was cut short."""
-        if self.is_merging():
-            schema = f"{self.schema}, {self.partitioning.name} int"
-            self._replace(read_parquet(self.spark, self._staging, schema), self.path, "dynamic")
-            files.write_note(self.spark, self._staging_state, _PUBLISHED)
+        if pending := files.read_note(self.spark, self._pending_note):
+            self._write_over(self._read_with_partition(self._staging), self.path, "dynamic")
+            for partition in json.loads(pending)["emptied"]:
+                nothing = _no_rows(self.spark, self.schema)
+                nothing.write.mode("overwrite").parquet(self._partition_folder(partition))
+            files.write_note(self.spark, self._pending_note, "")
 
     @property
     def _staging(self) -> str:
         return f"{self.path}.staging/rows"
 
     @property
-    def _staging_state(self) -> str:
-        return f"{self.path}.staging/state"
+    def _pending_note(self) -> str:
+        return f"{self.path}.staging/pending"
+
+    @property
+    def _layout_note(self) -> str:
+        return f"{self.path}.layout"
+
+    def _partition_folder(self, partition: int | str) -> str:
+        return f"{self.path}/{self.partitioning.name}={partition}"
 
-    def _stored_partitions(self) -> set[int]:
-        folders = files.matching_names(self.spark, f"{self.path}/{self.partitioning.name}=*")
+    def _partitions(self, path: str) -> set[int]:
+        folders = files.matching_names(self.spark, f"{path}/{self.partitioning.name}=*")
         return {int(folder.partition("=")[2]) for folder in folders}
 
+    def _stored_layout(self) -> Partitioning | None:
+        if note := files.read_note(self.spark, self._layout_note):
+            return self.partitioning.like(**json.loads(note))
+        if not (stored := self._partitions(self.path)):
+            return None
+        if self.partitioning.date:
+            return self.partitioning.like(_GRAIN_OF_DIGITS[len(str(max(stored)))], 1)
+        if not self.partitioning.buckets:
+            raise ValueError(f"{self._layout_note} is missing; give the number of buckets.")
+        return self.partitioning
+
+    def _layout(self, rows: DataFrame) -> Partitioning:
+        """The table's partitioning. A new table takes one that suits ``rows``, and notes it."""
+        if layout := self._stored_layout():
+            return layout
+        layout = self.partitioning.sized_for(rows)
+        note = json.dumps({"grain": layout.grain, "buckets": layout.buckets})
+        files.write_note(self.spark, self._layout_note, note)
+        return layout
+
+    def _read_with_partition(self, path: str) -> DataFrame:
+        return read_parquet(self.spark, path, f"{self.schema}, {self.partitioning.name} bigint")
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows in evenly sized tasks, however uneven the partitions, and sorted by key."""
-        name, expression = self.partitioning
+        name, expression = self.partitioning.name, self._layout(rows).expression
         return (
             rows.select(*column_names(self.schema), F.expr(expression).alias(name))
             .hint("rebalance", name)
             .sortWithinPartitions(name, *self.keys)
         )
 
-    def _replace(self, rows: DataFrame, path: str, scope: str) -> None:
+    def _write_over(self, rows: DataFrame, path: str, scope: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
         writer.partitionBy(self.partitioning.name).parquet(path)

@@ -2,7 +2,8 @@
 
 A correction may come weeks late and none may be dropped, so no watermark could ever clear
 streaming state. What these jobs remember is therefore kept in tables partitioned by ``grain`` of
-time, and a batch touches only the periods it has rows for.
+time and into ``buckets`` by ticker. A batch rewrites only the partitions it has rows for, and sums
+up again only its own months and hours. None leaves a setting to the size of the first batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from indexloom.functions.dates import hour_start, is_weekday, month_start
 from indexloom.functions.numeric import whole_volume
 from indexloom.operators.skew import salted_join
 from indexloom.operators.vendor import current_bars, for_each_name, is_addressed
-from indexloom.runtime import cached, run_together
-from indexloom.sources.tables import KeyedTable, by_period, read_parquet
+from indexloom.runtime import cached, materialize, run_together
+from indexloom.sources.partitioning import by_period
+from indexloom.sources.tables import KeyedTable, read_parquet
 from indexloom.streaming.job import StreamJob, write_batch
 
 _MONTHLY_BARS = (
@@ -34,8 +36,10 @@ _HOURLY_ACTIVITY = (
 class CurrentBars:
     """A stored table of the delivery received last for each ticker and date."""
 
-    def __init__(self, spark: SparkSession, path: str, grain: str) -> None:
-        keys, partitioning = ("ticker", "date"), by_period("date", grain)
+    def __init__(
+        self, spark: SparkSession, path: str, grain: str | None, buckets: int | None
+    ) -> None:
+        keys, partitioning = ("ticker", "date"), by_period("date", grain, "ticker", buckets)
         self.table = KeyedTable(spark, path, schemas.VENDOR_DELIVERY, keys, partitioning)
 
     def absorb(self, deliveries: DataFrame) -> list[int]:
@@ -51,9 +55,15 @@ class BarUpserts(StreamJob):
 
     input_schema = schemas.VENDOR_DELIVERY
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        grain: str | None = "month",
+        buckets: int | None = None,
+    ) -> None:
         super().__init__(spark, folder)
-        self.bars = CurrentBars(spark, f"{folder}/current_bars", grain)
+        self.bars = CurrentBars(spark, f"{folder}/current_bars", grain, buckets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
@@ -77,31 +87,45 @@ class BarUpserts(StreamJob):
 
 
 class MonthlyBars(StreamJob):
-    """Keeps monthly figures per listed series over the current weekday bars that have a close."""
+    """Keeps monthly figures per listed series over the current weekday bars that have a close.
+
+    A day's volume beyond 64 bits counts as 0 and such a month's is null; the audit
+    ``volume_overflows`` lists both.
+    """
 
     input_schema = schemas.VENDOR_DELIVERY
 
     def __init__(
-        self, spark: SparkSession, folder: str, universe: DataFrame, grain: str = "month"
+        self,
+        spark: SparkSession,
+        folder: str,
+        universe: DataFrame,
+        grain: str | None = "month",
+        buckets: int | None = None,
     ) -> None:
-        if grain not in ("month", "year"):
+        if grain == "day":
             raise ValueError("A partition of monthly bars must hold whole months.")
         super().__init__(spark, folder)
         self.universe = universe
-        self.bars = CurrentBars(spark, f"{folder}/current_bars", grain)
-        keys, partitioning = ("index_name", "month"), by_period("month", grain)
+        self.bars = CurrentBars(spark, f"{folder}/current_bars", grain, buckets)
+        keys = ("index_name", "month")
+        partitioning = by_period("month", grain, "index_name", buckets)
         self.months = KeyedTable(spark, f"{folder}/monthly_bars", _MONTHLY_BARS, keys, partitioning)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Months are rebuilt, so a superseded delivery leaves no trace."""
-        touched = self.bars.absorb(batch)
+        """Apply one batch. Its months are rebuilt, so a superseded delivery leaves no trace."""
+        partitions = self.bars.absorb(batch)
+        addressed = batch.where(is_addressed())
+        touched = addressed.select("ticker", month_start().alias("month")).distinct()
         figures = (
-            self.bars.table.read(touched)
+            self.bars.table.read(partitions)
             .where(is_weekday() & F.isnotnull("close"))
-            .groupBy("ticker", month_start().alias("month"))
+            .withColumn("month", month_start())
+            .join(touched, touched.columns, "left_semi")
+            .groupBy(*touched.columns)
             .agg(
                 F.count("*").alias("day_count"),
                 F.avg("close").alias("avg_close"),
@@ -109,8 +133,9 @@ class MonthlyBars(StreamJob):
                 F.try_sum(whole_volume("volume")).alias("volume"),
             )
         )
-        with cached(for_each_name(self.universe, figures)) as months:
-            self.months.rebuild(touched, months)
+        also_emptied = touched.join(figures, touched.columns, "left")
+        with cached(for_each_name(self.universe, also_emptied)) as months:
+            self.months.replace(months.select(*self.months.keys), months.dropna(subset="day_count"))
 
     def result(self) -> DataFrame:
         return self.months.read()
@@ -122,7 +147,7 @@ class FeedActivity(StreamJob):
     input_schema = schemas.VENDOR_DELIVERY
 
     def __init__(
-        self, spark: SparkSession, folder: str, universe: DataFrame, grain: str = "day"
+        self, spark: SparkSession, folder: str, universe: DataFrame, grain: str | None = "day"
     ) -> None:
         super().__init__(spark, folder)
         self.listed = universe.select("ticker", F.lit(True).alias("is_listed")).distinct()
@@ -130,7 +155,8 @@ class FeedActivity(StreamJob):
         self.seen = KeyedTable(
             spark, f"{folder}/seen", _SEEN_DELIVERIES, ("hour_start", "delivery_id"), period
         )
-        self.hours = KeyedTable(spark, f"{folder}/hours", _HOURLY_ACTIVITY, ("hour_start",), period)
+        years = by_period("hour_start", "year")
+        self.hours = KeyedTable(spark, f"{folder}/hours", _HOURLY_ACTIVITY, ("hour_start",), years)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
@@ -144,12 +170,15 @@ class FeedActivity(StreamJob):
             (F.col("received_at").cast("date") > F.col("date")).alias("is_late"),
         )
         with cached(arrivals.distinct()) as once:
-            touched = self.seen.partitions_of(once)
+            touched = materialize(once.select("hour_start").distinct())
             joined = salted_join(once, self.listed, "ticker", spread_by=["delivery_id"], how="left")
-            flagged = joined.withColumn("is_unlisted", F.isnull("is_listed"))
-            self.seen.insert_missing(flagged, touched)
+            self.seen.insert_missing(joined.withColumn("is_unlisted", F.isnull("is_listed")))
+        # Files are sorted by hour, so this bound lets the scan pass over those of earlier batches.
+        earliest = touched.agg(F.min("hour_start").cast("string")).first()[0]
         counts = (
-            self.seen.read(touched)
+            self.seen.read_near(touched)
+            .where(F.col("hour_start") >= F.lit(earliest).cast("timestamp_ntz"))
+            .join(touched, "hour_start", "left_semi")
             .groupBy("hour_start")
             .agg(
                 F.count("*").alias("deliveries"),
@@ -158,7 +187,7 @@ class FeedActivity(StreamJob):
             )
         )
         with cached(counts):
-            self.hours.rebuild(touched, counts)
+            self.hours.upsert(counts)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -9,11 +9,13 @@ from indexloom.functions.finance import drawdown_pct, is_deep, is_extreme, rsi_s
 from indexloom.functions.numeric import round_half_away
 from indexloom.operators.dimension import with_names
 from indexloom.runtime import cached
-from indexloom.sources.tables import KeyedTable, by_hash, read_parquet
-from indexloom.streaming.job import StreamJob
+from indexloom.sources.partitioning import by_hash
+from indexloom.sources.tables import KeyedTable, read_parquet
+from indexloom.streaming.job import StreamJob, write_batch
 from indexloom.streaming.running_indicators import running_indicators
 
 _ALERTS = "index_name string, date date, rsi_signal string, rsi double"
+_LATE_BARS = "index_id bigint, date date, close double, skipped_as string"
 _DRAWDOWN_STATUS = (
     "index_id bigint, last_date date, close double, peak_date date, peak_close double, "
     "drawdown_pct double, is_deep boolean"
@@ -21,35 +23,51 @@ _DRAWDOWN_STATUS = (
 
 
 class Indicators(StreamJob):
-    """Appends the seven indicators of every new bar. Batches must follow date order."""
+    """Appends the seven indicators of every new bar.
+
+    Batches should follow date order. A bar that comes too late for that is kept in ``late_bars``,
+    to be applied to the warehouse by a merge.
+    """
 
     input_schema = schemas.DAILY_OHLCV
+    table, schema = "indicators", schemas.TECHNICAL_INDICATORS
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = running_indicators(stream).select("index_id", "date", *schemas.INDICATORS)
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/indicators")
+        return running_indicators(stream).writeStream.foreachBatch(self.process)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store what one batch gave, and the bars that it had to skip."""
+        is_new = F.isnull("skipped_as")
+        with cached(batch) as bars:
+            rows = self.rows_of(bars.where(is_new)).select(*schemas.column_names(self.schema))
+            write_batch(rows, f"{self.folder}/{self.table}", batch_id)
+            late = bars.where(~is_new).select(*schemas.column_names(_LATE_BARS))
+            write_batch(late, f"{self.folder}/late_bars", batch_id)
+
+    def rows_of(self, days: DataFrame) -> DataFrame:
+        """What to store of the new days with their indicators."""
+        return days
 
     def result(self) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/indicators", schemas.TECHNICAL_INDICATORS)
+        return read_parquet(self.spark, f"{self.folder}/{self.table}", self.schema)
 
+    def late_bars(self) -> DataFrame:
+        """The bars that were skipped although they were not known to be copies."""
+        return read_parquet(self.spark, f"{self.folder}/late_bars", _LATE_BARS)
 
-class RsiAlerts(StreamJob):
-    """Appends one alert when an index enters an RSI zone. Batches must follow date order."""
 
-    input_schema = schemas.DAILY_OHLCV
+class RsiAlerts(Indicators):
+    """Appends one alert when an index enters an RSI zone."""
+
+    table, schema = "alerts", _ALERTS
 
     def __init__(self, spark: SparkSession, folder: str, indexes: DataFrame) -> None:
         super().__init__(spark, folder)
         self.indexes = indexes
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def rows_of(self, days: DataFrame) -> DataFrame:
         has_entered = is_extreme() & ~F.col("rsi_signal").eqNullSafe(rsi_signal("previous_rsi"))
-        entries = with_names(running_indicators(stream).where(has_entered), self.indexes)
-        alerts = entries.select(*schemas.column_names(_ALERTS))
-        return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
-
-    def result(self) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/alerts", _ALERTS)
+        return with_names(days.where(has_entered), self.indexes)
 
 
 class DrawdownMonitor(StreamJob):
@@ -57,7 +75,7 @@ class DrawdownMonitor(StreamJob):
 
     input_schema = schemas.DAILY_OHLCV
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 4) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         super().__init__(spark, folder)
         self.status = KeyedTable(
             spark, f"{folder}/status", _DRAWDOWN_STATUS, ("index_id",), by_hash("index_id", buckets)

@@ -1,10 +1,10 @@
 """The seven indicators over a stream of bars.
 
 Streams have no row windows, so each index carries a state of fixed size from batch to batch: its
-last closes, and the decayed sums behind its RSI.
+last days and closes, and the decayed sums behind its RSI.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,15 +26,17 @@ _FIGURES = (
     "rsi",
     "previous_rsi",
 )
-_OUTPUT = "index_id bigint, day int, " + ", ".join(f"{name} double" for name in _FIGURES)
-_STATE = "last_day int, closes array<double>, movement double, gain_share double"
+_OUTPUT = "index_id bigint, day int, close double, skipped_as string, " + ", ".join(
+    f"{name} double" for name in _FIGURES
+)
+_STATE = "days array<int>, closes array<double>, movement double, gain_share double"
 
 
 class _History(NamedTuple):
     """What an index remembers. ``movement`` is the decayed sum of the sizes of its changes."""
 
-    last_day: int = np.iinfo(np.int32).min
-    closes: tuple[float, ...] | list[float] = ()
+    days: Sequence[int] = ()
+    closes: Sequence[float] = ()
     movement: float = 0.0
     gain_share: float = np.nan
 
@@ -42,16 +44,18 @@ class _History(NamedTuple):
 def running_indicators(bars: DataFrame) -> DataFrame:
     """The indicators, and ``previous_rsi``, of a stream whose batches follow date order.
 
-    A bar that is not later than its index's last one counts as a copy and is skipped. Days that
-    are restated or truly late belong in ``plans.maintenance.merge_batch``.
+    A bar that is not later than its index's last one cannot be taken in. Unless it is known to be
+    a plain copy, it comes out without indicators and with ``skipped_as``: 'late' for a day that was
+    missing, 'restated' for another close, or 'too_old' if it lies before the remembered days. Of
+    two closes for one new day, the lower is taken in.
     """
     closes = bars.select("index_id", F.unix_date("date").alias("day"), "close")
     return (
         closes.mapInArrow(_drop_nearby_copies, closes.schema)
         .groupBy("index_id")
         .applyInPandasWithState(_advance, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .select("index_id", F.date_from_unix_date("day").alias("date"), *_FIGURES)
-        .withColumn("rsi_signal", rsi_signal("rsi"))
+        .withColumns({"date": F.date_from_unix_date("day"), "rsi_signal": rsi_signal("rsi")})
+        .drop("day")
     )
 
 
@@ -66,15 +70,16 @@ def _advance(
     key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     history = _History(*state.get) if state.exists else _History()
-    arrived = {}
-    for chunk in chunks:
-        arrived.update(zip(chunk["day"].tolist(), chunk["close"].tolist()))
-    days = sorted(day for day in arrived if day > history.last_day)
-    if not days:
+    bars = {bar for chunk in chunks for bar in zip(chunk["day"].tolist(), chunk["close"].tolist())}
+    arrived, skipped = _sort_out(bars, history)
+    if skipped:
+        rows = pd.DataFrame(skipped, columns=["day", "close", "skipped_as"])
+        yield rows.assign(index_id=key[0], **dict.fromkeys(_FIGURES, np.nan))
+    if not (days := list(arrived)):
         return
 
     # Padding with NaN gives every new day a full window, which is NaN where history is too short.
-    known = [*history.closes, *(arrived[day] for day in days)]
+    known = [*history.closes, *arrived.values()]
     closes = np.array([np.nan] * (_KEPT_CLOSES - len(history.closes)) + known)
     returns = closes[1:] / np.where(closes[:-1] == 0, np.nan, closes[:-1]) - 1
 
@@ -90,9 +95,28 @@ def _advance(
     rows_seen = len(history.closes) + np.arange(len(shares))
     rsi = np.where(rows_seen > RSI_PERIOD, 100 * np.array(shares), np.nan)
 
-    state.update((days[-1], known[-_KEPT_CLOSES:], movement, shares[-1]))
+    kept_days = [*history.days, *days][-_KEPT_CLOSES:]
+    state.update((kept_days, known[-_KEPT_CLOSES:], movement, shares[-1]))
     figures = [returns[-len(days) :], *averages, *volatilities, rsi[1:], rsi[:-1]]
-    yield pd.DataFrame({"index_id": key[0], "day": days, **dict(zip(_FIGURES, figures))})
+    taken = {"index_id": key[0], "day": days, "close": arrived.values(), "skipped_as": None}
+    yield pd.DataFrame(taken | dict(zip(_FIGURES, figures)))
+
+
+def _sort_out(
+    bars: set[tuple[int, float]], history: _History
+) -> tuple[dict[int, float], list[tuple[int, float, str]]]:
+    """The closes of new days in order, and the other bars that are no copies, with the reason."""
+    remembered, arrived, skipped = dict(zip(history.days, history.closes)), {}, []
+    for day, close in sorted(bars):
+        if day in remembered:
+            if close != remembered[day]:
+                skipped.append((day, close, "restated"))
+        elif not history.days or day > history.days[-1]:
+            remembered[day] = arrived[day] = close
+        else:
+            is_forgotten = day < history.days[0] and len(history.days) == _KEPT_CLOSES
+            skipped.append((day, close, "too_old" if is_forgotten else "late"))
+    return arrived, skipped
 
 
 def _gain_shares(history: _History, changes: np.ndarray) -> tuple[float, list[float]]:

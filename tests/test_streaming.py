@@ -79,6 +79,35 @@ def test_state_is_carried_across_small_overlapping_batches(spark, inputs, tmp_pa
     assert_same_rows(job.replay(batches[4:]), run_sql(statement, inputs.folder))
 
 
+@pytest.mark.parametrize("name", DATE_ORDER_JOBS)
+def test_bars_that_come_too_late_are_kept_unless_they_are_copies(spark, inputs, tmp_path, name):
+    def bars(closes):
+        return frame(spark, schemas.DAILY_OHLCV, [(1, day(n), *[c] * 4, 1) for n, c in closes])
+
+    kind, static, _ = DATE_ORDER_JOBS[name]
+    job = kind(spark, str(tmp_path), *[getattr(inputs, table) for table in static])
+    second = [(3, 1.0), (55, 1.0), (56, 1.0), (57, 2.0), (60, 1.0), (60, 3.0)]
+    job.replay([bars((n, 1.0) for n in range(60) if n != 55), bars(second)])
+    assert sorted(job.late_bars().collect()) == [
+        (1, day(3), 1.0, "too_old"),
+        (1, day(55), 1.0, "late"),
+        (1, day(57), 2.0, "restated"),
+        (1, day(60), 3.0, "restated"),
+    ]
+
+
+def test_a_feed_table_refuses_another_grain(spark, tmp_path):
+    bar = frame(
+        spark, schemas.VENDOR_DELIVERY, [(1, "T", day(0), *[1.0] * 6, dt.datetime(2024, 1, 1))]
+    )
+    feed.BarUpserts(spark, str(tmp_path), "day").process(bar, 0)
+    with pytest.raises(ValueError, match="has grain day"):
+        feed.BarUpserts(spark, str(tmp_path), "year").process(bar, 1)
+    job = feed.BarUpserts(spark, str(tmp_path), None)
+    job.process(bar, 1)
+    assert job.result().count() == 1
+
+
 def test_a_withdrawn_bar_takes_its_month_with_it(spark, tmp_path):
     bar = (1, "T", day(0), *[1.0] * 6, dt.datetime(2024, 1, 1))
     withdrawal = (2, "T", day(0), *[None] * 6, dt.datetime(2025, 1, 1))

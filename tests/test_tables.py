@@ -4,19 +4,25 @@ import datetime as dt
 
 import pytest
 
+from indexloom.sources import partitioning
 from indexloom.sources.outputs import OutputFolder
-from indexloom.sources.tables import KeyedTable, by_period
-from tests.support import Stop, assert_same_rows, frame, stop_at_write, tuples
+from indexloom.sources.partitioning import by_period
+from indexloom.sources.tables import KeyedTable
+from tests.support import Stop, assert_same_rows, frame, run_despite_stops, stop_at_write, tuples
 
 SCHEMA = "id bigint, date date, value double"
 OLD, NEW = dt.date(2023, 5, 1), dt.date(2024, 5, 1)
 STORED = [(1, OLD, 1.0), (1, NEW, 2.0), (2, NEW, 3.0)]
 
 
+def open_table(spark, folder, grain=None, buckets=None):
+    layout = by_period("date", grain, "id", buckets)
+    return KeyedTable(spark, str(folder / "table"), SCHEMA, ("id", "date"), layout)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    partitioning = by_period("date", "year")
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ("id", "date"), partitioning)
+    table = open_table(spark, tmp_path, "year")
     assert table.read().isEmpty()
     table.upsert(frame(spark, SCHEMA, STORED))
     return table
@@ -51,18 +57,45 @@ def test_a_finished_merge_is_not_published_again(spark, table):
     assert sorted(tuples(table.read())) == [*STORED, (3, NEW, 9.0)]
 
 
-def test_a_rebuild_may_empty_a_partition(spark, table):
-    table.rebuild([2023, 2024], frame(spark, SCHEMA, [(5, NEW, 5.0)]))
+def test_a_replacement_may_empty_a_partition(spark, table):
+    scope = frame(spark, "date date", [(OLD,), (NEW,)])
+    run_despite_stops(lambda: table.replace(scope, frame(spark, SCHEMA, [(5, NEW, 5.0)])))
     assert tuples(table.read()) == [(5, NEW, 5.0)]
 
 
 @pytest.mark.parametrize(("grain", "period"), [("month", 202405), ("day", 20240501)])
 def test_finer_partitions(spark, tmp_path, grain, period):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("id", "date"), by_period("date", grain))
+    table = open_table(spark, tmp_path, grain)
     table.append(frame(spark, SCHEMA, STORED))
     assert sorted(tuples(table.read([period]))) == STORED[1:]
 
 
+@pytest.mark.parametrize("has_note", [True, False])
+def test_a_table_keeps_its_grain_and_refuses_another(spark, tmp_path, has_note):
+    open_table(spark, tmp_path, "month").append(frame(spark, SCHEMA, STORED))
+    if not has_note:
+        (tmp_path / "table.layout").unlink()
+    change = frame(spark, SCHEMA, [(1, NEW, 9.0)])
+    for other in (open_table(spark, tmp_path, "year"), open_table(spark, tmp_path, buckets=2)):
+        with pytest.raises(ValueError, match="has grain month and 1 bucket"):
+            other.upsert(change)
+    table = open_table(spark, tmp_path)
+    table.upsert(change)
+    assert sorted(tuples(table.read())) == [STORED[0], (1, NEW, 9.0), STORED[2]]
+
+
+def test_one_change_in_a_large_table_rewrites_one_bucket_of_one_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 300)
+    rows = [(n, NEW + dt.timedelta(days=days), 1.0) for n in range(50) for days in range(61)]
+    table = open_table(spark, tmp_path)
+    table.append(frame(spark, SCHEMA, rows))
+    before = set(tmp_path.glob("table/*/*.parquet"))
+    table.upsert(frame(spark, SCHEMA, [(7, NEW, 2.0)]))
+    assert len(before) == 8 and len(before - set(tmp_path.glob("table/*/*.parquet"))) == 1
+    assert table.read().groupBy().sum("value").first()[0] == len(rows) + 1
+    assert table.read_after(dt.date(2024, 6, 10)).count() == 50 * 20
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_result_replaces_the_earlier_one(spark, tmp_path, file_format):
     output = OutputFolder(spark, str(tmp_path), file_format)
