@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds; 0 where no time is kept."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """The number of paths that match a glob pattern."""
     return len(_glob(spark, pattern))

@@ -1,20 +1,23 @@
 """Folders with one CSV file per series.
 
 Other tools deliver plain files, ``<key>.csv``. Spark cannot name the files it writes, so here a
-series becomes ``file_name=<key>.csv/part-*.csv``. Both layouts are read alike. A name that is too
-long for a file system is shortened, and kept in full in the table ``_long_names``.
+series becomes ``file_name=<key>.csv/part-*.csv``. Both layouts are read alike, and a series'
+subfolder supersedes its plain file. A name that is too long for a file system is shortened, and
+kept in full in the side table ``long_names``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexloom.functions.names import CSV_ENDING, file_of_key, is_csv, key_of_file
-from indexloom.runtime import cached, materialize
+from indexloom.runtime import cached, materialize, run_together, store
 from indexloom.schemas import column_names
 from indexloom.sources import files
 from indexloom.sources.hidden_files import hidden_lines
+from indexloom.sources.tables import read_parquet
 
 # Quotes are doubled, as other CSV tools expect, and spaces at the ends of a name are kept.
 CSV_DIALECT = {
@@ -22,7 +25,14 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_LONGEST_NAME_BYTES = 255 - len("file_name=")
+_PREFIX = "file_name="
+_LONGEST_NAME_BYTES = 255 - len(_PREFIX)
+# A glob for the names that leave the prefix at some letter, or end before it does.
+_NOT_PREFIXED = "{%s}" % ",".join(
+    f"{_PREFIX[:at]},{_PREFIX[:at]}[!{letter}]*" for at, letter in enumerate(_PREFIX)
+)
+_ROW_COUNTS = "file_key string, row_count bigint"
+_LONG_NAMES = "full_name string, file_name string"
 
 
 @dataclass(frozen=True)
@@ -34,35 +44,53 @@ class SeriesFolder:
 
     def keys(self) -> DataFrame:
         """The ``file_key`` of every series, also of those whose file is only a header."""
-        names = self._scan(self.spark.read.format("binaryFile")).select("file_name")
-        hidden = hidden_lines(self.spark, self.path, CSV_ENDING)
-        if hidden is not None:
-            names = names.union(hidden.select("file_name"))
-        return names.select(key_of_file("file_name").alias("file_key")).distinct()
+        reader = self.spark.read.format("binaryFile")
+        names = self._scan(reader, lambda content: content.select("file_name"), lambda lines: lines)
+        return self._with_full_names(names).select(_file_key()).distinct()
+
+    def written_keys(self) -> DataFrame:
+        """As ``keys``, but without listing a folder that ``write`` has filled from the start."""
+        if not files.exists(self.spark, self._side_path("series")):
+            return self.keys()
+        return self.read_side("series", _ROW_COUNTS).select("file_key").distinct()
 
     def read(self, schema: str) -> DataFrame:
         """The rows of all series with their ``file_key``. Any departure from the schema fails."""
-        options = {**CSV_DIALECT, "mode": "FAILFAST"}
+        options, columns = {**CSV_DIALECT, "mode": "FAILFAST"}, column_names(schema)
         reader = self.spark.read.format("csv").schema(schema).options(**options)
-        rows = self._scan(reader.options(header=True, enforceSchema=False, multiLine=True))
-        hidden = hidden_lines(self.spark, self.path, CSV_ENDING)
-        if hidden is not None:
-            lines = hidden.where("line_no > 1 AND line_text != ''")
-            parsed = lines.withColumn("row", F.from_csv("line_text", schema, options))
-            rows = rows.unionByName(parsed.select("file_name", "row.*"), allowMissingColumns=True)
-        return rows.select(key_of_file("file_name").alias("file_key"), *column_names(schema))
+        reader = reader.options(header=True, enforceSchema=False, multiLine=True)
+
+        def parse(lines: DataFrame) -> DataFrame:
+            data = lines.where("line_no > 1 AND line_text != ''")
+            parsed = data.withColumn("row", F.from_csv("line_text", schema, options))
+            return parsed.select("file_name", "row.*")
+
+        rows = self._scan(reader, lambda content: content.select("file_name", *columns), parse)
+        return self._with_full_names(rows).select(_file_key(), *columns)
 
     def read_lines(self) -> DataFrame:
         """Every line with its ``file_name`` and ``line_no``, for files that may hold anything.
 
         A large file is read in splits by many tasks. Each line's number is its place in its split
-        plus the size of the splits before, so no task ever holds a whole file.
+        plus the size of the splits before, so no task ever holds a whole file. The places are
+        handed out right at the scan and stored, so the files are read once and no plan moves them.
         """
         split = ["file_name", "part", "offset"]
-        # A scan hands out the same consecutive ids every time, as it reads in a fixed order.
-        scanned = self._scan(self.spark.read.format("text").schema("line_text string")).withColumn(
-            "id", F.monotonically_increasing_id()
-        )
+
+        def place(content: DataFrame) -> DataFrame:
+            return content.select(
+                "file_name",
+                F.col("_metadata.file_name").alias("part"),
+                F.col("_metadata.file_block_start").alias("offset"),
+                F.monotonically_increasing_id().alias("id"),
+                "line_text",
+            )
+
+        def as_one_split(lines: DataFrame) -> DataFrame:
+            return lines.selectExpr("*", "'' AS part", "0 AS offset", "line_no AS id")
+
+        reader = self.spark.read.format("text").schema("line_text string")
+        scanned = store(self._scan(reader, place, as_one_split))
         in_file = Window.partitionBy("file_name").orderBy(F.length("part"), "part", "offset")
         lines_before = F.sum("size").over(in_file) - F.col("size")
         shifts = (
@@ -70,40 +98,60 @@ class SeriesFolder:
             .agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
             .select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))
         )
-        lines = scanned.join(shifts, split).select(
+        return self._with_full_names(scanned.join(shifts, split)).select(
             "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
         )
-        hidden = hidden_lines(self.spark, self.path, CSV_ENDING)
-        return lines if hidden is None else lines.unionByName(hidden)
 
     def write(
         self, rows: DataFrame, keys: DataFrame, schema: str, keep_others: bool = False
     ) -> DataFrame:
-        """Write each series of ``keys`` with a header, in date order, and return its ``row_count``.
+        """Write each series with a header, in date order, and return its ``row_count``.
 
-        A series without rows gets a file with only the header. The folder's earlier content is
-        replaced, or with ``keep_others`` only that of these series.
+        A series of ``keys`` without rows gets a file with only the header. The folder's earlier
+        content is replaced, or with ``keep_others`` only that of these series.
         """
         columns = column_names(schema)
         full_name = file_of_key("file_key")
         file_name = _stored_name(full_name).alias("file_name")
+        # Replacing series one by one is slow, and needless in a new folder.
+        keep_others = keep_others and files.exists(self.spark, self.path)
 
-        def save(table: DataFrame, header: bool, keep_others: bool) -> None:
+        def save(table: DataFrame, mode: str, header: bool) -> None:
             scope = "dynamic" if keep_others else "static"
-            writer = table.write.mode("overwrite").option("partitionOverwriteMode", scope)
+            writer = table.write.mode(mode).option("partitionOverwriteMode", scope)
             writer.options(**CSV_DIALECT).partitionBy("file_name").csv(self.path, header=header)
 
         with cached(rows.repartition("file_key")) as series:
             ordered = series.select(file_name, *columns).sortWithinPartitions("file_name", "date")
-            save(ordered, header=True, keep_others=keep_others)
             sizes = series.groupBy("file_key").agg(F.count("*").alias("row_count"))
-            counts = materialize(keys.select("file_key").join(sizes, "file_key", "left").fillna(0))
-        empty = counts.where(F.col("row_count") == 0)
-        if not empty.isEmpty():
-            save(empty.select(file_name, *map(F.lit, columns)), header=False, keep_others=True)
-        self._keep_long_names(counts.select(full_name.alias("full_name")))
+            counted = keys.select("file_key").join(sizes, "file_key", "full").fillna(0)
+            _, counts = run_together(
+                self.spark, lambda: save(ordered, "overwrite", True), lambda: materialize(counted)
+            )
+
+        def save_empty_series() -> None:
+            empty = counts.where(F.col("row_count") == 0).select(file_name, *map(F.lit, columns))
+            if not empty.isEmpty():
+                save(empty, "overwrite" if keep_others else "append", header=False)
+
+        def list_series() -> None:
+            if not keep_others or files.exists(self.spark, self._side_path("series")):
+                self.append_side("series", counts)
+
+        def keep_long_names() -> None:
+            self._keep_long_names(counts.select(full_name.alias("full_name")))
+
+        run_together(self.spark, save_empty_series, list_series, keep_long_names)
         return counts
 
+    def append_side(self, name: str, rows: DataFrame) -> None:
+        """Add to a Parquet table in the folder, which CSV readers pass over."""
+        rows.write.mode("append").parquet(self._side_path(name))
+
+    def read_side(self, name: str, schema: str) -> DataFrame:
+        """The rows of a side table; none if there is no such table."""
+        return read_parquet(self.spark, self._side_path(name), schema)
+
     def write_lines(self, lines: DataFrame) -> None:
         """Restore an archived folder from its lines. A large file is written in ordered parts."""
         starts = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("first")))
@@ -121,33 +169,57 @@ class SeriesFolder:
         )
         self._keep_long_names(starts.select(F.col("file_name").alias("full_name")))
 
-    def _scan(self, reader: DataFrameReader) -> DataFrame:
-        """The content of the CSV files, with ``file_name``, ``part`` and the split's ``offset``."""
-        subfolders = files.count_matches(self.spark, f"{self.path}/file_name=*{CSV_ENDING}")
-        if 0 < subfolders < files.count_matches(self.spark, f"{self.path}/*{CSV_ENDING}"):
-            raise ValueError(f"{self.path} mixes plain CSV files with per-series subfolders.")
-        content = files.load(self.spark, reader, self.path).withColumns(
-            {"part": F.col("_metadata.file_name"), "offset": F.col("_metadata.file_block_start")}
-        )
-        if "file_name" not in content.columns:
-            plain_name = F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B")))
-            content = content.withColumn("file_name", plain_name)
-        content = content.where(is_csv("file_name"))
-        if files.exists(self.spark, self._long_names):
-            long_names = self.spark.read.parquet(f"{self._long_names}/*.parquet").distinct()
-            restored = content.join(long_names, "file_name", "left")
-            content = restored.withColumn("file_name", F.coalesce("full_name", "file_name"))
-        return content
-
-    @property
-    def _long_names(self) -> str:
-        return f"{self.path}/_long_names"
+    def _scan(
+        self,
+        reader: DataFrameReader,
+        from_content: Callable[[DataFrame], DataFrame],
+        from_hidden_lines: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """What the functions make of the CSV files of both layouts, by stored ``file_name``."""
+
+        def named(content: DataFrame) -> DataFrame:
+            if "file_name" not in content.columns:
+                escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+                content = content.withColumn("file_name", F.url_decode(escaped))
+            return from_content(content.where(is_csv("file_name")))
+
+        content = files.load(self.spark, reader, self.path)
+        if not files.count_matches(self.spark, f"{self.path}/{_NOT_PREFIXED}{CSV_ENDING}"):
+            return named(content)
+
+        # Beside subfolders, Spark reads plain files only when told to ignore the partitioning.
+        has_subfolders, top_level = "file_name" in content.columns, content
+        if has_subfolders:
+            is_in_subfolder = F.col("_metadata.file_path").rlike(f"/{_PREFIX}[^/]*/[^/]*$")
+            flat_reader = reader.option("recursiveFileLookup", True)
+            top_level = files.load(self.spark, flat_reader, self.path).where(~is_in_subfolder)
+        plain = named(top_level)
+        if (hidden := hidden_lines(self.spark, self.path, CSV_ENDING)) is not None:
+            plain = plain.union(from_hidden_lines(hidden).select(*plain.columns))
+        if not has_subfolders:
+            return plain
+        subfolders = files.load(self.spark, self.spark.read.format("binaryFile"), self.path)
+        return named(content).unionByName(plain.join(subfolders, "file_name", "left_anti"))
+
+    def _with_full_names(self, rows: DataFrame) -> DataFrame:
+        if not files.exists(self.spark, self._side_path("long_names")):
+            return rows
+        long_names = self.read_side("long_names", _LONG_NAMES).distinct()
+        restored = rows.join(long_names, "file_name", "left")
+        return restored.withColumn("file_name", F.coalesce("full_name", "file_name"))
+
+    def _side_path(self, name: str) -> str:
+        return f"{self.path}/_side/{name}"
 
     def _keep_long_names(self, names: DataFrame) -> None:
         stored = names.withColumn("file_name", _stored_name(F.col("full_name")))
         shortened = stored.where(F.col("file_name") != F.col("full_name"))
         if not shortened.isEmpty():
-            shortened.write.mode("append").parquet(self._long_names)
+            self.append_side("long_names", shortened)
+
+
+def _file_key() -> Column:
+    return key_of_file("file_name").alias("file_key")
 
 
 def _stored_name(name: Column) -> Column:

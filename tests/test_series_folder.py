@@ -58,6 +58,7 @@ def test_a_round_trip_keeps_every_key_name_and_number(spark, tmp_path):
     assert_same_rows(folder.read(schemas.RAW_FILE), frame(spark, KEYED_RAW, rows), tolerance=0)
     assert dict(counts.collect()) == {"Empty": 0, **dict.fromkeys(keys, 3)}
     assert {key for (key,) in folder.keys().collect()} == {"Empty", *keys}
+    assert_same_rows(folder.written_keys(), folder.keys())
 
 
 def test_a_series_is_one_ordinary_csv_file_in_date_order(spark, tmp_path):
@@ -117,9 +118,33 @@ def test_a_file_with_other_columns_fails_the_typed_read(spark, tmp_path):
         SeriesFolder(spark, str(tmp_path)).read(schemas.PROCESSED_FILE).collect()
 
 
-def test_a_folder_with_both_layouts_is_refused(spark, tmp_path):
+def test_a_written_series_supersedes_its_plain_file_and_no_other(spark, tmp_path):
+    plain = ["A", "_hidden", "Emptied", "B", "_other", "f", "file", "file_names"]
+    for key in plain:
+        (tmp_path / f"{key}.csv").write_text(f"{HEADER}\n2024-01-09,1,1,1,1,1,x\n")
+    folder = SeriesFolder(spark, str(tmp_path))
+    write_series(folder, [bar("A", 0), bar("_hidden", 0)], keys=["Emptied"], keep_others=True)
+    expected = {"A": day(0), "_hidden": day(0), **dict.fromkeys(plain[3:], day(8))}
+    for rows in (folder.read(schemas.RAW_FILE), good_bars(parse_lines(folder.read_lines()))):
+        assert sorted(tuples(rows.select("file_key", "date"))) == sorted(expected.items())
+    for keys in (folder.keys(), folder.written_keys()):
+        assert values(keys, "file_key", order="file_key") == sorted(plain)
+
+
+@pytest.mark.parametrize("name", [".csv", "f.csv", "file_name.csv", "file_names.csv"])
+def test_one_plain_file_among_subfolders_is_not_overlooked(spark, tmp_path, name):
+    (tmp_path / "file_name=A.csv").mkdir()
+    for path in (name, "file_name=A.csv/part-0.csv"):
+        (tmp_path / path).write_text(HEADER)
+    assert SeriesFolder(spark, str(tmp_path)).keys().count() == 2
+
+
+def test_line_numbers_do_not_depend_on_how_long_names_are_joined(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    names = ["é" * 180 + ".csv", *(f"{n}.csv" for n in range(30))]
+    lines = frame(
+        spark, schemas.CSV_LINES, [(f, n, f"line {n}") for f in names for n in range(1, 99)]
+    )
     folder = SeriesFolder(spark, str(tmp_path / "raw"))
-    write_series(folder, [bar("A", 0)])
-    (tmp_path / "raw" / "B.csv").write_text(HEADER)
-    with pytest.raises(ValueError, match="mixes"):
-        folder.keys()
+    folder.write_lines(lines)
+    assert_same_rows(folder.read_lines(), lines)
