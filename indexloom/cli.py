@@ -2,16 +2,22 @@
 
 import argparse
 import datetime as dt
+import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
+from indexloom.operators.warehouse_audits import stored_indicator_audit
 from indexloom.plans import loading, maintenance, publishing, stages
 from indexloom.plans.chain import STAGES, Chain
 from indexloom.plans.workspace import Workspace
 from indexloom.runtime import build_session
+from indexloom.sources.database import Database
 from indexloom.sources.inputs import Inputs
 from indexloom.sources.outputs import FORMAT_OPTIONS, OutputFolder
+from indexloom.sources.partitioning import GRAIN_DAYS
 from indexloom.sources.warehouse import Warehouse
 from indexloom.streaming import feed, landing, monitors
 
@@ -39,13 +45,16 @@ def chain(options: Options, inputs: Inputs, at: Workspace) -> None:
 
 
 def adopt(options: Options, inputs: Inputs, at: Workspace) -> None:
-    """Start the warehouse from an existing dimension and price fact."""
-    loading.adopt(at.warehouse, inputs.index_dim, inputs.prices, derive_indicators=True)
+    """Start the warehouse from existing tables, with the state and summary that batches keep up."""
+    stored = inputs.indicators if options.stored_indicators else None
+    loading.adopt(at.warehouse, inputs.index_dim, inputs.prices, stored, stored is None)
+    maintenance.save_state(at.warehouse)
+    maintenance.save_summary(at.warehouse)
 
 
 def repair(options: Options, inputs: Inputs, at: Workspace) -> None:
     """Write a price fact without its copies and orphans to the folder 'repaired'."""
-    repaired = Warehouse(at.spark, f"{at.root}/repaired", options.grain).prices
+    repaired = Warehouse(at.spark, f"{at.root}/repaired", options.grain, options.buckets).prices
     maintenance.repair_prices(inputs.daily_ohlcv, inputs.index_dim, repaired, at.audit)
 
 
@@ -64,6 +73,18 @@ def merge(options: Options, inputs: Inputs, at: Workspace) -> None:
     maintenance.merge_batch(at.warehouse, inputs.raw_bars, at.audit)
 
 
+def readjust(options: Options, inputs: Inputs, at: Workspace) -> None:
+    """Rescale the stored histories whose ticker has had an adjustment since they were loaded."""
+    maintenance.readjust_history(at.warehouse, inputs.vendor_bars, inputs.universe)
+
+
+def audit(options: Options, inputs: Inputs, at: Workspace) -> None:
+    """List the warehouse's stale, missing and orphaned indicator rows in the audit folder."""
+    star = publishing.Star.stored(at.warehouse)
+    findings = stored_indicator_audit(star.prices, star.indicators, at.warehouse.warm_up.read())
+    at.audit.write("stored_indicators", findings)
+
+
 def analyses(options: Options, inputs: Inputs, at: Workspace) -> None:
     """Publish all standing analyses, or the named ones."""
     names = options.only or tuple(publishing.ANALYSES)
@@ -76,6 +97,18 @@ def dashboard(options: Options, inputs: Inputs, at: Workspace) -> None:
     publishing.refresh_dashboard(star.indexes, star.prices, inputs.dashboard_views, at.dashboard)
 
 
+def grids(options: Options, inputs: Inputs, at: Workspace) -> None:
+    """Publish every saved view's closes, correlations and monthly returns as wide Parquet grids."""
+    star, output = publishing.Star.stored(at.warehouse), OutputFolder(at.spark, f"{at.root}/grids")
+    publishing.publish_view_grids(star.indexes, star.prices, inputs.dashboard_views, output)
+
+
+def export(options: Options, inputs: Inputs, at: Workspace) -> None:
+    """Add the warehouse's rows that a relational database lacks, over JDBC."""
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    publishing.export_warehouse(at.warehouse, Database(at.spark, options.url, properties))
+
+
 def sql(options: Options, inputs: Inputs, at: Workspace) -> None:
     """Show the result of Spark SQL over indexes, daily_ohlcv and technical_indicators."""
     at.warehouse.create_views()
@@ -92,7 +125,10 @@ def stream(options: Options, inputs: Inputs, at: Workspace) -> None:
     """Run a streaming job on the Parquet files that land in an inbox."""
     kind, static_tables = STREAMS[options.job]
     static = [getattr(inputs, table) for table in static_tables]
-    job = kind(at.spark, f"{at.root}/streams/{options.job}", *static)
+    accepted = inspect.signature(kind).parameters
+    given = {name: value for name in ("grain", "buckets") if (value := getattr(options, name))}
+    layout = {name: value for name, value in given.items() if name in accepted}
+    job = kind(at.spark, f"{at.root}/streams/{options.job}", *static, **layout)
     if options.every:
         job.start(job.read_inbox(options.inbox), processingTime=options.every).awaitTermination()
     else:
@@ -105,7 +141,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("indexloom").setLevel(logging.INFO)
     spark = build_session()
-    workspace = Workspace(spark, options.root, options.grain, options.format)
+    workspace = Workspace(spark, options.root, options.grain, options.buckets, options.format)
     options.command(options, Inputs(spark, options.inputs or f"{options.root}/inputs"), workspace)
 
 
@@ -119,9 +155,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--root", required=True, help="the folder that everything is written to")
         sub.add_argument("--inputs", help="the folder of input tables; by default ROOT/inputs")
         sub.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of results")
-        sub.add_argument(
-            "--grain", choices=("year", "month", "day"), default="year", help="of fact partitions"
-        )
+        sub.add_argument("--grain", choices=GRAIN_DAYS, help="of the partitions of a new table")
+        sub.add_argument("--buckets", type=int, help="in each period of a new table")
         return sub.add_argument
 
     option = add(chain)
@@ -129,8 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--start", type=dt.date.fromisoformat, default=stages.DEFAULT_START)
     option("--end", type=dt.date.fromisoformat, default=stages.DEFAULT_END, help="not included")
     option("--label", default="initial", help="names the run; a new label starts over")
-    for command in (adopt, repair, register, append, merge, dashboard):
+    add(adopt)("--stored-indicators", action="store_true", help="instead of deriving them")
+    for command in (repair, register, append, merge, readjust, audit, dashboard, grids):
         add(command)
+    option = add(export)
+    option("url")
+    option("--properties", type=Path, help="a JSON file with the login and other JDBC options")
     add(analyses)("--only", action="append", choices=publishing.ANALYSES)
     option = add(sql)
     option("statement")

@@ -30,6 +30,11 @@ def whole_volume(volume: ColumnOrName) -> Column:
     return F.coalesce(as_column(volume).try_cast("bigint"), F.lit(0))
 
 
+def is_oversized(volume: ColumnOrName) -> Column:
+    """Whether a volume is finite, and yet no 64-bit integer can hold it."""
+    return finite(volume).isNotNull() & as_column(volume).try_cast("bigint").isNull()
+
+
 def round_half_away(value: ColumnOrName, places: int) -> Column:
     """Round as decimal arithmetic would, with exact halves going away from zero.
 

@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.functions.dates import is_weekday
-from indexloom.functions.numeric import finite, whole_volume
+from indexloom.functions.numeric import finite, is_oversized, whole_volume
 from indexloom.functions.windows import so_far
 from indexloom.operators.skew import gather_unless_hot
-from indexloom.schemas import BAR_VALUES, PRICES
+from indexloom.schemas import BAR_VALUES, INDICATORS, PRICES
 
 
-def without_repeats(fact: DataFrame) -> DataFrame:
-    """A warehouse fact with each index and day once, for facts whose repeats are plain copies."""
+def without_repeats(fact: DataFrame, is_flooded: bool | None = None) -> DataFrame:
+    """A warehouse fact with each index and day once, for facts whose repeats are plain copies.
+
+    ``is_flooded`` tells whether an index has too many rows for one task, if that is known.
+    """
     keyed = fact.where(F.isnotnull("index_id") & F.isnotnull("date"))
-    return gather_unless_hot(keyed, "index_id").dropDuplicates(["index_id", "date"])
+    return gather_unless_hot(keyed, "index_id", is_flooded).dropDuplicates(["index_id", "date"])
+
+
+def with_finite_indicators(indicators: DataFrame) -> DataFrame:
+    """Stored indicators with NaN and the infinities as null."""
+    return indicators.withColumns(
+        {name: finite(name) for name in INDICATORS if name != "rsi_signal"}
+    )
 
 
 def last_landed(bars: DataFrame, key: str = "index_name", order: str = "row_id") -> DataFrame:
@@ -55,7 +65,7 @@ def clean_bars(landed: DataFrame, key: str = "index_name", order: str = "row_id"
     """Clean any number of series: resolve repeats, drop empty bars, fill gaps, drop weekends.
 
     Filling comes before the weekend filter, so a Saturday price can fill a Monday. Volume is never
-    carried forward; it becomes a whole number, 0 if unknown.
+    carried forward; it becomes a whole number, 0 if unknown or among the ``oversized_volumes``.
     """
     return (
         last_landed(landed, key, order)
@@ -79,3 +89,8 @@ def traced_forward_fill(bars: DataFrame, key: str = "index_name") -> DataFrame:
         (price_count - F.col("own_prices")).alias("filled_count"),
         F.datediff("date", "close_date").alias("close_age_days"),
     )
+
+
+def oversized_volumes(landed: DataFrame, key: str = "index_name") -> DataFrame:
+    """The landed volumes that cleaning has to turn into 0 because no 64-bit integer holds them."""
+    return landed.where(is_oversized("volume")).select(key, "date", "volume")

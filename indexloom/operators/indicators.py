@@ -6,7 +6,7 @@ Windows count rows, not calendar days, and a later bar never changes an earlier
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexloom.functions.finance import (
@@ -28,6 +28,7 @@ AVERAGE_WINDOWS = (20, 50)
 VOLATILITY_WINDOWS = (7, 30)
 RSI_PERIOD = 14
 WARM_UP_ROWS = max(AVERAGE_WINDOWS) - 1
+CARRIED = ("carried_gain", "carried_movement")
 
 
 def with_returns(bars: DataFrame, key: str = "index_id") -> DataFrame:
@@ -64,17 +65,19 @@ def with_rsi(
     overbought_above: float = OVERBOUGHT_ABOVE,
     oversold_below: float = OVERSOLD_BELOW,
     with_means: bool = False,
+    carried: bool = False,
 ) -> DataFrame:
     """Add the relative strength index ``rsi`` and its zone ``rsi_signal``.
 
     The index is the share of gains, in percent, in all exponentially weighted movement so far. It
     is null until ``period`` changes have been seen and for as long as the close has never moved.
-    ``with_means`` also adds the weighted means behind it, ``avg_gain`` and ``avg_loss``.
+    ``with_means`` also adds the weighted means behind it, ``avg_gain`` and ``avg_loss``. With
+    ``carried``, a series may begin with the rows of ``history_ends`` instead of its first day.
     """
     change = _price_change(key)
     moves = {"avg_gain": gain(change), "avg_loss": loss(change)} if with_means else {}
     means = {name: mean_of(move) for name, move in moves.items()}
-    ratios = {**means, "gain_share": (gain(change), F.abs(change))}
+    ratios = {**means, "gain_share": _gain_and_movement(key, carried)}
     rsi = 100 * F.col("gain_share")
     return with_decayed_ratios(bars, ratios, period, key).select(
         *bars.drop("rsi", "rsi_signal").columns,
@@ -90,17 +93,46 @@ def with_drawdown(bars: DataFrame, key: str = "index_id") -> DataFrame:
     return peaked.withColumn("drawdown_pct", drawdown_pct("close", "peak_close"))
 
 
-def with_indicators(bars: DataFrame, key: str = "index_id") -> DataFrame:
-    """Add the seven indicators that the warehouse stores; null where history is too short."""
+def with_indicators(bars: DataFrame, key: str = "index_id", carried: bool = False) -> DataFrame:
+    """Add the seven indicators that the warehouse stores; null where history is too short.
+
+    With ``carried``, only the rows after those of ``history_ends`` get their true values.
+    """
     return (
         bars.transform(with_returns, key)
         .transform(with_moving_averages, key)
         .transform(with_volatility, key)
-        .transform(with_rsi, key)
+        .transform(with_rsi, key, carried=carried)
         .select(*bars.drop(*INDICATORS).columns, *INDICATORS)
     )
 
 
+def history_ends(closes: DataFrame, key: str = "index_id") -> DataFrame:
+    """The last closes of each series: all that its later indicators depend on.
+
+    The first of them stands for everything up to it, by the decayed sums ``carried_gain`` and
+    ``carried_movement``. ``closes`` has these columns too: null, or from an earlier call.
+    """
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("date"))) - 1
+    rows_before_first = F.col("age") - WARM_UP_ROWS
+    weight = F.when(rows_before_first >= 0, F.pow(1 - 1 / RSI_PERIOD, rows_before_first))
+    terms = dict(zip(CARRIED, _gain_and_movement(key, carried=True)))
+    sums = {name: F.sum(weight * F.col(name)).over(so_far(key)) for name in terms}
+    return (
+        closes.withColumns({"age": age, **terms})
+        .withColumns({name: F.when(rows_before_first == 0, total) for name, total in sums.items()})
+        .where(rows_before_first <= 0)
+        .drop("age")
+    )
+
+
+def warm_up_closes(bars: DataFrame, key: str = "index_id") -> DataFrame:
+    """The closes of the rows that ``trim_warm_up`` drops from filled series."""
+    closes = bars.select(key, "date", "close").where(F.isnotnull("close"))
+    numbered = closes.withColumn("row", F.row_number().over(by_date(key)))
+    return numbered.where(F.col("row") <= WARM_UP_ROWS).drop("row")
+
+
 def trim_warm_up(features: DataFrame) -> DataFrame:
     """Drop the first rows of each series, on which the longest average does not exist yet."""
     return features.where(F.isnotnull(f"sma_{max(AVERAGE_WINDOWS)}"))
@@ -108,3 +140,8 @@ def trim_warm_up(features: DataFrame) -> DataFrame:
 
 def _price_change(key: str) -> Column:
     return F.col("close") - F.lag("close").over(by_date(key))
+
+
+def _gain_and_movement(key: str, carried: bool) -> tuple[Column, ...]:
+    own = gain(_price_change(key)), F.abs(_price_change(key))
+    return tuple(map(F.coalesce, own, CARRIED)) if carried else own

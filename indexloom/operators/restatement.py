@@ -1,12 +1,14 @@
 """What a landed batch means for the stored prices: new days, restated days and their indicators.
 
-Both sides are unique per index and day.
+A batch is unique per index and day. ``closes`` are as ``Warehouse.closes`` gives them.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from indexloom.operators.dimension import with_ids
 from indexloom.operators.indicators import with_indicators
+from indexloom.operators.skew import salted_join
 from indexloom.schemas import BAR_VALUES
 
 _DAY = ["index_id", "date"]
@@ -14,9 +16,8 @@ _DAY = ["index_id", "date"]
 
 def bars_after_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The bars dated after their index's last stored day; all of them if it has none."""
-    ends = stored.groupBy("index_id").agg(F.max("date").alias("last_date"))
     return (
-        batch.join(ends, "index_id", "left")
+        batch.join(_last_dates(stored), "index_id", "left")
         .where(F.isnull("last_date") | (F.col("date") > F.col("last_date")))
         .drop("last_date")
     )
@@ -36,25 +37,70 @@ def changed_bars(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def affected_indicators(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The close and the indicators of every day from each index's first changed close on.
+def one_close_per_day(closes: DataFrame) -> DataFrame:
+    """Each day's close, which is that of the price fact if the day is also one of the warm-up."""
+    return closes.groupBy(*_DAY).agg(F.min_by("close", "is_warm_up").alias("close"))
+
+
+def continued_indicators(new_days: DataFrame, recent: DataFrame) -> DataFrame:
+    """The indicators of days that follow ``recent``: whole histories, or their carried ends."""
+    days = recent.unionByName(
+        new_days.select(*_DAY, "close", F.lit(True).alias("is_new")), allowMissingColumns=True
+    )
+    return with_indicators(days, carried=True).where("is_new")
+
+
+def affected_indicators(changes: DataFrame, closes: DataFrame) -> DataFrame:
+    """The close and the indicators of every price day from each index's first changed close on.
 
     The RSI remembers all earlier days, so the histories of the changed indexes are read in full;
     those of all other indexes are not touched.
     """
-    history = stored.join(changes.select("index_id").distinct(), "index_id", "left_semi")
+    history = closes.join(changes.select("index_id").distinct(), "index_id", "left_semi")
+    # Where a day has several closes, that of the lowest origin counts.
+    changed, priced, warm_up = range(3)
+    origin = F.when(F.col("is_warm_up"), warm_up).otherwise(priced)
     merged = (
-        history.select(*_DAY, "close", F.lit(False).alias("is_changed"))
-        .unionByName(changes.select(*_DAY, "close", F.lit(True).alias("is_changed")))
+        history.select(*_DAY, "close", origin.alias("origin"))
+        .union(changes.select(*_DAY, "close", F.lit(changed)))
+        .repartition("index_id")
         .groupBy(*_DAY)
-        .agg(
-            F.max_by("close", "is_changed").alias("close"), F.max("is_changed").alias("is_changed")
-        )
+        .agg(F.min_by("close", "origin").alias("close"), F.min("origin").alias("origin"))
     )
-    first_change = F.min(F.when(F.col("is_changed"), F.col("date")))
+    first_change = F.min(F.when(F.col("origin") == changed, F.col("date")))
     return (
         with_indicators(merged)
         .withColumn("first_change", first_change.over(Window.partitionBy("index_id")))
-        .where(F.col("date") >= F.col("first_change"))
-        .drop("is_changed", "first_change")
+        .where((F.col("date") >= F.col("first_change")) & (F.col("origin") != warm_up))
+        .drop("origin", "first_change")
+    )
+
+
+def pending_adjustments(
+    events: DataFrame, universe: DataFrame, indexes: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """Per index, its ticker's adjustment steps after its last stored price, with their ``scale``.
+
+    Steps up to that day are taken to be part of the prices as they were loaded.
+    """
+    listed = with_ids(universe, indexes).join(_last_dates(prices), "index_id")
+    return (
+        salted_join(listed, events, "ticker", spread_by=["index_id"])
+        .where(F.col("date") > F.col("last_date"))
+        .select(*_DAY, (F.col("previous_factor") / F.col("factor")).alias("scale"))
     )
+
+
+def total_scales(steps: DataFrame) -> DataFrame:
+    """The product of each index's adjustment steps."""
+    return steps.groupBy("index_id").agg(F.product("scale").alias("scale"))
+
+
+def rescaled(rows: DataFrame, scales: DataFrame, *columns: str) -> DataFrame:
+    """The rows of the indexes in ``scales``, with ``columns`` multiplied by their scale."""
+    scaled = {column: F.col(column) * F.col("scale") for column in columns}
+    return rows.join(scales, "index_id").withColumns(scaled).drop("scale")
+
+
+def _last_dates(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("index_id").agg(F.max("date").alias("last_date"))

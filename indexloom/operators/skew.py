@@ -77,13 +77,15 @@ def with_parts(
     return marked.withColumn("part", F.pmod(F.xxhash64(*spread_by), F.col("parts")))
 
 
-def gather_unless_hot(rows: DataFrame, key: str) -> DataFrame:
+def gather_unless_hot(rows: DataFrame, key: str, is_hot: bool | None = None) -> DataFrame:
     """Partition by ``key``, unless some series is flooded with copies or corrections.
 
     Gathered rows can be made unique per date and run through windows with no further shuffle. Rows
     that are left as they are take a second shuffle, but collapse to one per date before the first.
+    The keys are counted unless ``is_hot`` gives the answer.
     """
-    return rows if has_hot_keys(rows, [key]) else rows.repartition(key)
+    is_hot = has_hot_keys(rows, [key]) if is_hot is None else is_hot
+    return rows if is_hot else rows.repartition(key)
 
 
 def salted_join(

@@ -3,32 +3,34 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+GRAINS = ("week", "month", "year")
 _52_WEEKS = 364
 
 
-def resample(prices: DataFrame, grains: Sequence[str] = ("week", "month", "year")) -> DataFrame:
-    """Roll daily bars up to each grain. Weeks start on Monday."""
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
-        for grain in grains
-    ]
-    return (
-        prices.select("*", F.inline(F.array(*periods)))
-        .groupBy("index_id", "grain", "period_start")
-        .agg(
-            F.min_by("open", F.when(F.isnotnull("open"), F.col("date"))).alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "date").alias("close"),
-            F.try_sum("volume").alias("volume"),
-            F.count("*").alias("day_count"),
-        )
+def resample(prices: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
+    """Roll daily bars up to each grain. Weeks start on Monday.
+
+    A volume that no 64-bit integer can hold is null, which it never is otherwise.
+    ``warehouse_audits.volume_overflows`` lists those periods with their true sums.
+    """
+    return _by_period(prices, grains).agg(
+        F.min_by("open", F.when(F.isnotnull("open"), F.col("date"))).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"),
+        _exact_volume().try_cast("bigint").alias("volume"),
+        F.count("*").alias("day_count"),
     )
 
 
+def period_volumes(prices: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
+    """The volume of each period of ``resample`` as a decimal, which cannot overflow."""
+    return _by_period(prices, grains).agg(_exact_volume().alias("volume"))
+
+
 def latest_snapshot(days: DataFrame, indexes: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Each registered index's last close, ``daily_return`` and ``rsi``, range and staleness."""
     last_date = F.max("date").over(Window.partitionBy("index_id"))
@@ -46,3 +48,16 @@ def latest_snapshot(days: DataFrame, indexes: DataFrame, as_of: dt.date | None)
         .drop("index_id")
         .withColumn("days_behind", F.datediff(F.lit(as_of).cast("date"), "last_date"))
     )
+
+
+def _by_period(prices: DataFrame, grains: Sequence[str]) -> GroupedData:
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
+        for grain in grains
+    ]
+    in_periods = prices.select("*", F.inline(F.array(*periods)))
+    return in_periods.groupBy("index_id", "grain", "period_start")
+
+
+def _exact_volume() -> Column:
+    return F.sum(F.col("volume").cast("decimal(20, 0)"))

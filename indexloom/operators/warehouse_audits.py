@@ -1,12 +1,29 @@
-"""Checks of what is stored: missing days, differences from the vendor, and row counts."""
+"""Checks of what is stored: missing days, stale indicators, differences from the vendor, counts."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexloom.functions.dates import is_weekday
+from indexloom.functions.dates import is_weekday, month_start
+from indexloom.functions.numeric import is_oversized
 from indexloom.functions.windows import by_date, so_far
+from indexloom.operators.cleaning import oversized_volumes
 from indexloom.operators.dimension import with_country, with_ids
+from indexloom.operators.indicators import WARM_UP_ROWS, with_indicators
+from indexloom.operators.summaries import period_volumes
 from indexloom.operators.vendor import current_bars, for_each_name
+from indexloom.schemas import INDICATORS
+
+# How far a stored indicator may be off: one and a half units of the last digit that is stored.
+STORED_TOLERANCES = {
+    "daily_return": 0.0000015,
+    "sma_20": 0.00015,
+    "sma_50": 0.00015,
+    "volatility_7d": 0.0000015,
+    "volatility_30d": 0.0000015,
+    "rsi": 0.0015,
+}
 
 
 def missing_trading_days(prices: DataFrame, indexes: DataFrame) -> DataFrame:
@@ -86,6 +103,70 @@ def reconcile_closes(
     return findings.where(F.isnotnull("status"))
 
 
+def stored_indicator_audit(
+    prices: DataFrame, indicators: DataFrame, warm_up: DataFrame | None = None
+) -> DataFrame:
+    """The indicator rows that are 'missing', 'stale' or an 'orphan' without a price.
+
+    Each comes with the values that the stored closes give, and a stale one with its
+    ``differing_columns``. An index's warm-up days are never reported, stored or not. ``warm_up``
+    holds further closes that the indicators rest on although the price fact lacks them.
+    """
+    day = ["index_id", "date"]
+    closes = prices.select(*day, "close", F.lit(True).alias("is_priced"))
+    if warm_up is not None:
+        closes = closes.union(warm_up.join(prices, day, "left_anti").select("*", F.lit(False)))
+    numbered = with_indicators(closes).withColumn("row", F.row_number().over(by_date()))
+    expected = numbered.where("is_priced")
+    stored = indicators.select(*day, F.struct(*INDICATORS).alias("stored"))
+
+    def differs(name: str) -> Column:
+        wanted, found = F.col(name), F.col("stored")[name]
+        if name not in STORED_TOLERANCES:
+            return ~wanted.eqNullSafe(found)
+        is_apart = F.abs(wanted - found) > STORED_TOLERANCES[name]
+        return F.coalesce(is_apart, wanted.isNull() != found.isNull())
+
+    differing = F.concat_ws(",", *[F.when(differs(name), name) for name in INDICATORS])
+    status = (
+        F.when(F.isnull("row"), "orphan")
+        .when(F.col("row") <= WARM_UP_ROWS, None)
+        .when(F.isnull("stored"), "missing")
+        .when(F.col("differing") != "", "stale")
+    )
+    if_stale = F.when(F.col("status") == "stale", F.col("differing"))
+    return (
+        expected.join(stored, day, "full")
+        .withColumn("differing", differing)
+        .withColumn("status", status)
+        .where(F.isnotnull("status"))
+        .select(*day, "status", if_stale.alias("differing_columns"), *INDICATORS)
+    )
+
+
+def volume_overflows(landed: DataFrame, prices: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every volume, or sum of volumes, that the jobs cannot store as a 64-bit integer.
+
+    Those of single days become 0, and those of a resampled period or a ticker's month null.
+    """
+    bars = current_bars(deliveries).where(is_weekday() & F.isnotnull("close"))
+    total = F.sum("volume").alias("volume")
+    months = bars.groupBy("ticker", month_start().alias("date")).agg(total)
+    periods = period_volumes(prices).where(is_oversized("volume"))
+    found = [
+        ("raw_bars", F.lit("day"), oversized_volumes(landed), "index_name", "date"),
+        ("vendor_bars", F.lit("day"), oversized_volumes(deliveries, "ticker"), "ticker", "date"),
+        ("vendor_bars", F.lit("month"), oversized_volumes(months, "ticker"), "ticker", "date"),
+        ("daily_ohlcv", "grain", periods, "index_id", "period_start"),
+    ]
+    listed = (
+        rows.select(F.lit(source), F.expr(f"string({key})"), grain, start, F.expr("double(volume)"))
+        for source, grain, rows, key, start in found
+    )
+    columns = ("source", "series", "grain", "period_start", "volume")
+    return reduce(DataFrame.union, listed).toDF(*columns).distinct()
+
+
 def warehouse_contents(indexes: DataFrame, prices: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each index with its number of rows in the two facts, its mean close and its mean RSI."""
     in_prices = prices.groupBy("index_id").agg(

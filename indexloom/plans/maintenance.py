@@ -1,16 +1,22 @@
-"""Keeping the warehouse current: new days, restated days and the repair of double loads.
+"""Keeping the warehouse current: new and restated days, adjustments and repairs.
 
-What a batch changes is found by comparing it with the price fact, so that fact is always written
-last. A job that stops earlier finds the same changes again when it is restarted.
+What a batch changes is found by comparing it with the price fact, so that fact is written after
+everything derived from the change. A job that stops earlier finds the same changes again when it is
+restarted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.operators.cleaning import clean_bars
+from indexloom.functions.dates import month_start
+from indexloom.operators import restatement
+from indexloom.operators.cleaning import clean_bars, oversized_volumes
 from indexloom.operators.dimension import with_ids
-from indexloom.operators.restatement import affected_indicators, bars_after_stored, changed_bars
+from indexloom.operators.indicators import CARRIED, history_ends
+from indexloom.operators.report import month_totals
+from indexloom.operators.vendor import adjustment_events
 from indexloom.runtime import materialize, run_together
+from indexloom.schemas import PRICES
 from indexloom.sources.outputs import OutputFolder
 from indexloom.sources.tables import KeyedTable
 from indexloom.sources.warehouse import Warehouse
@@ -18,18 +24,38 @@ from indexloom.sources.warehouse import Warehouse
 _DAY = ["index_id", "date"]
 
 
+def save_state(warehouse: Warehouse) -> None:
+    """Note the end of every index's history, so that no append has to read all of it."""
+    warehouse.recover()
+    warehouse.state.overwrite(history_ends(_whole_histories(warehouse.closes())))
+
+
+def save_summary(warehouse: Warehouse) -> None:
+    """Work out the monthly summary from all stored indicators; batches then keep it current."""
+    warehouse.recover()
+    totals = month_totals(warehouse.indicators.read())
+    warehouse.summary.overwrite(totals.withColumn("is_refreshed", F.lit(False)))
+
+
 def append_new_days(warehouse: Warehouse, landed: DataFrame, audit: OutputFolder) -> None:
-    """Add the landed days after each index's last stored one, and continue its indicators."""
+    """Add the landed days after each index's last stored one, and continue its indicators.
+
+    An index continues from its stored state and any prices after that. Only one without a state has
+    its whole history read, and it has a state from then on.
+    """
     batch = _registered_bars(warehouse, landed, audit)
-    stored = warehouse.prices.read()
-    new_days = materialize(bars_after_stored(batch, stored))
-    warehouse.indicators.insert_missing(materialize(affected_indicators(new_days, stored)))
+    recent = materialize(_recent_closes(warehouse, batch))
+    new_days = restatement.bars_after_stored(batch, recent)
+    continued = materialize(restatement.continued_indicators(new_days, recent))
+    warehouse.indicators.insert_missing(continued)
+    _refresh_summary(warehouse, continued)
 
     # A stopped run may have stored an index's later prices but not its earlier ones. Its indicator
     # rows were complete by then, so they tell which days belong in the price fact.
-    periods = warehouse.prices.partitions_of(batch)
-    accepted = batch.join(warehouse.indicators.read(periods), _DAY, "left_semi")
-    warehouse.prices.insert_missing(accepted, periods)
+    accepted = batch.join(warehouse.indicators.read_near(batch), _DAY, "left_semi")
+    warehouse.prices.insert_missing(materialize(accepted))
+    ends = materialize(history_ends(_recent_closes(warehouse, batch)))
+    warehouse.state.replace(ends.select("index_id"), ends)
 
 
 def merge_batch(
@@ -38,18 +64,44 @@ def merge_batch(
     """Insert new days and overwrite restated ones. Returns the bars that changed.
 
     With ``refresh_indicators``, each index's indicators are recomputed from its first changed close
-    on; its earlier days, and all other indexes, keep their stored values.
+    on, and so are those months of any stored summary. Its earlier days, and all other indexes, keep
+    their stored values.
     """
     batch = _registered_bars(warehouse, landed, audit)
-    prices = warehouse.prices
-    changes = materialize(changed_bars(batch, prices.read(prices.partitions_of(batch))))
+    changes = materialize(restatement.changed_bars(batch, warehouse.prices.read_near(batch)))
+    moved = changes.where("moves_close")
+    warehouse.forget_state(moved)
     if refresh_indicators:
-        restated = affected_indicators(changes.where("moves_close"), prices.read())
-        warehouse.indicators.upsert(materialize(restated))
-    prices.upsert(changes)
+        restated = materialize(restatement.affected_indicators(moved, warehouse.closes()))
+        warehouse.indicators.upsert(restated)
+        _refresh_summary(warehouse, restated)
+    warehouse.prices.upsert(changes)
     return changes
 
 
+def readjust_history(warehouse: Warehouse, deliveries: DataFrame, universe: DataFrame) -> None:
+    """Rescale the prices and averages of the indexes whose ticker has pending adjustment steps.
+
+    The rescaled rows and the record of their steps take effect together, so no step is applied
+    twice or to one fact only, wherever a run stops.
+    """
+    warehouse.recover()
+    prices = warehouse.prices.read()
+    events = adjustment_events(deliveries)
+    due = restatement.pending_adjustments(events, universe, warehouse.indexes(), prices)
+    steps = materialize(due.join(warehouse.adjustments.read(), _DAY, "left_anti"))
+    if steps.isEmpty():
+        return
+    scales = materialize(restatement.total_scales(steps))
+    warehouse.forget_state(scales)
+    warehouse.upsert_together(
+        prices=restatement.rescaled(prices, scales, *PRICES),
+        indicators=restatement.rescaled(warehouse.indicators.read(), scales, "sma_20", "sma_50"),
+        warm_up=restatement.rescaled(warehouse.warm_up.read(), scales, "close"),
+        adjustments=steps,
+    )
+
+
 def repair_prices(
     damaged: DataFrame, indexes: DataFrame, repaired: KeyedTable, audit: OutputFolder
 ) -> None:
@@ -70,14 +122,50 @@ def repair_prices(
 
 
 def _registered_bars(warehouse: Warehouse, landed: DataFrame, audit: OutputFolder) -> DataFrame:
-    """The cleaned bars that have a close, by id. Other series go to ``unregistered_series``."""
+    """The cleaned bars that have a close, by id.
+
+    Other series go to ``unregistered_series``, and lost volumes to ``oversized_batch_volumes``.
+    """
     warehouse.recover()
     indexes = warehouse.indexes()
     series = landed.groupBy("index_name").agg(F.count("*").alias("row_count"))
     bars = with_ids(clean_bars(landed).where(F.isnotnull("close")), indexes).drop("index_name")
-    batch, _ = run_together(
+    batch, *_ = run_together(
         warehouse.spark,
         lambda: materialize(bars),
         lambda: audit.write("unregistered_series", series.join(indexes, "index_name", "left_anti")),
+        lambda: audit.write("oversized_batch_volumes", oversized_volumes(landed)),
     )
     return batch
+
+
+def _whole_histories(closes: DataFrame) -> DataFrame:
+    nothing_carried = dict.fromkeys(CARRIED, F.lit(None).cast("double"))
+    return restatement.one_close_per_day(closes).withColumns(nothing_carried)
+
+
+def _recent_closes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """For each index of the batch, its state with the prices stored since, or its whole history."""
+    ids = batch.select("index_id").distinct()
+    state = warehouse.state.read_near(ids).join(ids, "index_id", "left_semi")
+    ends = state.groupBy("index_id").agg(F.max("date").alias("noted"))
+    marks = materialize(ids.join(ends, "index_id", "left"))
+    oldest, unknown = marks.agg(F.min("noted"), F.count_if(F.isnull("noted"))).first()
+    if oldest:
+        since = warehouse.prices.read_after(oldest).join(marks, "index_id").where("date > noted")
+        state = state.unionByName(since.select(*_DAY, "close"), allowMissingColumns=True)
+    if unknown:
+        closes = warehouse.closes().join(marks.where(F.isnull("noted")), "index_id", "left_semi")
+        state = state.unionByName(_whole_histories(closes))
+    return state
+
+
+def _refresh_summary(warehouse: Warehouse, days: DataFrame) -> None:
+    """Sum up again the months of ``days``, if the warehouse keeps a summary."""
+    if not warehouse.summary.exists():
+        return
+    months = days.select("index_id", month_start().alias("month")).distinct()
+    every_day = months.withColumn("date", F.explode(F.sequence("month", F.last_day("month"))))
+    stored = warehouse.indicators.read_near(every_day).withColumn("month", month_start())
+    totals = month_totals(stored.join(months, ["index_id", "month"], "left_semi"))
+    warehouse.summary.upsert(materialize(totals.withColumn("is_refreshed", F.lit(True))))

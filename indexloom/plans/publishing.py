@@ -1,14 +1,14 @@
 """Publishing analyses, report and dashboard datasets, each from one state of the warehouse."""
 
 import datetime as dt
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from indexloom.operators import analyses, charts, kpis, report, slicers
+from indexloom.operators import analyses, charts, grids, kpis, report, slicers
 from indexloom.operators.dimension import with_names
 from indexloom.operators.indicators import with_drawdown, with_returns, with_rsi, with_volatility
 from indexloom.runtime import cached, materialize
@@ -19,18 +19,21 @@ from indexloom.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Star:
-    """The dimension and the two facts, each fact unique per index and day."""
+    """The dimension and the two facts, each fact unique per index and day.
+
+    ``is_rounded`` says that the indicators were stored to a few decimal places.
+    """
 
     indexes: DataFrame
     prices: DataFrame
     indicators: DataFrame
+    is_rounded: bool = False
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> "Star":
         """The tables of a warehouse, with the indicators as they were loaded."""
-        for name, fact in warehouse.facts().items():
-            if fact.is_merging():
-                raise RuntimeError(f"A merge into {name} is unfinished; wait for it or rerun it.")
+        if warehouse.is_merging():
+            raise RuntimeError("A merge into the warehouse is unfinished; wait for it or rerun it.")
         return cls(warehouse.indexes(), warehouse.prices.read(), warehouse.indicators.read())
 
     @classmethod
@@ -49,7 +52,7 @@ ANALYSES: dict[str, Callable[[Star], DataFrame]] = {
     "rsi_events": lambda s: analyses.rsi_events(s.indicators, s.indexes),
     "rolling_average_close": lambda s: analyses.rolling_average_close(s.prices, s.indexes),
     "monthly_return_change": lambda s: analyses.monthly_return_change(s.indicators, s.indexes),
-    "volatility_rank": lambda s: analyses.volatility_rank(s.indicators, s.indexes),
+    "volatility_rank": lambda s: analyses.volatility_rank(s.indicators, s.indexes, s.is_rounded),
     "worst_drawdowns": lambda s: analyses.worst_drawdowns(s.prices, s.indexes),
     "yearly_signal_counts": lambda s: analyses.yearly_signal_counts(s.indicators, s.indexes),
 }
@@ -76,12 +79,12 @@ def publish_analyses(
     """Store all standing analyses, or the named ones, and return them as read back."""
     if unknown := set(names) - set(ANALYSES):
         raise ValueError(f"Unknown analyses {sorted(unknown)}; choose from {list(ANALYSES)}.")
-    return output.write_all({name: partial(ANALYSES[name], star) for name in names})
+    return _publish({name: ANALYSES[name] for name in names}, star, output)
 
 
 def publish_report(star: Star, output: OutputFolder) -> dict[str, DataFrame]:
     """Store the five report tables and return them as read back."""
-    return output.write_all({title: partial(build, star) for title, build in SHEETS.items()})
+    return _publish(SHEETS, star, output)
 
 
 def refresh_dashboard(
@@ -106,6 +109,22 @@ def refresh_dashboard(
         return output.write_all(datasets), latest
 
 
+def publish_view_grids(
+    indexes: DataFrame, prices: DataFrame, views: DataFrame, output: OutputFolder
+) -> dict[str, DataFrame]:
+    """Store every view's three grids in wide form, and return them as read back."""
+    selections = materialize(slicers.view_selections(views, indexes, slicers.latest_date(prices)))
+    closes = slicers.only_selected(prices.select("index_id", "date", "close"), selections)
+    builders = {
+        "close": grids.close_grid,
+        "correlation": grids.correlation_grid,
+        "monthly_return": grids.monthly_return_grid,
+    }
+    with cached(with_returns(closes)) as days:
+        tables = {name: partial(build, days, selections) for name, build in builders.items()}
+        return output.write_all(tables)
+
+
 def export_warehouse(warehouse: Warehouse, database: Database) -> None:
     """Append to a database the rows that its three tables lack, the dimension first.
 
@@ -114,3 +133,15 @@ def export_warehouse(warehouse: Warehouse, database: Database) -> None:
     database.insert_missing("indexes", warehouse.indexes(), ["index_id"])
     for table, fact in warehouse.facts().items():
         database.insert_missing(table, fact.read(), fact.keys)
+
+
+def _publish(
+    builders: Mapping[str, Callable[[Star], DataFrame]], star: Star, output: OutputFolder
+) -> dict[str, DataFrame]:
+    def table(build: Callable[[Star], DataFrame]) -> DataFrame:
+        # Programs read Parquet in any order, so only spreadsheets are worth a sort of all pairs.
+        if build is ANALYSES["pair_correlation"] and output.file_format == "parquet":
+            return analyses.pair_correlation(star.indicators, star.indexes, ordered=False)
+        return build(star)
+
+    return output.write_all({name: partial(table, build) for name, build in builders.items()})

@@ -83,3 +83,15 @@ def reconcile_vendor_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_audits.reconcile_closes(
         inputs.daily_ohlcv, inputs.index_dim, inputs.vendor_bars, inputs.universe
     )
+
+
+def stored_indicator_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored indicator rows that are stale, missing or without a price."""
+    inputs = Inputs(spark, data_dir)
+    return warehouse_audits.stored_indicator_audit(inputs.prices, inputs.indicators)
+
+
+def volume_overflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volumes and sums of volumes that are too large for the jobs to store."""
+    inputs = Inputs(spark, data_dir)
+    return warehouse_audits.volume_overflows(inputs.raw_bars, inputs.prices, inputs.vendor_bars)

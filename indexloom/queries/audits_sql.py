@@ -1,6 +1,7 @@
 """The results of ``queries.audits`` in DuckDB SQL."""
 
 from indexloom.queries.common_sql import (
+    ALL_DAYS,
     CURRENT_BARS,
     DELIVERIES,
     KEY_OF_NAME,
@@ -9,6 +10,7 @@ from indexloom.queries.common_sql import (
     PARSED_LINES,
     PRICES,
     REGISTERED_PRICES,
+    STORED_INDICATORS,
     finite,
 )
 
@@ -156,3 +158,45 @@ SELECT index_id, date, stored_close, vendor_close,
 FROM in_store FULL JOIN at_vendor USING (index_id, date) JOIN spans USING (index_id)
 WHERE date BETWEEN first_date AND last_date AND status IS NOT NULL
 """
+
+_STORED_PLACES = {
+    "daily_return": 6,
+    "sma_20": 4,
+    "sma_50": 4,
+    "volatility_7d": 6,
+    "volatility_30d": 6,
+    "rsi": 3,
+}
+_DIFFERING_NUMBERS = ", ".join(
+    f"""CASE WHEN (e.{name} IS NULL) <> (s.{name} IS NULL)
+             OR abs(e.{name} - s.{name}) > 1.5e-{places} THEN '{name}' END"""
+    for name, places in _STORED_PLACES.items()
+)
+
+STORED_INDICATOR_AUDIT = f"""
+WITH {ALL_DAYS}, {STORED_INDICATORS}, warm_up AS (
+    FROM prices QUALIFY row_number() OVER (PARTITION BY index_id ORDER BY date) < 50
+), compared AS (
+    SELECT index_id, date,
+           CASE WHEN e.date IS NULL THEN 'orphan' WHEN s.date IS NULL THEN 'missing'
+                ELSE 'stale' END AS status,
+           CASE WHEN status = 'stale' THEN concat_ws(',', {_DIFFERING_NUMBERS},
+               CASE WHEN e.rsi_signal IS DISTINCT FROM s.rsi_signal THEN 'rsi_signal' END)
+           END AS differing_columns,
+           {", ".join(f"e.{name}" for name in _STORED_PLACES)}, e.rsi_signal
+    FROM indicators e FULL JOIN stored s USING (index_id, date)
+)
+FROM compared ANTI JOIN warm_up USING (index_id, date) WHERE differing_columns IS DISTINCT FROM ''
+"""
+
+VOLUME_OVERFLOWS = f"""
+WITH {PRICES}, {CURRENT_BARS}, volumes (source, series, grain, period_start, volume) AS (
+    SELECT 'raw_bars', index_name, 'day', date, volume FROM raw_bars
+    UNION SELECT 'vendor_bars', ticker, 'day', date, volume FROM vendor_bars
+    UNION SELECT 'vendor_bars', ticker, 'month', date_trunc('month', date)::DATE, sum(volume)
+          FROM current_bars WHERE isodow(date) <= 5 AND close IS NOT NULL GROUP BY ALL
+    UNION SELECT 'daily_ohlcv', index_id::VARCHAR, grain, date_trunc(grain, date)::DATE, sum(volume)
+          FROM (SELECT *, unnest(['week', 'month', 'year']) AS grain FROM prices) GROUP BY ALL
+)
+FROM volumes WHERE isfinite(volume) AND abs(volume) > pow(2, 63)
+"""

@@ -129,3 +129,8 @@ PARSED_LINES = r"""split_lines AS (
                     FOR field IN fields[2:6]]) THEN 'bad_number' END AS reason
     FROM split_lines
 )"""
+
+STORED_INDICATORS = f"""stored AS (
+    SELECT DISTINCT index_id, date, {finite(*INDICATOR_COLUMNS.split(", ")[:-1])}, rsi_signal
+    FROM technical_indicators
+)"""

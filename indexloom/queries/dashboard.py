@@ -91,6 +91,19 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, sizes).withColumn("data_through", F.lit(latest).cast("date"))
 
 
+def publish_view_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every view's closes, correlations and monthly returns as grids, and read them back."""
+    inputs, output = Inputs(spark, data_dir), OutputFolder(spark, fresh_folder(spark, "grids"))
+    stored = publishing.publish_view_grids(
+        inputs.index_dim, inputs.prices, inputs.dashboard_views, output
+    )
+    labelled = (
+        rows.select("view_id", F.lit(grid).alias("grid"), *rows.columns[1:])
+        for grid, rows in stored.items()
+    )
+    return reduce(DataFrame.union, labelled)
+
+
 def _viewed(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The whole price histories of the indexes that any view selects, and those selections."""
     selections = materialize(

@@ -123,3 +123,24 @@ REFRESH_DASHBOARD = " UNION ALL ".join(
         ("return_histogram", RETURN_HISTOGRAM),
     ]
 )
+
+PUBLISH_VIEW_GRIDS = f"""
+WITH {_VIEW_DAYS}, names AS (SELECT DISTINCT view_id, index_name FROM selected), growths AS (
+    SELECT view_id, strftime(date, '%Y') AS year, month(date) AS month, index_name,
+           product(1 + daily_return) - 1 AS growth
+    FROM selected GROUP BY ALL
+), cells (view_id, grid, row_label, column_label, value) AS (
+    SELECT view_id, 'close', date::VARCHAR, index_name, close FROM ({CLOSE_PERFORMANCE})
+    UNION ALL
+    SELECT view_id, 'correlation', index_a, index_b, {rounded("correlation", 4)}
+    FROM names a (view_id, index_a) JOIN names b (view_id, index_b) USING (view_id)
+    LEFT JOIN ({CORRELATION_MATRIX}) USING (view_id, index_a, index_b)
+    UNION ALL
+    SELECT view_id, 'monthly_return', year, printf('%02d', month), {rounded("avg(growth)", 6)}
+    FROM (SELECT DISTINCT view_id, year, unnest(range(1, 13)) AS month FROM growths)
+    LEFT JOIN growths USING (view_id, year, month) GROUP BY ALL
+)
+SELECT view_id, grid, row_label, list(column_label ORDER BY column_label) AS column_labels,
+       list(value ORDER BY column_label) AS cells
+FROM cells GROUP BY ALL
+"""

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indexloom.operators.dimension import with_names
+from indexloom.operators.restatement import total_scales
 from indexloom.operators.warehouse_audits import repair_outcome
 from indexloom.plans import loading, maintenance
 from indexloom.plans.workspace import Workspace
 from indexloom.runtime import fresh_folder
+from indexloom.schemas import BAR_VALUES, INDICATORS
 from indexloom.sources.inputs import Inputs
 from indexloom.sources.warehouse import Warehouse
 
@@ -17,6 +20,7 @@ def append_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the newly landed days, and return them with their continued indicators."""
     inputs, at = Inputs(spark, data_dir), Workspace(spark, fresh_folder(spark, "append"))
     loading.adopt(at.warehouse, inputs.index_dim, inputs.prices)
+    maintenance.save_state(at.warehouse)
     maintenance.append_new_days(at.warehouse, inputs.raw_bars, at.audit)
     return _closes_with_indicators(at.warehouse)
 
@@ -42,6 +46,30 @@ def recompute_restated_indicators(spark: SparkSession, data_dir: str) -> DataFra
     return stored.join(starts, "index_id").where(F.col("date") >= F.col("start")).drop("start")
 
 
+def batch_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the landed batch through both stored facts to the monthly summary, and return that."""
+    inputs, at = Inputs(spark, data_dir), Workspace(spark, fresh_folder(spark, "daily"))
+    loading.adopt(at.warehouse, inputs.index_dim, inputs.prices, inputs.indicators)
+    maintenance.save_summary(at.warehouse)
+    maintenance.merge_batch(at.warehouse, inputs.raw_bars, at.audit)
+    summary = at.warehouse.summary.read()
+    return with_names(summary, at.warehouse.indexes()).select("index_name", *summary.columns[1:])
+
+
+def readjust_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the vendor's pending adjustment steps, and return every price day with its scale."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse(spark, fresh_folder(spark, "readjust"))
+    loading.adopt(warehouse, inputs.index_dim, inputs.prices, inputs.indicators)
+    maintenance.readjust_history(warehouse, inputs.vendor_bars, inputs.universe)
+    return (
+        warehouse.prices.read()
+        .join(warehouse.indicators.read(), _DAY, "left")
+        .join(total_scales(warehouse.adjustments.read()), "index_id", "left")
+        .select(*_DAY, F.coalesce("scale", F.lit(1.0)).alias("scale"), *BAR_VALUES, *INDICATORS)
+    )
+
+
 def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the price fact without copies and orphans, and tell what that did to each id."""
     inputs, at = Inputs(spark, data_dir), Workspace(spark, fresh_folder(spark, "repair"))

@@ -1,6 +1,16 @@
 """The results of ``queries.maintenance`` in DuckDB SQL."""
 
-from indexloom.queries.common_sql import INDICATOR_COLUMNS, LAST_LANDED, PRICES, cleaned, indicators
+from indexloom.queries.audits_sql import ADJUSTMENT_EVENTS
+from indexloom.queries.common_sql import (
+    INDICATOR_COLUMNS,
+    LAST_LANDED,
+    MONTH,
+    PRICES,
+    STORED_INDICATORS,
+    cleaned,
+    indicators,
+    rounded,
+)
 
 _BATCH = f"""{PRICES}, {LAST_LANDED}, {cleaned("landed", "index_name")}, batch AS (
     SELECT index_id, date, open, high, low, close, volume
@@ -38,6 +48,32 @@ SELECT index_id, date, close, {INDICATOR_COLUMNS}
 FROM indicators JOIN starts USING (index_id) WHERE date >= first_change
 """
 
+BATCH_TO_SUMMARY = f"""
+WITH {STORED_INDICATORS}, fresh AS ({RECOMPUTE_RESTATED_INDICATORS}), days AS (
+    SELECT * EXCLUDE (close), true AS is_fresh FROM fresh
+    UNION ALL
+    SELECT *, false FROM stored ANTI JOIN fresh USING (index_id, date)
+)
+SELECT index_name, {MONTH} AS month, count(*) AS day_count,
+       {rounded("avg(volatility_30d)", 5)} AS avg_volatility,
+       {rounded("avg(daily_return)", 5)} AS avg_daily_return,
+       {rounded("sum(daily_return)", 4)} AS total_monthly_return, bool_or(is_fresh) AS is_refreshed
+FROM days JOIN index_dim USING (index_id) GROUP BY 1, 2
+"""
+
+READJUST_STORED_HISTORY = f"""
+WITH {PRICES}, {STORED_INDICATORS}, scales AS (
+    SELECT index_id, product(previous_factor / factor) AS product
+    FROM ({ADJUSTMENT_EVENTS}) step JOIN universe USING (ticker) JOIN index_dim USING (index_name)
+    WHERE step.date > (SELECT max(date) FROM prices WHERE index_id = index_dim.index_id)
+    GROUP BY index_id
+)
+SELECT index_id, date, coalesce(product, 1) AS scale, open * scale AS open, high * scale AS high,
+       low * scale AS low, close * scale AS close, volume, daily_return, sma_20 * scale AS sma_20,
+       sma_50 * scale AS sma_50, volatility_7d, volatility_30d, rsi, rsi_signal
+FROM prices LEFT JOIN stored USING (index_id, date) LEFT JOIN scales USING (index_id)
+"""
+
 REPAIR_DOUBLE_LOADS = """
 SELECT index_id, index_name, count(date) AS rows_before,
        if(index_name IS NULL, 0, count(DISTINCT date)) AS rows_after,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexloom.operators import episodes, indicators
+from indexloom.operators import backtest, episodes, indicators
 from indexloom.sources.inputs import Inputs
 
 
@@ -30,3 +30,11 @@ def return_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What indexes returned 1, 5 and 20 trading days after each kind of RSI signal."""
     return episodes.signal_forward_returns(indicators.with_rsi(Inputs(spark, data_dir).prices))
+
+
+def rsi_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each index on its stored RSI signal would have earned, beside holding it."""
+    inputs = Inputs(spark, data_dir)
+    return backtest.rsi_signal_backtest(
+        inputs.daily_ohlcv, inputs.technical_indicators, inputs.index_dim
+    )

@@ -1,6 +1,6 @@
 """The results of ``queries.signals`` in DuckDB SQL."""
 
-from indexloom.queries.common_sql import ALL_DAYS
+from indexloom.queries.common_sql import ALL_DAYS, REGISTERED_PRICES, STORED_INDICATORS
 
 RSI_EPISODES = f"""
 WITH {ALL_DAYS}, islands AS (
@@ -57,3 +57,27 @@ SELECT rsi_signal, horizon, count(*) AS day_count, avg(outcome) AS mean_return,
        count(*) FILTER (outcome > 0) / count(*) AS share_positive
 FROM outcomes WHERE rsi_signal IS NOT NULL AND outcome IS NOT NULL GROUP BY 1, 2
 """
+
+RSI_SIGNAL_BACKTEST = f"""
+WITH {REGISTERED_PRICES}, {STORED_INDICATORS}, calls AS (
+    FROM stored SEMI JOIN (FROM prices WHERE close > 0) USING (index_id, date)
+    WHERE rsi_signal IN ('Oversold', 'Overbought')
+), positions AS (
+    SELECT index_name, prices.date, close, coalesce(rsi_signal = 'Oversold', false) AS is_in
+    FROM prices ASOF LEFT JOIN calls USING (index_id, date) WHERE close > 0
+), moves AS (
+    SELECT *, lag(is_in, 1, false) OVER w AS was_in, close / lag(close) OVER w AS growth
+    FROM positions WINDOW w AS (PARTITION BY index_name ORDER BY date)
+), equities AS (
+    SELECT *, product(if(was_in, growth, 1)) OVER w AS equity,
+           arg_max(close, date) FILTER (is_in AND NOT was_in) OVER w AS paid
+    FROM moves WINDOW w AS (PARTITION BY index_name ORDER BY date)
+)
+SELECT index_name, count(*) FILTER (is_in AND NOT was_in) AS trade_count,
+       count(*) FILTER (was_in AND NOT is_in AND close > paid) AS winning_trades,
+       arg_max(is_in, date) AS is_open, arg_max(equity, date) AS final_equity,
+       arg_max(close, date) / arg_min(close, date) AS hold_equity,
+       min(100 * (equity / peak - 1)) AS max_drawdown_pct
+FROM (SELECT *, max(equity) OVER (PARTITION BY index_name ORDER BY date) AS peak FROM equities)
+GROUP BY index_name
+"""

@@ -34,11 +34,19 @@ DASHBOARD_VIEWS = "view_id bigint, index_names array<string>, period_code string
 RAW_FILE = f"{_DATED_PRICES}, volume double, index_name string"
 PROCESSED_FILE = f"{_DATED_PRICES}, volume bigint"
 FEATURE_FILE = f"{PROCESSED_FILE}, {_INDICATOR_FIELDS}"
+WARM_UP = "file_key string, date date, close double"
 
 # Warehouse.
 INDEX_DIM = "index_id bigint, index_name string, country string, category string"
 DAILY_OHLCV = f"index_id bigint, {PROCESSED_FILE}"
 TECHNICAL_INDICATORS = f"index_id bigint, date date, {_INDICATOR_FIELDS}"
+CLOSES = "index_id bigint, date date, close double"
+INDICATOR_STATE = f"{CLOSES}, carried_gain double, carried_movement double"
+MONTHLY_SUMMARY = (
+    "index_id bigint, month date, day_count bigint, avg_volatility double, "
+    "avg_daily_return double, total_monthly_return double, is_refreshed boolean"
+)
+ADJUSTMENTS = "index_id bigint, date date, scale double"
 
 
 def column_names(schema: str) -> list[str]:

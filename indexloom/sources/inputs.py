@@ -2,13 +2,15 @@
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from indexloom import schemas
-from indexloom.operators.cleaning import without_repeats
+from indexloom.operators.cleaning import with_finite_indicators, without_repeats
+from indexloom.operators.skew import has_hot_keys
 from indexloom.operators.slicers import latest_date
+from indexloom.sources import files
 
 
 @dataclass(frozen=True)
@@ -21,6 +23,10 @@ class Inputs:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
+    def _is_flooded(self, fact: str) -> bool:
+        path = f"{self.folder}/{fact}.parquet"
+        return _has_flooded_index(self.spark, path, files.modified_at(self.spark, path))
+
     @cached_property
     def vendor_bars(self) -> DataFrame:
         """Every delivery of the data vendor, with repeats and corrections."""
@@ -64,9 +70,26 @@ class Inputs:
     @cached_property
     def prices(self) -> DataFrame:
         """The price fact with each index and day once."""
-        return without_repeats(self.daily_ohlcv)
+        return without_repeats(self.daily_ohlcv, self._is_flooded("daily_ohlcv"))
+
+    @cached_property
+    def technical_indicators(self) -> DataFrame:
+        """The indicator fact as stored, which may hold copies and have drifted from the prices."""
+        return self._read("technical_indicators", schemas.TECHNICAL_INDICATORS)
+
+    @cached_property
+    def indicators(self) -> DataFrame:
+        """The indicator fact with each index and day once, and null for non-finite numbers."""
+        once = without_repeats(self.technical_indicators, self._is_flooded("technical_indicators"))
+        return with_finite_indicators(once)
 
     @cached_property
     def latest_date(self) -> dt.date | None:
         """The latest date in the price fact."""
         return latest_date(self.daily_ohlcv)
+
+
+@lru_cache(maxsize=32)
+def _has_flooded_index(spark: SparkSession, path: str, modified_at: int) -> bool:
+    """Counted once per session and state of a fact. The answer picks a plan, never a result."""
+    return has_hot_keys(spark.read.schema("index_id bigint").parquet(path), ["index_id"])

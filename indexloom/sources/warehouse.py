@@ -4,25 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexloom import schemas
-from indexloom.sources.tables import KeyedTable, by_period, read_parquet
+from indexloom.runtime import run_together
+from indexloom.sources import files
+from indexloom.sources.outputs import OutputFolder
+from indexloom.sources.partitioning import Partitioning, by_hash, by_period
+from indexloom.sources.tables import KeyedTable, read_parquet
 
 
 class Warehouse:
-    """Three Parquet tables under one folder.
+    """Three Parquet tables under one folder, and the side tables that their upkeep needs.
 
-    The facts are partitioned by ``grain`` of their date, which must stay the same for the life of
-    the warehouse.
+    The facts are partitioned by ``grain`` of their date and into ``buckets`` by index. Both are
+    fixed when a fact is first written, by default from its size; asking for others later fails.
+
+    Attributes:
+        warm_up: the closes that fed an index's first indicators but were not loaded as prices.
+        state: the end of each index's history, from which an append continues its indicators.
+        summary: the monthly figures of the indicator fact.
+        adjustments: the vendor's adjustment steps that have been applied to the facts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "year") -> None:
-        def fact(name: str, schema: str) -> KeyedTable:
-            keys = ("index_id", "date")
-            return KeyedTable(spark, f"{folder}/{name}", schema, keys, by_period("date", grain))
+    def __init__(
+        self, spark: SparkSession, folder: str, grain: str | None = None, buckets: int | None = None
+    ) -> None:
+        def table(name: str, schema: str, layout: Partitioning, day: str = "date") -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", schema, ("index_id", day), layout)
 
+        by_day, by_index = by_period("date", grain, "index_id", buckets), by_hash("index_id")
+        by_month = by_period("month", "year", "index_id", buckets=1)
         self.spark = spark
-        self.prices = fact("daily_ohlcv", schemas.DAILY_OHLCV)
-        self.indicators = fact("technical_indicators", schemas.TECHNICAL_INDICATORS)
+        self.prices = table("daily_ohlcv", schemas.DAILY_OHLCV, by_day)
+        self.indicators = table("technical_indicators", schemas.TECHNICAL_INDICATORS, by_day)
+        self.warm_up = table("warm_up_closes", schemas.CLOSES, by_index)
+        self.state = table("indicator_state", schemas.INDICATOR_STATE, by_index)
+        self.summary = table("monthly_summary", schemas.MONTHLY_SUMMARY, by_month, "month")
+        self.adjustments = table("applied_adjustments", schemas.ADJUSTMENTS, by_index)
         self._dimension_path = f"{folder}/index_dim"
+        self._journal = OutputFolder(spark, f"{folder}/journal")
+        self._journal_note = f"{folder}/journal/pending"
 
     def indexes(self) -> DataFrame:
         """The dimension as it is stored now."""
@@ -32,6 +51,11 @@ class Warehouse:
         """The two facts under their table names."""
         return {"daily_ohlcv": self.prices, "technical_indicators": self.indicators}
 
+    def closes(self) -> DataFrame:
+        """All closes that indicators rest on. A day may come twice, once with ``is_warm_up``."""
+        priced = self.prices.read().select("index_id", "date", "close", F.lit(False))
+        return self.warm_up.read().withColumn("is_warm_up", F.lit(True)).union(priced)
+
     def add_indexes(self, rows: DataFrame) -> None:
         """Append rows to the dimension. Stored rows are never changed."""
         columns = schemas.column_names(schemas.INDEX_DIM)
@@ -44,13 +68,41 @@ class Warehouse:
             ids = ids.union(fact.read().select("index_id"))
         return ids.agg(F.max("index_id")).first()[0] or 0
 
+    def forget_state(self, rows: DataFrame) -> None:
+        """Drop the state of the indexes in ``rows``, before their earlier closes are changed."""
+        if self.state.has_partitions():
+            self.state.replace(rows.select("index_id").distinct())
+
+    def upsert_together(self, **rows_by_table: DataFrame) -> None:
+        """Upsert into several tables, named by attribute, so that all or none take effect.
+
+        The rows go to a journal first. From then on only the journal is read, so they may depend on
+        the very values that they replace, and ``recover`` can finish the work after a stop.
+        """
+        self._journal.write_all({name: lambda r=rows: r for name, rows in rows_by_table.items()})
+        files.write_note(self.spark, self._journal_note, " ".join(rows_by_table))
+        self.recover()
+
+    def is_merging(self) -> bool:
+        """Whether a change has reached only some of the facts or of their partitions."""
+        is_journalled = bool(files.read_note(self.spark, self._journal_note))
+        return is_journalled or any(fact.is_merging() for fact in self.facts().values())
+
     def recover(self) -> None:
-        """Finish any merge that was interrupted."""
-        for fact in self.facts().values():
-            fact.recover()
+        """Finish any change that was interrupted."""
+        side_tables = (self.warm_up, self.state, self.summary, self.adjustments)
+        for table in (*self.facts().values(), *side_tables):
+            table.recover()
+        if names := files.read_note(self.spark, self._journal_note).split():
+            run_together(self.spark, *[lambda name=name: self._replay(name) for name in names])
+            files.write_note(self.spark, self._journal_note, "")
 
     def create_views(self) -> None:
         """Offer the tables to SQL as ``indexes``, ``daily_ohlcv`` and ``technical_indicators``."""
         self.indexes().createOrReplaceTempView("indexes")
         for name, fact in self.facts().items():
             fact.read().createOrReplaceTempView(name)
+
+    def _replay(self, name: str) -> None:
+        table = getattr(self, name)
+        table.upsert(read_parquet(self.spark, f"{self._journal.path}/{name}", table.schema))

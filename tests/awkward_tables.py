@@ -5,12 +5,15 @@ All names and prices are made up for the tests, and the corrupted CSV lines are
 
 import datetime as dt
 import math
+from functools import cache
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from indexloom import schemas
+from indexloom.queries import streams_sql
 from tests.support import HEADER, random_walk, weekdays
 
 ARROW_TYPES = {
@@ -80,6 +83,27 @@ def _daily_ohlcv():
     return rows + rows[::9] + [rows[200]] * 2000
 
 
+def _technical_indicators():
+    """Rounded indicators with gaps, copies, orphans, stale or non-finite numbers, odd labels."""
+    with duckdb.connect() as connection:
+        connection.register("daily_ohlcv", _table(schemas.DAILY_OHLCV, _daily_ohlcv()))
+        true_rows = connection.sql(streams_sql.DAILY_INDICATORS).order("1, 2").fetchall()
+    rows = []
+    for n, (index_id, date, *numbers, signal) in enumerate(true_rows):
+        stored = [
+            value and round(value, places) for value, places in zip(numbers, (6, 4, 4, 6, 6, 3))
+        ]
+        if n % 41 == 0:
+            stored[n % 6] = [None, math.nan, math.inf, 0.125, 0.000015][n % 5]
+        if n % 29 == 0:
+            signal = [None, "", "oversold", "Overbought ", "Oversold", "Overbought"][n % 6]
+        if n % 97 == 0:
+            date += dt.timedelta(days=5 - date.weekday())
+        if n % 53 and index_id != 11:
+            rows.append((index_id, date, *stored, signal))
+    return rows + rows[::7] + [(12, *rows[300][1:]), (77, *rows[300][1:])]
+
+
 def _dirty_bars(start, count, seed):
     """Bars on calendar days with gaps, non-finite numbers, empty bars and repeated dates."""
     rng = np.random.default_rng(seed)
@@ -168,6 +192,7 @@ def _csv_lines():
     return [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
 
 
+@cache
 def _tables():
     listed = [NAMES[1], NAMES[2], NAMES[3], NAMES[4], NAMES[13], *ODD_NAMES]
     keys = {_key(name) for name in listed} | {"Of_49", "Of_50", "Header_only", "Of 49", "No_file"}
@@ -175,6 +200,7 @@ def _tables():
     everything = list(NAMES.values())
     return {
         "daily_ohlcv": (schemas.DAILY_OHLCV, _daily_ohlcv()),
+        "technical_indicators": (schemas.TECHNICAL_INDICATORS, _technical_indicators()),
         "raw_bars": (schemas.LANDED_BARS, _raw_bars()),
         "vendor_bars": (schemas.VENDOR_DELIVERY, _vendor_bars()),
         "csv_lines": (schemas.CSV_LINES, _csv_lines()),
@@ -207,11 +233,16 @@ def _tables():
     }
 
 
-def write(folder, with_rows=True):
-    """Write all input tables, with their rows in no particular order."""
+def _table(schema, rows):
+    fields = [field.split() for field in schema.split(",")]
+    arrow_schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    np.random.default_rng(0).shuffle(records)
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
+def write(folder, with_rows=True, **given):
+    """Write all input tables, with their own or the ``given`` rows in no particular order."""
     for name, (schema, rows) in _tables().items():
-        fields = [field.split() for field in schema.split(",")]
-        arrow_schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
-        records = [dict(zip(arrow_schema.names, row)) for row in rows if with_rows]
-        np.random.default_rng(0).shuffle(records)
-        pq.write_table(pa.Table.from_pylist(records, arrow_schema), folder / f"{name}.parquet")
+        table = _table(schema, given.get(name, rows if with_rows else []))
+        pq.write_table(table, folder / f"{name}.parquet")

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -21,6 +22,7 @@ TABLES = (
     "raw_bars",
     "index_dim",
     "daily_ohlcv",
+    "technical_indicators",
     "dashboard_views",
 )
 MONDAY = dt.date(2024, 1, 1)
@@ -107,9 +109,9 @@ def run_despite_stops(job):
         return
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=TABLES):
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
@@ -122,9 +124,12 @@ def assert_same_rows(actual, expected, ordered=False, tolerance=1e-9):
     assert actual.num_rows == expected.num_rows
     if not ordered:
         fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-        order = [(field.name, "ascending") for field in fields]
+        order = [(field.name, "ascending") for field in fields if not pa.types.is_list(field.type)]
         actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_list(found.type):
+            assert pc.list_value_length(found).equals(pc.list_value_length(wanted)), name
+            found, wanted = pc.list_flatten(found), pc.list_flatten(wanted)
         if pa.types.is_floating(found.type):
             assert found.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(found, wanted, rtol=tolerance, atol=1e-12, err_msg=name)

@@ -3,7 +3,7 @@
 import pytest
 
 from indexloom.cli import main
-from indexloom.queries import analyses_sql, audits_sql, streams_sql
+from indexloom.queries import analyses_sql, audits_sql, maintenance_sql, streams_sql
 from tests.support import assert_same_rows, run_sql
 
 
@@ -26,6 +26,17 @@ def test_an_adopted_warehouse_serves_analyses_and_sql(run, spark, awkward_dir, t
     assert signals.startswith("index_name,date,rsi,rsi_signal,highlight\n")
 
 
+def test_a_merge_keeps_the_grain_of_the_warehouse(run, spark, awkward_dir, tmp_path):
+    run("adopt", "--grain", "month", "--buckets", "2")
+    with pytest.raises(ValueError, match="has grain month"):
+        run("merge", "--grain", "year")
+    run("merge")
+    merged = run_sql(maintenance_sql.UPSERT_RESTATED_BARS, awkward_dir).drop("action")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/warehouse/daily_ohlcv").drop("period"), merged)
+    run("audit")
+    assert spark.read.parquet(f"{tmp_path}/audit/stored_indicators").isEmpty()
+
+
 def test_a_ready_made_query_is_stored_under_its_name(run, spark, awkward_dir, tmp_path):
     run("query", "audits.stale_price_runs")
     stored = spark.read.parquet(f"{tmp_path}/results/stale_price_runs")
@@ -42,5 +53,5 @@ def test_an_unknown_query_is_a_usage_error(run, capsys, name):
 def test_a_stream_catches_up_with_its_inbox(run, spark, awkward_dir, tmp_path):
     spark.read.parquet(f"{awkward_dir}/daily_ohlcv.parquet").write.parquet(f"{tmp_path}/inbox")
     run("stream", "rsi-alerts", "--inbox", f"{tmp_path}/inbox")
-    alerts = spark.read.parquet(f"{tmp_path}/streams/rsi-alerts/alerts")
+    alerts = spark.read.parquet(f"{tmp_path}/streams/rsi-alerts/alerts").drop("batch")
     assert_same_rows(alerts, run_sql(streams_sql.RSI_ALERTS, awkward_dir))
