@@ -10,6 +10,7 @@ never returned.
 """
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,12 +47,10 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def extract(html: str) -> str:
     """The main text of one page."""
     nodes = measure(html)
-    peak = max(nodes, key=lambda node: -1 if node.is_furniture else node.density_sum)
-    path = [peak]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    peak = max(_contenders(nodes), key=lambda node: node.density_sum)
+    path = _path_to_body(peak)
     threshold = min(node.density for node in path)
-    core = next((node for node in path if node.tag == "article"), peak)
+    core = _enclosing_article(peak) or peak
     beside = {node.parent: node for node in path}
 
     chosen, blocks = {core}, []
@@ -110,6 +109,28 @@ def _composite_density(node: Node, page_link_share: float) -> float:
     return chars / tags * math.log(plainness) / math.log(math.log(links + math.e))
 
 
+def _contenders(nodes: list[Node]) -> Iterator[Node]:
+    """All but furniture, within the article element around the headline if there is one."""
+    plain = [node for node in nodes if not node.is_furniture]
+    headline = next((node for node in plain if node.tag == "h1"), plain[0])
+    inside = {_enclosing_article(headline) or plain[0]}
+    for node in plain:
+        if node in inside or node.parent in inside:
+            inside.add(node)
+            yield node
+
+
+def _path_to_body(node: Node) -> list[Node]:
+    path = [node]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
+def _enclosing_article(node: Node) -> Node | None:
+    return next((outer for outer in _path_to_body(node) if outer.tag == "article"), None)
+
+
 def _is_menu(node: Node) -> bool:
     is_prose = node.tag in _PROSE_TAGS or node.parent.tag in _PROSE_TAGS
     return not is_prose and node.link_tags > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars

@@ -107,11 +107,24 @@ def with_spans(docs: DataFrame, learnt: Bootstrap) -> DataFrame:
     on the text alone, so ids may be null or repeated; an empty table stays empty. Other columns
     are kept, unless they have the name of an added one.
     """
+    found = unused_name()
+    return with_fields(_with_found(docs, learnt, found), F.col(found)).drop(found)
+
+
+def redact(docs: DataFrame, learnt: Bootstrap) -> DataFrame:
+    """The same rows and columns, with ``<KIND>`` in ``text`` for every span; null stays null."""
+    found = unused_name()
+    rewritten = spans.redacted(F.col("text"), F.col(found)["spans"])
+    return _with_found(docs, learnt, found).withColumn("text", rewritten).drop(found)
+
+
+def _with_found(docs: DataFrame, learnt: Bootstrap, name: str) -> DataFrame:
+    """Add a struct of ``format_spans`` and ``spans`` under ``name``."""
     key, extra, formats = unused_name(), unused_name(), unused_name()
-    unseen = learnt.identifiers.where(F.isnull(spans.format_of(F.col("value"))))
+    unseen = save(learnt.identifiers.where(F.isnull(spans.format_of(F.col("value")))))
     span = spans.span(F.col("kind"), F.col("start"), F.col("end"))
-    found = save(
-        salted_join(learnt.mentions, save(unseen), "value", spread_by=["text_key", "start"])
+    extras = save(
+        salted_join(learnt.mentions, unseen, "value", spread_by=["text_key", "start"])
         .groupBy(F.col("text_key").alias(key))
         .agg(F.collect_set(span).alias(extra))
     )
@@ -128,15 +141,7 @@ def with_spans(docs: DataFrame, learnt: Bootstrap) -> DataFrame:
         F.col(formats).alias("format_spans"),
         spans.in_order(F.concat(formats, added)).alias("spans"),
     )
-    return with_fields(keyed.join(found, key, "left"), both).drop(key, extra, formats)
-
-
-def redact(docs: DataFrame, learnt: Bootstrap) -> DataFrame:
-    """The same rows and columns, with ``<KIND>`` in ``text`` for every span; null stays null."""
-    row = unused_name()
-    marked = with_spans(docs.select(F.struct("*").alias(row), "doc_id", "text"), learnt)
-    rewritten = F.col(row).withField("text", spans.redacted(F.col("text"), F.col("spans")))
-    return marked.select(rewritten.alias(row)).select(f"{row}.*")
+    return keyed.join(extras, key, "left").withColumn(name, both).drop(key, extra, formats)
 
 
 def _text_key(text: Column) -> Column:
