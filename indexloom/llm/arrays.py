@@ -86,8 +86,9 @@ class Ragged(NamedTuple):
 
     def to_binary(self) -> pa.Array:
         """The bytes of each row as an Arrow column."""
-        buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.lengths), buffers).cast(pa.binary())
+        buffers = [None, *map(pa.py_buffer, [self.bounds * self.values.itemsize, self.values])]
+        rows = pa.Array.from_buffers(pa.large_binary(), len(self.lengths), buffers)
+        return rows.cast(pa.binary())
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -81,7 +81,8 @@ class CapFilters:
         owners, spare = np.arange(len(points)), leeway
         directions = np.zeros(len(points), np.int64)
         for block, top in zip(scores, best):
-            rows, words = np.divmod(np.flatnonzero(block >= (top - leeway)[:, None]), block.shape[1])
+            is_promising = block >= (top - leeway)[:, None]
+            rows, words = np.divmod(np.flatnonzero(is_promising), block.shape[1])
             options = Ragged(words, np.bincount(rows, minlength=len(points))).take(owners)
             parents = options.owners
             owners = owners[parents]

@@ -58,11 +58,11 @@ def similar_vectors(
     items = vectors.select("digest", "vec_id", "copies")
     results = save(links.with_components(items, "vec_id", summaries).drop("vec_id"))
 
-    ids = rows.select("vec_id", "digest")
+    usable, unusable = rows.where(is_usable), rows.where(~is_usable)
     component_id = F.coalesce("component_id", "vec_id")
     return (
-        salted_join(ids.where(is_usable), results, "digest", spread_by=["vec_id"], counted_in="copies")
-        .unionByName(ids.where(~is_usable), allowMissingColumns=True)
+        salted_join(usable, results, "digest", spread_by=["vec_id"], counted_in="copies")
+        .unionByName(unusable, allowMissingColumns=True)
         .select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),

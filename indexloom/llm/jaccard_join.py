@@ -215,11 +215,9 @@ def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
             found = (_search_group(*row, percent) for row in rows)
             yield links.as_batch([summary for summary in found if summary is not None])
 
-    return (
-        own.select("members", "union")
-        .mapInArrow(search, links.SUMMARY)
-        .unionByName(foreign.select("queries", "members", "union").mapInArrow(search, links.SUMMARY))
-    )
+    within = own.select("members", "union").mapInArrow(search, links.SUMMARY)
+    across = foreign.select("queries", "members", "union").mapInArrow(search, links.SUMMARY)
+    return within.unionByName(across)
 
 
 class _Sets(NamedTuple):

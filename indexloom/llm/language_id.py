@@ -95,7 +95,7 @@ def fit(
 def with_language(
     docs: DataFrame, model: LanguageModel | None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add ``lang_pred``, its calibrated probability ``score`` and ``rejected``, from ``text`` alone.
+    """Add ``lang_pred``, its probability ``score`` and ``rejected``, from ``text`` alone.
 
     A text is rejected if its score is below ``min_score``; it still gets the likeliest language,
     and of equally likely ones the first by name. A null text or one without a letter is ``und``

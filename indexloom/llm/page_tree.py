@@ -65,7 +65,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of any markup, however broken; the first is the body, and parents come first."""
     builder = _Builder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\ufeff"))
     builder.finish()
     return builder.nodes
 

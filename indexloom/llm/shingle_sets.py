@@ -15,7 +15,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.llm.arrays import Ragged, chunked_udf, chunks, hash_words, run_starts, shingles, struct
+from indexloom.llm.arrays import (
+    Ragged,
+    chunked_udf,
+    chunks,
+    hash_words,
+    run_starts,
+    shingles,
+    struct,
+)
 from indexloom.llm.frames import save
 from indexloom.operators.skew import salted_join
 from indexloom.runtime import task_count
@@ -26,7 +34,7 @@ _SHARED = _SEVERAL = 0
 
 
 def profile(texts: DataFrame, width: int) -> DataFrame:
-    """Per ``doc_id``: ``text_hash``, its set's ``size`` and ``digest``, and a short ``tag`` of it."""
+    """Per ``doc_id``: ``text_hash``, and its set's ``size``, ``digest`` and shorter ``tag``."""
 
     def describe(chunk: pa.Array) -> pa.Array:
         sets = _sets(chunk, width)

@@ -86,7 +86,9 @@ class TokenAutomaton:
     trie: LabelTrie
 
     @classmethod
-    def compile(cls, labels: Sequence[bytes], merges: Sequence[tuple[int, int]]) -> "TokenAutomaton":
+    def compile(
+        cls, labels: Sequence[bytes], merges: Sequence[tuple[int, int]]
+    ) -> "TokenAutomaton":
         """The automaton for tokens with these labels by id, and pairs of ids in merge order."""
         made, triples = _merge_results(labels, merges)
         columns, widths = _number_columns(len(labels), triples)
@@ -160,8 +162,8 @@ class TokenAutomaton:
         is_dead_end: memoryview,
     ) -> None:
         """The steps of ``encode`` for one word, so that a very long one is not slow."""
-        lengths, shorter, gaps = self.labels.lengths.data, self.trie.shorter_token.data, self.gaps.data
-        targets, columns = self.targets.data, self.columns.data
+        lengths, shorter = self.labels.lengths.data, self.trie.shorter_token.data
+        targets, columns, gaps = self.targets.data, self.columns.data, self.gaps.data
         while True:
             while token == NO_TOKEN:
                 is_dead_end[at - 1] = True

@@ -38,11 +38,11 @@ class Tokenizer:
         _require_plain_byte_bpe(spec)
         hidden = [byte for byte in range(0x100) if byte not in _PRINTABLE_BYTES]
         unhide = dict(enumerate(hidden, 0x100))
-        vocabulary = spec["model"]["vocab"]
+        vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
         specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         labels = {id_: text.translate(unhide).encode("latin-1") for text, id_ in vocabulary.items()}
         labels |= {id_: label for label, id_ in specials.items()}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
         automaton = TokenAutomaton.compile(
             [labels.get(id_, b"") for id_ in range(max(labels) + 1)],
             [(vocabulary[left], vocabulary[right]) for left, right in pairs],

@@ -28,6 +28,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from indexloom.llm import warc_records
 from indexloom.llm.arrays import CHUNK_SIZE, chunks
@@ -41,15 +42,17 @@ SUFFIX = ".warc.gz"
 INDEX_SUFFIX = ".idx"
 INDEX = "offset bigint, length bigint, record_type string, record_id string, url string"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD = {
-    "page_id": (pa.int64(), "bigint"),
-    "url": (pa.string(), "string"),
-    "record_type": (pa.string(), "string"),
-    "refers_to": (pa.int64(), "bigint"),
-    "payload_bytes": (pa.int64(), "bigint"),
-    "payload_digest": (pa.string(), "string"),
-    "payload": (pa.binary(), "binary"),
-}
+_REPORT = pa.schema({"source": "string", "path": "string", "records": "int64", "error": "string"})
+_RECORD = pa.schema(
+    {
+        "page_id": "int64",
+        "url": "string",
+        "record_type": "string",
+        "refers_to": "int64",
+        "payload_bytes": "int64",
+        "payload_digest": "string",
+    }
+)
 
 
 def write_pages(
@@ -97,20 +100,19 @@ def normalise(archives: DataFrame, folder: str, level: int = 1) -> DataFrame:
     """
     spark = archives.sparkSession
     target = files.to_uri(spark, folder)
-    schema = pa.schema({"source": "string", "path": "string", "records": "int64", "error": "string"})
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             reports = [_rewrite(source, target, level) for source in batch["path"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(reports, schema)
+            yield pa.RecordBatch.from_pylist(reports, _REPORT)
 
     paths = archives.select("path").dropna().distinct()
     dealt = paths.repartitionByRange(4 * task_count(spark), "path")
-    return save(dealt.mapInArrow(rewrite, "source string, path string, records long, error string"))
+    return save(dealt.mapInArrow(rewrite, from_arrow_schema(_REPORT)))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``INDEX`` columns of all records in a normalised folder, with their archive's ``path``."""
+    """Each record of a normalised folder: its archive's ``path`` and the ``INDEX`` columns."""
     if not files.exists(spark, folder):
         return spark.createDataFrame([], f"path string, {INDEX}")
     entries = spark.read.json(folder, INDEX, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
@@ -125,8 +127,7 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     ``payload_digest`` (hex SHA-1) and, if wanted, ``payload``. Size and digest are measured on the
     bytes read. A revisit has no payload, so they are those that it declares for its response.
     """
-    names = [name for name in _RECORD if with_payload or name != "payload"]
-    schema = pa.schema({name: _RECORD[name][0] for name in names})
+    schema = _RECORD.append(pa.field("payload", pa.binary())) if with_payload else _RECORD
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
@@ -141,8 +142,7 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    columns = ", ".join(f"{name} {_RECORD[name][1]}" for name in names)
-    return index.select("path", "offset", "length").mapInArrow(fetch, columns)
+    return index.select("path", "offset", "length").mapInArrow(fetch, from_arrow_schema(schema))
 
 
 def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -150,7 +150,8 @@ def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payloads = pages.select(
         F.col("page_id").cast("bigint"), "url", or_empty("html").cast("binary").alias("payload")
     ).withColumn("digest", F.sha1("payload"))
-    large = save(payloads.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest"))
+    is_large = F.length("payload") >= min_revisit_bytes
+    large = save(payloads.where(is_large).select("page_id", "digest"))
     responses = save(
         large.groupBy("digest")
         .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
