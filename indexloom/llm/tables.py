@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indexloom.llm.tokenization import Tokenizer
 
@@ -16,8 +17,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The columns in ``SCHEMAS`` of one table. Numbers keep the width they were stored with."""
+    fields = (field.split() for field in SCHEMAS[name].split(","))
+    columns = (F.col(column).cast(kind) if kind == "string" else column for column, kind in fields)
+    return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns)
 
 
 def tokenizer_path(folder: str | None = None) -> str:

@@ -69,6 +69,15 @@ def test_odd_rows(spark):
     assert sorted(found.collect()) == alone + [(n, 2, 30, n == 30) for n in (30, 31, 32)]
 
 
+def test_a_table_of_doubles_is_compared_in_full_precision(spark, tmp_path):
+    angles = {1: 0.0, 2: math.acos(0.98 + 1e-12), -2: -math.acos(0.98 - 1e-12)}
+    rows = [(n, [math.cos(angle), math.sin(angle)], 7) for n, angle in angles.items()]
+    table = spark.createDataFrame(rows, "vec_id int, embedding array<double>, label bigint")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.near_duplicate_embeddings(spark, str(tmp_path))
+    assert sorted(found.collect()) == [(-2, 0, -2, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert embedding_dedup.similar_vectors(embeddings(spark, [])).collect() == []
 
