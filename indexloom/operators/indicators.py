@@ -126,11 +126,10 @@ def history_ends(closes: DataFrame, key: str = "index_id") -> DataFrame:
     )
 
 
-def warm_up_closes(bars: DataFrame, key: str = "index_id") -> DataFrame:
-    """The closes of the rows that ``trim_warm_up`` drops from filled series."""
-    closes = bars.select(key, "date", "close").where(F.isnotnull("close"))
-    numbered = closes.withColumn("row", F.row_number().over(by_date(key)))
-    return numbered.where(F.col("row") <= WARM_UP_ROWS).drop("row")
+def warm_up_closes(features: DataFrame, key: str = "index_id") -> DataFrame:
+    """The closes of the rows that ``trim_warm_up`` drops."""
+    is_dropped = F.isnull(f"sma_{max(AVERAGE_WINDOWS)}")
+    return features.where(is_dropped & F.isnotnull("close")).select(key, "date", "close")
 
 
 def trim_warm_up(features: DataFrame) -> DataFrame:

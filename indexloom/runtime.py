@@ -12,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
+# Takes an action whose result nothing waits for, and runs it now or later.
+Defer = Callable[[Callable[[], object]], None]
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -112,3 +114,32 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def run_now(action: Callable[[], object]) -> None:
+    """The ``Defer`` that does not wait."""
+    action()
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Defer]:
+    """A function that queues actions to run in order while the block goes on.
+
+    The block ends when they all have. After one that fails none is run, and its error is raised.
+    """
+    queued = []
+
+    def defer(action: Callable[[], object]) -> None:
+        earlier = queued[-1:]
+
+        def run_in_turn() -> None:
+            for one in earlier:
+                one.result()
+            action()
+
+        queued.append(pool.submit(inheritable_thread_target(spark)(run_in_turn)))
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield defer
+    for action in queued:
+        action.result()

@@ -25,6 +25,12 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On a local disk Hadoop would put a checksum beside every file, which is slow and makes a file
+# unreadable once it has been corrected by hand.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _PREFIX = "file_name="
 _LONGEST_NAME_BYTES = 255 - len(_PREFIX)
 # A glob for the names that leave the prefix at some letter, or end before it does.
@@ -119,7 +125,8 @@ class SeriesFolder:
         def save(table: DataFrame, mode: str, header: bool) -> None:
             scope = "dynamic" if keep_others else "static"
             writer = table.write.mode(mode).option("partitionOverwriteMode", scope)
-            writer.options(**CSV_DIALECT).partitionBy("file_name").csv(self.path, header=header)
+            writer = writer.options(**CSV_DIALECT, **_NO_LOCAL_CHECKSUMS)
+            writer.partitionBy("file_name").csv(self.path, header=header)
 
         with cached(rows.repartition("file_key")) as series:
             ordered = series.select(file_name, *columns).sortWithinPartitions("file_name", "date")
@@ -164,7 +171,8 @@ class SeriesFolder:
             .withColumn("file_name", _stored_name(F.col("file_name")))
             .orderBy("file_name", "line_no")
             .drop("line_no")
-            .write.partitionBy("file_name")
+            .write.options(**_NO_LOCAL_CHECKSUMS)
+            .partitionBy("file_name")
             .text(self.path)
         )
         self._keep_long_names(starts.select(F.col("file_name").alias("full_name")))
