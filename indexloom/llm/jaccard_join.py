@@ -63,12 +63,11 @@ def similar_documents(
     members = save(_with_family(shingle_sets.shared_shingles(texts, sets, width, percent), percent))
 
     load = F.greatest(F.count("*") / group_sets, F.sum("n_tokens") / GROUP_TOKENS)
-    if count_links:
-        members = members.withColumn("leader", F.lit(None).cast("bigint"))
-    else:
-        members = _with_leader(members, load, percent)
-    groups = save(_groups(members, load))
-    summaries = save(_open_groups(groups, percent).unionByName(_leader_links(groups)))
+    leads = _leads(members, load)
+    leads = leads.limit(0) if count_links else save(leads)
+    groups = save(_groups(_with_leader(members, leads, percent), load, percent))
+    pairs, settled = _group_pairs(groups, leads, percent)
+    summaries = save(_open_groups(groups, pairs, percent).unionByName(settled))
 
     results = save(links.with_components(sets, "doc_id", summaries)).select(
         "digest", "copies", "component_id", "n_links"
@@ -114,96 +113,127 @@ def _with_family(sets: DataFrame, percent: int) -> DataFrame:
     """Give each set its ``family``, a token that its near copies are likely to pick too.
 
     It is the least of the tokens about as common as the set's median one, which passes over both
-    boilerplate and the set's own edits. ``n_probes`` is how many of its rarest tokens it takes to
-    be sure of one that any similar set has among its own.
+    boilerplate and the set's own edits. Of two similar sets, the ``n_probes`` rarest tokens of the
+    larger always include one of the ``n_keys`` rarest of the smaller.
     """
     n_tokens = F.size("shared")
     median = F.col("shared")[(n_tokens / 2).cast("int")]["holders"]
     typical = F.filter("shared", lambda one: one["holders"].between(median / 2, median * 2))
-    needed = F.floor((percent * F.col("size") + 99) / 100)
+
+    def prefix(least_overlap: Column) -> Column:
+        return F.greatest(n_tokens - F.ceil(least_overlap) + 1, F.lit(0)).cast("int")
+
     return sets.withColumn("typical", typical["token"]).select(
         "doc_id",
         "copies",
         "size",
         F.col("shared.token").alias("tokens"),
         n_tokens.alias("n_tokens"),
-        (n_tokens - needed + 1).cast("int").alias("n_probes"),
+        prefix(percent * F.col("size") / 100).alias("n_probes"),
+        prefix(2 * percent * F.col("size") / (100 + percent)).alias("n_keys"),
         F.array_min("typical").alias("family"),
         (F.size("typical") * 2 - F.col("size")).alias("typicality"),
     )
 
 
-def _with_leader(members: DataFrame, load: Column, percent: int) -> DataFrame:
-    """In a family too large for one group, name its most typical set as ``leader`` where they link.
-
-    Sets with the same leader are in one component already and need not meet. That keeps the work
-    linear even if a third of the corpus are near copies of one text.
-    """
-    leaders = save(
+def _leads(members: DataFrame, load: Column) -> DataFrame:
+    """The most typical set, as ``lead``, of each ``family`` that is too large for one group."""
+    best = (
         members.groupBy("family")
         .agg(load.alias("load"), F.max(F.struct("typicality", "doc_id")).alias("best"))
         .where(F.col("load") > 1)
         .select("best.doc_id")
     )
-    if not leaders.count():
-        return members.withColumn("leader", F.lit(None).cast("bigint"))
-    leads = members.join(leaders, "doc_id").select("family", F.struct(*_MEMBER).alias("lead"))
-    overlap = F.size(F.array_intersect("tokens", "lead.tokens")).cast("bigint")
-    follows = _is_similar(overlap, F.col("size"), F.col("lead.size"), percent)
+    return members.join(best, "doc_id").select("family", F.struct(*_MEMBER).alias("lead"))
+
+
+def _are_linked(one: Column, other: Column, percent: int) -> Column:
+    overlap = F.size(F.array_intersect(one["tokens"], other["tokens"])).cast("bigint")
+    return _is_similar(overlap, one["size"], other["size"], percent).eqNullSafe(True)
+
+
+def _with_leader(members: DataFrame, leads: DataFrame, percent: int) -> DataFrame:
+    """Add ``leader``, the id of the family's lead, to the sets that link with it.
+
+    Sets with the same leader are in one component already and need not meet. That keeps the work
+    linear even if a third of the corpus are near copies of one text.
+    """
+    follows = _are_linked(F.struct(*_MEMBER), F.col("lead"), percent)
     return (
-        salted_join(members, save(leads), "family", spread_by=["doc_id"], how="left")
+        salted_join(members, leads, "family", spread_by=["doc_id"], how="left")
         .withColumn("leader", F.when(follows, F.col("lead.doc_id")))
         .drop("lead")
     )
 
 
-def _groups(members: DataFrame, load: Column) -> DataFrame:
+def _groups(members: DataFrame, load: Column, percent: int) -> DataFrame:
     """The token-group matrix: per group its members, their ``union`` and their rarest tokens.
 
-    Groups with one leader form one ``unit``; any other group is a unit by itself.
+    Groups with one leader form one ``unit``; any other group is a unit by itself. ``reach`` is the
+    size of the largest set that a member could link with if they shared all its shared tokens.
     """
     kin = members.withColumn("is_led", F.isnotnull("leader"))
-    tokens = F.col("members.tokens")
-    probes = F.transform("members", lambda one: F.slice(one["tokens"], 1, one["n_probes"]))
+
+    def rarest(count: str) -> Column:
+        each = F.transform("members", lambda one: F.slice(one["tokens"], 1, one[count]))
+        return F.array_distinct(F.flatten(each))
+
+    def reach(one: Column) -> Column:
+        return F.floor(F.size(one["tokens"]) * (100.0 + percent) / percent) - one["size"]
+
     return (
         with_parts(kin, ["family", "is_led"], load, spread_by=["doc_id"])
         .repartition("family", "leader", "part")
         .groupBy("family", "leader", "part")
-        .agg(F.collect_list(F.struct(*_MEMBER, "n_probes")).alias("members"))
+        .agg(F.collect_list(F.struct(*_MEMBER, "n_probes", "n_keys")).alias("members"))
         .withColumn("group", F.array_min("members.doc_id"))
         .select(
             "group",
             "leader",
             F.coalesce("leader", "group").alias("unit"),
             "members",
-            F.sort_array(F.array_distinct(F.flatten(tokens))).alias("union"),
-            F.array_distinct(F.flatten(probes)).alias("probes"),
+            F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union"),
+            rarest("n_probes").alias("probes"),
+            rarest("n_keys").alias("keys"),
+            F.array_min("members.size").alias("least_size"),
+            F.array_max(F.transform("members", reach)).alias("reach"),
         )
     )
 
 
-def _leader_links(groups: DataFrame) -> DataFrame:
-    return groups.where(F.isnotnull("leader")).select(
-        F.col("leader").alias("a"),
-        F.explode("members.doc_id").alias("b"),
-        F.lit(0).cast("bigint").alias("links"),
-    )
+def _group_pairs(groups: DataFrame, leads: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs of ``asking`` and ``group`` worth bounding, and the links that leaders settle."""
 
+    def lead_of(side: str) -> DataFrame:
+        return leads.select(F.col("lead.doc_id").alias(side), F.col("lead").alias(f"lead_{side}"))
 
-def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
-    """Query every group with its own sets, and with those of groups that share a rare token."""
-    cells = groups.select("unit", F.explode("probes").alias("token")).distinct()
-    units = groups.select("unit", "group")
-    pairs = (
-        cells.join(cells.withColumnRenamed("unit", "asking_unit"), "token")
-        .where(F.col("asking_unit") < F.col("unit"))
-        .select("asking_unit", "unit")
+    probes = groups.select(F.col("unit").alias("a"), F.explode("probes").alias("token")).distinct()
+    keys = groups.select(F.col("unit").alias("b"), F.explode("keys").alias("token")).distinct()
+    units = save(
+        probes.join(keys, "token")
+        .where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
-        .join(units, "unit")
-        .join(units.toDF("asking_unit", "asking"), "asking_unit")
+        .join(lead_of("a"), "a", "left")
+        .join(lead_of("b"), "b", "left")
+        .select("a", "b", _are_linked(F.col("lead_a"), F.col("lead_b"), percent).alias("are_one"))
+    )
+    sized = groups.select("unit", "group", "least_size", "reach")
+    pairs = (
+        units.where(~F.col("are_one"))
+        .join(sized.toDF("a", "asking", "asking_size", "asking_reach"), "a")
+        .join(sized.withColumnRenamed("unit", "b"), "b")
+        .where("asking_size <= reach AND least_size <= asking_reach")
     )
+    followers = groups.where(F.isnotnull("leader")).select("leader", F.explode("members.doc_id"))
+    settled = units.where("are_one").select("a", "b").union(followers)
+    return save(pairs.select("asking", "group")), settled.withColumn("links", F.lit(0))
+
+
+def _open_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Query every group without a leader with its own sets, and each pair's with the other's."""
     asking = groups.select(F.col("group").alias("asking"), F.col("members").alias("queries"))
-    foreign = save(pairs.select("asking", "group")).join(asking, "asking").join(groups, "group")
+    foreign = pairs.join(asking, "asking").join(groups, "group")
     own = groups.where(F.isnull("leader") & (F.size("members") > 1))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

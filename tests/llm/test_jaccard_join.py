@@ -62,6 +62,24 @@ def test_families_cut_into_many_groups(spark, families, many_partitions, monkeyp
     assert by_id(found) == {id_: row[: 3 + count_links] for id_, row in expected.items()}
 
 
+def test_a_flood_of_near_copies_or_of_one_passage_opens_few_groups(spark, monkeypatch):
+    rng, base, passage = random.Random(0), words(60, 0), words(84, 1)
+    copies = [edited(base, 1, rng) for _ in range(1500)] + [base]
+    quoting = [passage + [f"own{n}x{at}" for at in range(20)] for n in range(1500)]
+    sizes, open_groups = [], jaccard_join._open_groups
+
+    def counted(groups, pairs, percent):
+        sizes.extend([groups.count(), pairs.count()])
+        return open_groups(groups, pairs, percent)
+
+    monkeypatch.setattr(jaccard_join, "_open_groups", counted)
+    docs = documents(spark, list(map(" ".join, copies + quoting)))
+    found = jaccard_join.similar_documents(docs, group_sets=16).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == [0] * 1501 + list(range(1501, 3001))
+    groups, pairs = sizes
+    assert pairs < 2 * groups
+
+
 def test_single_words_at_a_low_threshold(spark):
     rng = random.Random(1)
     texts = {n: " ".join(rng.choices(ascii_lowercase, k=rng.randint(1, 9))) for n in range(150)}
