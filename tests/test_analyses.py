@@ -53,7 +53,7 @@ def test_the_heatmap_has_a_column_per_month_and_a_scale_over_all_cells(spark, in
     grid = report.heatmap_grid(cells, months)
     assert grid.columns == ["index_name", "2024-01", "2024-03"]
     assert sorted(tuples(grid)) == [("A", 0.02, 0.04), ("B.b", None, 0.0)]
-    scale = report.heatmap_intensity(cells, months)
+    scale = report.heatmap_intensity(grid)
     assert values(scale, "intensity", ["index_name", "month"]) == [0.5, 1, None, 0]
 
 
