@@ -9,6 +9,7 @@ Python loop over days or series.
 Arrays have the regimes on their leading axes and the day, or the series, on the last.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,14 +31,20 @@ _PRIOR_SPREADS = np.array([0.5, 2.0])[:, None]
 _PRIOR_DAYS = 2.0
 # The median of the square of a standard normal variable.
 _MEDIAN_SQUARE = 0.455
+# Scores that differ by less than this share are equal but for rounding.
+_SCORE_NOISE = 1e-13
 
 
-class _Fit(NamedTuple):
-    """Per day the belief in each regime; per series the squared scales and transition matrix."""
+class _Pass(NamedTuple):
+    """What one pass finds: the belief in each regime per day, and per series the other two.
+
+    ``score`` is the log posterior of the parameters it was given. The better ``parameters`` are the
+    logarithms of the two squared scales and of the four chances of moving.
+    """
 
     belief: np.ndarray
-    spreads: np.ndarray
-    moves: np.ndarray
+    score: np.ndarray
+    parameters: np.ndarray
 
 
 def volatility_regimes(
@@ -45,7 +52,7 @@ def volatility_regimes(
     *,
     degrees: float = 8.0,
     skip_unchanged: bool = True,
-    tolerance: float = 1e-8,
+    tolerance: float = 1e-12,
     max_passes: int = 20_000,
 ) -> DataFrame:
     """Label every day 'calm' or 'turbulent', with the probability and the index's fitted model.
@@ -68,17 +75,19 @@ def volatility_regimes(
         points = Points.unpack(batch)
         owners = points.owners
         squares, usual_square = _relative_squares(points, skip_unchanged)
-        fit, converged = _settle(squares, points.lengths, degrees, tolerance, max_passes)
-        calm, turbulent = np.sqrt(fit.spreads * usual_square * degrees / (degrees - 2))
+        parameters, converged = _settle(squares, points.lengths, degrees, tolerance, max_passes)
+        belief = _refit(parameters, squares, points.lengths, degrees).belief
+        spreads, moves = _unpack(parameters)
+        calm, turbulent = np.sqrt(spreads * usual_square * degrees / (degrees - 2))
         return {
             "index_id": batch["index_id"].take(owners),
             "date": pa.array(points.days, pa.date32()),
             "daily_return": pa.array(points.values, from_pandas=True),
-            "turbulent_probability": pa.array(np.where(usual_square[owners] > 0, fit.belief[1], 0)),
+            "turbulent_probability": pa.array(np.where(usual_square[owners] > 0, belief[1], 0)),
             "calm_volatility": pa.array(calm[owners]),
             "turbulent_volatility": pa.array(turbulent[owners]),
-            "calm_persistence": pa.array(fit.moves[0, 0, owners]),
-            "turbulent_persistence": pa.array(fit.moves[1, 1, owners]),
+            "calm_persistence": pa.array(moves[0, 0, owners]),
+            "turbulent_persistence": pa.array(moves[1, 1, owners]),
             "converged": pa.array(converged[owners]),
         }
 
@@ -101,33 +110,46 @@ def _relative_squares(points: Points, skip_unchanged: bool) -> tuple[np.ndarray,
 
 def _settle(
     squares: np.ndarray, lengths: np.ndarray, degrees: float, tolerance: float, max_passes: int
-) -> tuple[_Fit, np.ndarray]:
-    """The fit with the calm regime first, and which series settled and left the passes."""
-    belief = np.empty((2, len(squares)))
-    spreads = np.repeat(_PRIOR_SPREADS, len(lengths), axis=-1)
-    moves = np.repeat(_shares(_PRIOR_MOVES, 1), len(lengths), axis=-1)
-    moving, days = np.arange(len(lengths)), np.arange(len(squares))
-    for _ in range(max_passes):
-        old = _Fit(belief, spreads[:, moving], moves[:, :, moving])
-        new = _refit(old, squares[days], lengths[moving], degrees)
-        belief[:, days], spreads[:, moving], moves[:, :, moving] = new
-        ratios = np.concatenate([new.spreads / old.spreads, *(new.moves / old.moves)])
-        is_moving = np.abs(ratios - 1).max(axis=0) > tolerance
-        moving, days = moving[is_moving], days[np.repeat(is_moving, lengths[moving])]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The parameters with the calm regime first, and which series settled and left the passes.
+
+    Plain passes creep, so after every two the parameters leap ahead along their path, and the leap
+    stands if it scores no worse (Varadhan and Roland, 2008).
+    """
+    prior = np.log(np.concatenate([_PRIOR_SPREADS, *_shares(_PRIOR_MOVES, 1)]))
+    parameters, moving = np.repeat(prior, len(lengths), axis=-1), np.arange(len(lengths))
+    for _ in range(max_passes // 3):
+        refit = partial(_refit, squares=squares, lengths=lengths[moving], degrees=degrees)
+        start = parameters[:, moving]
+        first = refit(start)
+        second = refit(first.parameters)
+        step, next_step = first.parameters - start, second.parameters - first.parameters
+        bend = next_step - step
+        reach = np.linalg.norm(step, axis=0) / (np.linalg.norm(bend, axis=0) + 1e-16)
+        leap = refit(start + np.clip(2 * reach * step + reach**2 * bend, -1, 1))
+        stands = leap.score >= second.score - _SCORE_NOISE * np.abs(second.score)
+
+        is_moving = np.abs(next_step).max(axis=0) > tolerance
+        parameters[:, moving] = np.where(stands & is_moving, leap.parameters, second.parameters)
+        moving, squares = moving[is_moving], squares[np.repeat(is_moving, lengths[moving])]
         if not len(moving):
             break
 
-    swapped = spreads[0] > spreads[1]
-    ordered = _Fit(
-        np.where(np.repeat(swapped, lengths), belief[::-1], belief),
-        np.where(swapped, spreads[::-1], spreads),
-        np.where(swapped, moves[::-1, ::-1], moves),
-    )
+    swapped = np.concatenate([parameters[:2][::-1], parameters[2:][::-1]])
+    ordered = np.where(parameters[0] > parameters[1], swapped, parameters)
     return ordered, ~np.isin(np.arange(len(lengths)), moving)
 
 
-def _refit(fit: _Fit, squares: np.ndarray, lengths: np.ndarray, degrees: float) -> _Fit:
-    """One pass: the beliefs under the fitted parameters, and the parameters that suit those."""
+def _unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The squared scales and the transition matrix of each series."""
+    return np.exp(parameters[:2]), _shares(np.exp(parameters[2:]).reshape(2, 2, -1), 1)
+
+
+def _refit(
+    parameters: np.ndarray, squares: np.ndarray, lengths: np.ndarray, degrees: float
+) -> _Pass:
+    """One pass: the beliefs under the given parameters, and the parameters that suit those."""
+    spreads, moves = _unpack(parameters)
     starts = np.cumsum(lengths) - lengths
     observed = ~np.isnan(squares)
     squares = np.where(observed, squares, 0)
@@ -138,11 +160,11 @@ def _refit(fit: _Fit, squares: np.ndarray, lengths: np.ndarray, degrees: float)
     def per_day(series: np.ndarray) -> np.ndarray:
         return np.repeat(series, lengths, axis=-1)
 
-    surprise = degrees + squares / per_day(fit.spreads)
-    log_spreads = per_day(np.log(fit.spreads)) * observed
+    surprise = degrees + squares / per_day(spreads)
+    log_spreads = per_day(np.log(spreads)) * observed
     log_density = -0.5 * (log_spreads + (degrees + 1) * np.log(surprise))
     density = np.exp(log_density - log_density.max(axis=0))
-    steps = per_day(fit.moves) * density
+    steps = per_day(moves) * density
     # Equal rows make a first day forget the series that happens to lie before it.
     steps[:, :, starts] = density[:, starts]
 
@@ -153,10 +175,16 @@ def _refit(fit: _Fit, squares: np.ndarray, lengths: np.ndarray, degrees: float)
     belief = switches.sum(axis=0)
     switches[:, :, starts] = 0
 
+    likelihoods = (_shares(before, 0)[:, None] * steps).sum(axis=(0, 1))
+    score = per_series(np.log(likelihoods) + log_density.max(axis=0))
+    score += (_PRIOR_MOVES * np.log(moves)).sum(axis=(0, 1))
+    score -= _PRIOR_DAYS / 2 * (np.log(spreads) + _PRIOR_SPREADS / spreads).sum(axis=0)
+
     weighted = per_series(belief * squares * (degrees + 1) / surprise)
     days = per_series(belief * observed)
     spreads = (weighted + _PRIOR_DAYS * _PRIOR_SPREADS) / (days + _PRIOR_DAYS)
-    return _Fit(belief, spreads, _shares(per_series(switches) + _PRIOR_MOVES, 1))
+    moves = _shares(per_series(switches) + _PRIOR_MOVES, 1)
+    return _Pass(belief, score, np.log(np.concatenate([spreads, *moves])))
 
 
 def _shares(weights: np.ndarray, axis: int | tuple[int, ...]) -> np.ndarray:

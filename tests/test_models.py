@@ -147,7 +147,7 @@ def test_more_passes_change_no_regime(spark, sample_dir):
         regimes.volatility_regimes(returns, **options).select(
             "index_id", "date", "regime", "converged"
         )
-        for options in ({}, {"tolerance": 1e-11}, {"max_passes": 3})
+        for options in ({}, {"tolerance": 1e-14}, {"max_passes": 3})
     )
     assert_same_rows(usual, strict)
     assert not hasty.where("NOT converged").isEmpty()
