@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Kernels need up to forty times their input, so they take this many bytes or elements at a time.
-CHUNK_SIZE = 2_000_000
+CHUNK_SIZE = 1_000_000
 # An odd multiplier with well-spread bits: 2^64 over the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,7 +119,7 @@ def chunks(rows: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
 
 
 def chunked_udf(
-    kernel: Callable[[pa.Array], pa.Array], result_type: str, size: int = CHUNK_SIZE
+    kernel: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function that feeds ``kernel`` bounded chunks of whole rows.
 
@@ -127,7 +127,9 @@ def chunked_udf(
     """
 
     def apply(rows: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(rows[chunk]) for chunk in chunks(rows, size)])
+        # A worker is reused, and Arrow would keep whatever an earlier step needed at its peak.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays([kernel(rows[chunk]) for chunk in chunks(rows)])
 
     return F.arrow_udf(apply, result_type).asNondeterministic()
 

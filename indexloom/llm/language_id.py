@@ -119,7 +119,7 @@ def with_language(
         rejected = is_mute | (scores < min_score)
         return struct(lang_pred=best.fill_null(UNDETERMINED), score=scores, rejected=rejected)
 
-    verdict = chunked_udf(identify, "lang_pred string, score double, rejected boolean", 1_000_000)
+    verdict = chunked_udf(identify, "lang_pred string, score double, rejected boolean")
     return with_fields(docs, verdict(F.make_valid_utf8("text")))
 
 

@@ -125,9 +125,7 @@ def _parcels(sets: Ragged, buckets: int) -> pa.RecordBatch:
     """
     tags, firsts = np.unique(_tags(_digests(sets)), return_index=True)
     sets = sets.take(firsts)
-    ordered = np.sort(sets.values)
-    common = np.unique(ordered[~run_starts(ordered)])
-    is_common = pc.is_in(sets.values, pa.array(common)).to_numpy(zero_copy_only=False)
+    common, is_common = _repeated(sets.values)
 
     tags = np.repeat(tags, sets.lengths)
     routes = np.concatenate([np.where(is_common, tags, sets.values), common])
@@ -148,9 +146,15 @@ def _parcels(sets: Ragged, buckets: int) -> pa.RecordBatch:
 
 def _sharing_tags(bucket: pa.Table) -> pa.Table:
     """A set's tag for each of its keys that also came with another tag."""
-    keys = Ragged.of(bucket["keys"]).values.view(np.uint32)
-    order = np.argsort(keys)
-    keys, tags = keys[order], Ragged.of(bucket["tags"]).values.view(np.int64)[order]
+
+    def numbers(column: str, dtype: type) -> np.ndarray:
+        parts = [Ragged.of(part).values for part in bucket[column].chunks]
+        return np.concatenate(parts).view(dtype)
+
+    keys = numbers("keys", np.uint32)
+    repeats = np.flatnonzero(_repeated(keys)[1] | (keys == _SHARED))
+    order = repeats[np.argsort(keys[repeats])]
+    keys, tags = keys[order], numbers("tags", np.int64)[order]
     is_new_key = run_starts(keys)
     runs = np.cumsum(is_new_key, dtype=np.int32)
     is_mixed = np.zeros(len(keys) + 1, bool)
@@ -158,6 +162,13 @@ def _sharing_tags(bucket: pa.Table) -> pa.Table:
     return pa.table({"tag": tags[(is_mixed[runs] | (keys == _SHARED)) & (tags != _SEVERAL)]})
 
 
+def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than once, and which places hold one."""
+    ordered = np.sort(values)
+    repeated = np.unique(ordered[~run_starts(ordered)])
+    return repeated, pc.is_in(values, pa.array(repeated)).to_numpy(zero_copy_only=False)
+
+
 def _sets(texts: pa.Array, width: int) -> Ragged:
     return shingles(hash_words(texts), width).distinct()
 

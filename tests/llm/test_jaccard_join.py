@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 from string import ascii_lowercase
 
 import numpy as np
@@ -127,6 +128,16 @@ def test_a_shingle_in_every_text_floods_no_bucket():
     assert sizes.max() < 1.3 * sizes.mean()
 
 
+def test_a_shared_shingle_counts_for_its_holders_in_any_chunk():
+    chunks = [["a b", "a c d"], ["a e", "c f", "g"]]
+    batches = [shingle_sets._parcels(shingle_sets._sets(pa.array(c), 1), 1000) for c in chunks]
+    parcels, counts = pa.Table.from_batches(batches), Counter()
+    for bucket in set(parcels["bucket"].to_pylist()):
+        own = parcels.filter(parcels["bucket"].to_numpy() == bucket)
+        counts.update(shingle_sets._sharing_tags(own)["tag"].to_pylist())
+    assert sorted(counts.values()) == [1, 1, 1, 2]
+
+
 def test_the_sample_documents_give_the_rows_of_the_sql(spark, sample_dir):
     expected = run_sql(queries_sql.NEAR_DUPLICATE_DOCUMENTS, sample_dir, ["documents"])
     assert_same_rows(queries.near_duplicate_documents(spark, sample_dir), expected)
