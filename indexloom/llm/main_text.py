@@ -6,10 +6,11 @@ densities have the largest sum holds the article. The lowest density on the path
 that node is the threshold that further parts of the article must reach.
 
 Text that the markup itself calls a menu, advert, comment or the like counts as link text and is
-never returned.
+never returned. So does a thread of posts after the article, which is known by its shape.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,13 @@ from indexloom.llm.page_tree import Node
 # Inside the article, a block with several links is a menu if they are this share of its text.
 _MENU_LINK_SHARE = 0.7
 _PROSE_TAGS = page_tree.HEADINGS | {"p", "blockquote", "pre"}
+# What an article is made of, as opposed to what holds one. The empty tag is a run of text.
+_PART_TAGS = _PROSE_TAGS | {"", "dd", "dl", "figure", "li", "ol", "table", "tbody", "ul"}
+# A run of text up to this long may be a name or a date; a longer one is prose.
+_BYLINE_CHARS = 80
+_THREAD_POSTS = 3
+# A headline opens the article only if this share of the page's plain text comes after it.
+_HEADED_SHARE = 0.25
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -46,28 +54,18 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def extract(html: str) -> str:
     """The main text of one page."""
-    nodes = measure(html)
-    peak = max(_contenders(nodes), key=lambda node: node.density_sum)
-    path = _path_to_body(peak)
+    plain = [node for node in measure(html) if not node.is_furniture]
+    path = _path_to_body(max(_contenders(plain), key=lambda node: node.density_sum))
     threshold = min(node.density for node in path)
-    core = _enclosing_article(peak) or peak
-    beside = {node.parent: node for node in path}
+    core = _enclosing_article(path[0]) or _whole_part(path[0])
+    if core.chars <= core.link_chars:
+        return ""
 
-    chosen, blocks = {core}, []
-    for node in nodes[1:]:
-        if node.is_furniture:
-            continue
-        if node.parent in chosen:
-            is_chosen = node.density >= threshold or not _is_menu(node)
-        else:
-            kin = beside.get(node.parent, node)
-            # A headline is too short to be dense.
-            is_dense = node.density >= threshold or node.tag == "h1" and not node.link_chars
-            is_chosen = kin is not node and is_dense and _continues(node, kin, core)
-        if is_chosen:
+    chosen = {core, *_further_parts(plain, core, threshold)}
+    for node in plain:
+        if node.parent in chosen and (node.density >= threshold or not _is_menu(node)):
             chosen.add(node)
-            blocks.append("".join(node.text))
-    return " ".join(" ".join(blocks).split()) if core.chars > core.link_chars else ""
+    return " ".join(" ".join("".join(node.text) for node in plain if node in chosen).split())
 
 
 def measure(html: str) -> list[Node]:
@@ -77,6 +75,8 @@ def measure(html: str) -> list[Node]:
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
         node.parent.tags += node.tags
+        if node.chars:
+            node.parent.first_run = node.first_run or node
         if node.tag in ("h1", "main") or node in holders_of_content:
             holders_of_content.update([node, node.parent])
 
@@ -86,6 +86,9 @@ def measure(html: str) -> list[Node]:
         if node.is_furniture and node.tag != "header" and node in holders_of_content:
             node.is_furniture = 2 * node.chars <= body.chars
         node.is_furniture |= node.parent.is_furniture
+    if comments := set(_unnamed_comments(nodes)) - holders_of_content:
+        for node in nodes[1:]:
+            node.is_furniture |= node in comments or node.parent.is_furniture
     for node in reversed(nodes[1:]):
         if node.is_furniture:
             node.link_chars, node.link_tags = node.chars, node.tags
@@ -109,15 +112,72 @@ def _composite_density(node: Node, page_link_share: float) -> float:
     return chars / tags * math.log(plainness) / math.log(math.log(links + math.e))
 
 
-def _contenders(nodes: list[Node]) -> Iterator[Node]:
-    """All but furniture, within the article element around the headline if there is one."""
+def _unnamed_comments(nodes: list[Node]) -> Iterator[Node]:
+    """Threads that come after the article's first prose, each with the heading before it.
+
+    A thread is several like siblings that all open with a byline, or are articles in an article.
+    """
     plain = [node for node in nodes if not node.is_furniture]
-    headline = next((node for node in plain if node.tag == "h1"), plain[0])
-    inside = {_enclosing_article(headline) or plain[0]}
-    for node in plain:
-        if node in inside or node.parent in inside:
-            inside.add(node)
-            yield node
+    start = next((at for at, node in enumerate(plain) if node.tag == "h1"), 0)
+    prose = next((node for node in plain[start:] if _plain_chars(node) > _BYLINE_CHARS), None)
+    if prose is None:
+        return
+    in_article, before = {_enclosing_article(prose)} - {None}, {}
+    for parent in plain:
+        if parent.parent in in_article:
+            in_article.add(parent)
+        if len(parent.children) < 2:
+            continue
+        children, kinds = [child for child in parent.children if child.chars], defaultdict(list)
+        before.update(zip(children[1:], children))
+        for child in children:
+            kinds[child.tag, child.css_class.partition(" ")[0]].append(child)
+        for (tag, _), posts in kinds.items():
+            if len(posts) < _THREAD_POSTS or posts[0].position <= prose.position:
+                continue
+            if tag == "article" and parent in in_article or all(map(_has_byline, posts)):
+                yield from posts
+                heading = before.get(posts[0]) or before.get(parent)
+                if heading and heading.tag in page_tree.HEADINGS:
+                    yield heading
+
+
+def _has_byline(node: Node) -> bool:
+    """Whether a block opens with a short line of a date or, unless it is a list item, of a link."""
+    line = node.first_run
+    if line is None or node.tag in _PROSE_TAGS | {"tr"} or line.parent.tag in page_tree.HEADINGS:
+        return False
+    is_signed = line.is_dated or node.tag != "li" and 2 * line.link_chars >= line.chars
+    return is_signed and line.chars <= _BYLINE_CHARS and line.chars < node.chars
+
+
+def _plain_chars(node: Node) -> int:
+    """The characters outside links that a run of text holds; 0 for an element."""
+    return 0 if node.tag else node.chars - node.link_chars
+
+
+def _contenders(plain: list[Node]) -> list[Node]:
+    """The nodes of the article element around the headline, or else those not ended before it."""
+    headline = next((node for node in plain if node.tag == "h1"), None)
+    if headline is None:
+        return plain
+    if article := _enclosing_article(headline):
+        inside = {article}
+        for node in plain:
+            if node.parent in inside:
+                inside.add(node)
+        return [node for node in plain if node in inside]
+    later = [node for node in plain if node.position > headline.position]
+    if sum(map(_plain_chars, later)) < _HEADED_SHARE * sum(map(_plain_chars, plain)):
+        return plain
+    return [*reversed(_path_to_body(headline)), *later]
+
+
+def _whole_part(node: Node) -> Node:
+    """The outermost list, table or quotation that a node is a piece of, or the node itself."""
+    while node.tag in _PART_TAGS and node.parent.tag in _PART_TAGS:
+        node = node.parent
+    return node
 
 
 def _path_to_body(node: Node) -> list[Node]:
@@ -136,10 +196,44 @@ def _is_menu(node: Node) -> bool:
     return not is_prose and node.link_tags > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars
 
 
-def _continues(node: Node, kin: Node, core: Node) -> bool:
-    """Whether a sibling of ``kin``, which leads to the article's core, is more of the article."""
-    if node.tag == kin.tag and node.css_class == kin.css_class:
-        return kin is core and (node.tag == "section" or bool(node.css_class))
-    if core.tag == "article":
-        return False
-    return node.tag == "h1" or kin is core and (node.tag in _PROSE_TAGS or not node.tag)
+def _further_parts(plain: list[Node], core: Node, threshold: float) -> Iterator[Node]:
+    """The headline above the article's core, and the siblings of the core that continue it.
+
+    A sibling must reach the threshold. Headings and short paragraphs never do, so they count if
+    they stand with the core under its headline, or if the core is itself only a list or the like.
+    """
+    if core.parent is None:
+        return
+    headline, head = _headline_above(plain, core)
+    if headline:
+        yield headline
+    is_headed = head is not None and head.parent is core.parent and core.parent is not plain[0]
+    for node in core.parent.children:
+        is_dense = node.density >= threshold
+        is_headline = node.tag == "h1" and node.position < core.position
+        if node.is_furniture or is_headline or not is_dense and _is_menu(node):
+            continue
+        is_under_head = is_headed and node.position > head.position
+        if node.tag in _PART_TAGS:
+            is_prose = node.tag in _PROSE_TAGS or not node.tag
+            continues = is_under_head or core.tag in _PART_TAGS or is_dense and is_prose
+        elif (node.tag, node.css_class) != (core.tag, core.css_class):
+            continues = False
+        elif node.tag == "section" or node.css_class:
+            continues = is_dense or is_under_head
+        else:
+            continues = is_dense and is_under_head
+        if continues:
+            yield node
+
+
+def _headline_above(plain: list[Node], core: Node) -> tuple[Node | None, Node | None]:
+    """The headline of a core without one, and the outermost element around it but not the core."""
+    earlier = [node for node in plain if node.tag == "h1" and node.position < core.position]
+    opening = (core.first_run or core).parent.tag
+    if not earlier or earlier[-1].link_chars or core.tag == "article" or opening == "h1":
+        return None, None
+    headline, around = earlier[-1], set(_path_to_body(core))
+    head = next(node for node in _path_to_body(headline) if node.parent in around)
+    names_the_site = head.parent is plain[0] or _is_menu(head) or opening in page_tree.HEADINGS
+    return (None, None) if head is not headline and names_the_site else (headline, head)

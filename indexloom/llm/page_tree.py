@@ -29,6 +29,10 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that starts with one of these tells about the content; "has-sidebar" is no sidebar.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Nor does one that ends in a state, such as "comments-open", name its element.
+_STATE_WORDS = frozenset("closed disabled enabled open".split())
+# With one of these, "header" means the article's head and not the site's.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -53,12 +57,15 @@ class Node:
     is_furniture: bool = False
     is_unseen: bool = False
     tags: int = 0
+    is_dated: bool = False
     link_tags: int = 0
     chars: int = 0
     link_chars: int = 0
     density: float = 0.0
     density_sum: float = 0.0
     text: list[str] = field(default_factory=list)
+    children: list["Node"] = field(default_factory=list)
+    first_run: "Node | None" = None
     open_run: "Node | None" = None
 
 
@@ -88,8 +95,8 @@ class _Builder(HTMLParser):
         is_unseen, is_furniture = tag in _UNSEEN, tag in _FURNITURE_TAGS
         if named.keys() - {"href"}:
             is_unseen |= "hidden" in named or bool(_HIDING_STYLE.search(named.get("style") or ""))
-            is_furniture |= self._is_named_furniture(named)
-        if tag == "header" and self._open_tags["article"]:
+            is_furniture |= self._is_named_furniture(tag, named)
+        if tag == "header" and (self._open_tags["article"] or self._open_tags["main"]):
             is_furniture = False
 
         # An inline element needs a node only to hide its text, or to pair up with the right end.
@@ -97,6 +104,8 @@ class _Builder(HTMLParser):
             if tag == "a" and "href" in named:
                 run, self._link_depth = self._run(), len(self._open)
                 run.tags, run.link_tags = run.tags + 1, run.link_tags + 1
+            elif tag == "time":
+                self._run().is_dated = True
             return
         if tag not in _INLINE and tag not in _UNSEEN:
             while (last := self._open[-1].tag) == "p" or last in _ENDED_BY.get(tag, ()):
@@ -106,6 +115,7 @@ class _Builder(HTMLParser):
         is_unseen |= parent.is_unseen
         node = Node(tag, parent, len(self.nodes), css_class, is_furniture, is_unseen, 1 - is_unseen)
         self.nodes.append(node)
+        parent.children.append(node)
         self._open.append(node)
         self._open_tags[tag] += 1
 
@@ -136,22 +146,29 @@ class _Builder(HTMLParser):
         if not re.match("<[A-Za-z/!?]", self.rawdata):
             self.close()
 
-    def _is_named_furniture(self, named: dict[str, str | None]) -> bool:
+    def _is_named_furniture(self, tag: str, named: dict[str, str | None]) -> bool:
         # Highlighted source code marks its own comments with that word.
         if self._open_tags["pre"]:
             return False
-        names = " ".join(named.get(key) or "" for key in ("class", "id", "role")).split()
-        parts = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-        words = {word for own in parts if _DESCRIBING_WORDS.isdisjoint(own[:1]) for word in own}
-        if self._open_tags["article"]:
-            words.discard("header")
-        return not _FURNITURE_WORDS.isdisjoint(words)
+        # The id of a heading only repeats its text.
+        keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        for name in " ".join(named.get(key) or "" for key in keys).split():
+            parts = [part.lower() for part in _NAME_PART.findall(name)]
+            if not parts or parts[0] in _DESCRIBING_WORDS or parts[-1] in _STATE_WORDS:
+                continue
+            words = set(parts)
+            if self._open_tags["article"] or words & _ARTICLE_WORDS:
+                words.discard("header")
+            if words & _FURNITURE_WORDS:
+                return True
+        return False
 
     def _run(self) -> Node:
         parent = self._open[-1]
         if parent.open_run is None:
             parent.open_run = Node("", parent, len(self.nodes))
             self.nodes.append(parent.open_run)
+            parent.children.append(parent.open_run)
         return parent.open_run
 
     def _close_last(self) -> str:

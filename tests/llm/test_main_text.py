@@ -20,6 +20,7 @@ ARTICLE = " ".join(["Title", *PARAGRAPHS])
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 OTHER = prose(30, 9)
 COMMENTS = f"<div><a href='/u'>someone</a><p>{OTHER}</p></div>" * 12
+DATED = f"<li class='x7'><b>someone</b> <time>2 May</time><p>{OTHER}</p></li>" * 40
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>
@@ -37,6 +38,21 @@ LAYOUTS = {
     "wrapped": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div><button>Go</button></form>",
     "outweighed": f"<ul>{LINKS}</ul><article><h1>Title</h1>{BODY}</article><div>{COMMENTS * 9}",
     "bare": f"<h1>Title</h1>{BODY}",
+    "long thread": f"<div><h1>Title</h1>{BODY}</div><div><h2>Your say</h2>{COMMENTS * 9}</div>",
+    "dated thread": f"<div><h1>Title</h1>{BODY}<h3>40 thoughts</h3><ol>{DATED}</ol></div>",
+    "thread inside": f"<article><h1>Title</h1>{BODY}<section><h2>Your say</h2>{COMMENTS}</article>",
+    "nested articles": f"<article><h1>Title</h1>{BODY}" + f"<article><p>{OTHER}</article>" * 3,
+    "site name": f"<div><h1>Site</h1><ul>{LINKS}</ul></div><div><h2>Title</h2>{BODY}</div>",
+    "two headlines": f"<div><h1>Site</h1><div><h1>Title</h1>{BODY}</div><div>{OTHER}</div></div>",
+    "entry header": f"""<div class="site-header"><h1>Site</h1></div><div class="post">
+        <div class="entry-header"><h1>Title</h1></div><div class="entry">{BODY}</div></div>""",
+    "main header": f"<nav>{LINKS}</nav><main><header><h1>Title</h1></header><div>{BODY}</div>",
+    "halves": f"""<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{PARAGRAPHS[0]}<p>Ok.</div>
+        <ul>{LINKS}</ul><div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div>""",
+    "short section": f"""<ul>{LINKS}</ul><main><h1>Title</h1><section><p>{PARAGRAPHS[0]}</section>
+        <section><p>Ok.</section><section><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</section></main>""",
+    "long notice": f"<div>{f'<p>{OTHER}' * 12}</div><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}",
+    "state in class": f"<nav>{LINKS}</nav><article class='post comments-open'><h2>Title</h2>{BODY}",
 }
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
 
@@ -47,6 +63,25 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text.extract(f"<html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("holder", ["article", "div"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<blockquote>{BODY}</blockquote>",
+        f"<ul><li>Outer<ul>{f'<li>{OTHER}' * 5}</ul></ul>",
+        f"<ul>{f'<li><a href=/>Source</a><p>{OTHER}</p>' * 5}</ul>",
+        f"<table><tbody>{f'<tr><td><time>2 May</time><td>{OTHER}' * 9}</tbody></table>",
+        f"<section><h2><a href=#>Step</a></h2>{BODY}</section>" * 3,
+        f"<h2 id=related-work>Related work</h2>{BODY}",
+    ],
+    ids=["quotation", "nested list", "list of sources", "timetable", "sections", "heading id"],
+)
+def test_short_blocks_stay_beside_a_part_that_outweighs_them(holder, part):
+    content = f"<h1>Title</h1><p>Ok.</p>{part}<h2>End</h2><p>Bye.</p>"
+    page = f"<ul>{LINKS}</ul><{holder}>{content}</{holder}><div>Ours. <a href=/>Terms</a></div>"
+    assert main_text.extract(page) == " ".join(re.sub("<[^>]*>", " ", content).split())
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
