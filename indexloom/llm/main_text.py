@@ -3,7 +3,8 @@
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
 Every node gets a density: its characters per tag, lowered by its links. The node whose children's
 densities have the largest sum holds the article. The lowest density on the path from the body to
-that node is the threshold that further parts of the article must reach.
+that node is the threshold that further parts of the article must reach. The whole page competes;
+article elements and headlines extend the winner, or tell an article from a notice before it.
 
 Text that the markup itself calls a menu, advert, comment or the like counts as link text and is
 never returned. So does a thread of posts after the article, which is known by its shape.
@@ -29,7 +30,7 @@ _PART_TAGS = _PROSE_TAGS | {"", "dd", "dl", "figure", "li", "ol", "table", "tbod
 # A run of text up to this long may be a name or a date; a longer one is prose.
 _BYLINE_CHARS = 80
 _THREAD_POSTS = 3
-# A headline opens the article only if this share of the page's plain text comes after it.
+# The share of text, and of density, that a headline's part needs to count beside a denser one.
 _HEADED_SHARE = 0.25
 
 
@@ -55,16 +56,7 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def extract(html: str) -> str:
     """The main text of one page."""
     plain = [node for node in measure(html) if not node.is_furniture]
-    path = _path_to_body(max(_contenders(plain), key=lambda node: node.density_sum))
-    threshold = min(node.density for node in path)
-    core = _enclosing_article(path[0]) or _whole_part(path[0])
-    if core.chars <= core.link_chars:
-        return ""
-
-    chosen = {core, *_further_parts(plain, core, threshold)}
-    for node in plain:
-        if node.parent in chosen and (node.density >= threshold or not _is_menu(node)):
-            chosen.add(node)
+    chosen = set().union(*(_article_around(plain, winner) for winner in _winners(plain)))
     return " ".join(" ".join("".join(node.text) for node in plain if node in chosen).split())
 
 
@@ -156,21 +148,65 @@ def _plain_chars(node: Node) -> int:
     return 0 if node.tag else node.chars - node.link_chars
 
 
-def _contenders(plain: list[Node]) -> list[Node]:
-    """The nodes of the article element around the headline, or else those not ended before it."""
+def _winners(plain: list[Node]) -> list[Node]:
+    """The node with the page's largest density sum, and a close rival under a later headline.
+
+    Beside such a rival, a block with neither heading nor article element is taken for a notice.
+    """
+    best = _densest(plain)
     headline = next((node for node in plain if node.tag == "h1"), None)
     if headline is None:
-        return plain
-    if article := _enclosing_article(headline):
-        inside = {article}
-        for node in plain:
-            if node.parent in inside:
-                inside.add(node)
-        return [node for node in plain if node in inside]
+        return [best]
     later = [node for node in plain if node.position > headline.position]
-    if sum(map(_plain_chars, later)) < _HEADED_SHARE * sum(map(_plain_chars, plain)):
-        return plain
-    return [*reversed(_path_to_body(headline)), *later]
+    rival = _densest([*reversed(_path_to_body(headline)), *later])
+    if (
+        rival is best
+        or rival.density_sum < _HEADED_SHARE * (rival.density_sum + best.density_sum)
+        or sum(map(_plain_chars, later)) < _HEADED_SHARE * sum(map(_plain_chars, plain))
+    ):
+        return [best]
+    return [best, rival] if _enclosing_article(best) or _is_titled(best) else [rival]
+
+
+def _densest(nodes: list[Node]) -> Node:
+    """The first node with the largest density sum; those with nothing but links come last."""
+    return max(nodes, key=lambda node: (node.chars > node.link_chars, node.density_sum))
+
+
+def _is_titled(node: Node) -> bool:
+    return node.first_run is not None and node.first_run.parent.tag in page_tree.HEADINGS
+
+
+def _article_around(plain: list[Node], winner: Node) -> set[Node]:
+    """A winner widened to its whole article: all nodes whose text belongs to that."""
+    threshold = min(node.density for node in _path_to_body(winner))
+    core = _enclosing_article(winner) or _whole_part(winner)
+    if core.chars <= core.link_chars:
+        return set()
+
+    chosen = {core, *_further_parts(plain, core, threshold)}
+    if opening := _opening_article(plain, core):
+        chosen.add(opening)
+    for node in plain:
+        if node.parent in chosen and (node.density >= threshold or not _is_menu(node)):
+            chosen.add(node)
+    return chosen
+
+
+def _opening_article(plain: list[Node], core: Node) -> Node | None:
+    """The article element that holds the headline, and maybe the lead, of a core without one.
+
+    A short one is a teaser instead if its headline is a link, or if the core is a titled article.
+    """
+    headlines = [node for node in plain if node.tag == "h1"]
+    earlier = [node for node in headlines if node.position < core.position]
+    if not earlier or not (article := _enclosing_article(earlier[-1])):
+        return None
+    if (later := headlines[len(earlier) :]) and core in _path_to_body(later[0]):
+        return None
+    is_short = article.chars < _HEADED_SHARE * (article.chars + core.chars)
+    stands_apart = earlier[-1].link_chars or core.tag == "article" and _is_titled(core)
+    return None if is_short and stands_apart else article
 
 
 def _whole_part(node: Node) -> Node:

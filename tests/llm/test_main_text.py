@@ -54,6 +54,19 @@ LAYOUTS = {
     "long notice": f"<div>{f'<p>{OTHER}' * 12}</div><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}",
     "state in class": f"<nav>{LINKS}</nav><article class='post comments-open'><h2>Title</h2>{BODY}",
 }
+TEASER = f"<h1>Elsewhere</h1><p>{OTHER}</p>"
+RIVALS = {
+    "headline only": f"<article><h1>Title</h1></article><div class=body>{BODY}</div>",
+    "hero": f"<article class=hero><h1>Title</h1></article><article>{BODY}</article>",
+    "lead apart": f"""<article><h1>Title</h1><p>{PARAGRAPHS[0]}</article>
+        <div class=body><p>Ok.<p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div>""",
+    "teaser": f"<article>{TEASER}</article><article><h1>Title</h1>{BODY}</article>",
+    "named teaser": f"<article class=teaser>{TEASER}</article><div><h1>Title</h1>{BODY}</div>",
+    "teaser over h2": f"<article>{TEASER}</article><article><h2>Title</h2>{BODY}</article>",
+    "linked teaser": f"""<article><h1><a href=/b>Elsewhere</a></h1><p>{OTHER}</article>
+        <div><h2>Title</h2>{BODY}</div>""",
+    "teaser after": f"<div><h2>Title</h2>{BODY}</div><article>{TEASER}</article>",
+}
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
 
 
@@ -63,6 +76,27 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text.extract(f"<html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("menu", ["", f"<nav>{LINKS}</nav>"], ids=["no links", "menu"])
+@pytest.mark.parametrize("layout", RIVALS)
+def test_the_densest_part_wins_wherever_the_first_headline_is(layout, menu):
+    assert main_text.extract(menu + RIVALS[layout]) == ARTICLE
+    assert main_text.extract(f"{menu}<main>{RIVALS[layout]}</main>") == ARTICLE
+
+
+@pytest.mark.parametrize("holder", ["article", "div"])
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_denser_text_and_a_sizeable_article_with_the_headline_both_stay(holder, order):
+    denser = f"<{holder} class=x><h2>More</h2>{f'<p>{OTHER}</p>' * 9}</{holder}>"
+    parts = "".join([f"<article><h1>Title</h1>{BODY}</article>", denser][::order])
+    text = " ".join(re.sub("<[^>]*>", " ", parts).split())
+    assert main_text.extract(f"<nav>{LINKS}</nav>{parts}") == text
+
+
+def test_a_long_list_of_links_does_not_displace_a_short_article():
+    page = f"<ul>{LINKS * 50}</ul><article><h1>Title</h1><p>Short.</p></article>"
+    assert main_text.extract(page) == "Title Short."
+
+
 @pytest.mark.parametrize("holder", ["article", "div"])
 @pytest.mark.parametrize(
     "part",
