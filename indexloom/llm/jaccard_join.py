@@ -153,12 +153,14 @@ def _are_linked(one: Column, other: Column, percent: int) -> Column:
 
 
 def _with_leader(members: DataFrame, leads: DataFrame, percent: int) -> DataFrame:
-    """Add ``leader``, the id of the family's lead, to the sets that link with it.
+    """Add ``leader``, the id of the family's lead, to the lead and the sets that link with it.
 
     Sets with the same leader are in one component already and need not meet. That keeps the work
     linear even if a third of the corpus are near copies of one text.
     """
-    follows = _are_linked(F.struct(*_MEMBER), F.col("lead"), percent)
+    # Only shared tokens are kept, so a lead with many of its own would not link with itself.
+    is_lead = F.col("doc_id") == F.col("lead.doc_id")
+    follows = is_lead | _are_linked(F.struct(*_MEMBER), F.col("lead"), percent)
     return (
         salted_join(members, leads, "family", spread_by=["doc_id"], how="left")
         .withColumn("leader", F.when(follows, F.col("lead.doc_id")))

@@ -81,6 +81,20 @@ def test_a_flood_of_near_copies_or_of_one_passage_opens_few_groups(spark, monkey
     assert pairs < 2 * groups
 
 
+def test_a_lead_with_much_text_of_its_own_costs_its_group_no_links(spark):
+    passage = [f"word{n}" for n in range(80)]
+    # Without the word of the least hash, the near copies form a family of their own.
+    least = passage[shingle_sets._sets(pa.array(passage), 1).values.argmin()]
+    copies = [[word for word in passage if word != least] + [f"edit{n}"] for n in range(10)]
+    # The first is the shortest, so it leads the quoting texts, of which no two link directly.
+    quoting = [passage + [f"own{n}x{at}" for at in range(20 if n else 18)] for n in range(12)]
+    texts = dict(enumerate(map(" ".join, quoting + copies)))
+    docs = documents(spark, list(texts.items()))
+    found = by_id(jaccard_join.similar_documents(docs, width=1, group_sets=8))
+    assert [found[id_].component_id for id_ in texts] == [0] * 22
+    assert found == {id_: row[:3] for id_, row in compare_all(texts, width=1).items()}
+
+
 def test_single_words_at_a_low_threshold(spark):
     rng = random.Random(1)
     texts = {n: " ".join(rng.choices(ascii_lowercase, k=rng.randint(1, 9))) for n in range(150)}
