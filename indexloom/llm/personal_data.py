@@ -59,7 +59,7 @@ def bootstrap(
 
     A pattern's confidence for a kind is the summed confidence of its known values, over one more
     than the number of its different values and of all places where its words stand beside no
-    identifier. So copies of a document add no evidence, and a common word is never trusted. A
+    identifier, so a common word is never trusted. Copies of a text count once on both sides. A
     trusted pattern has ``min_confidence`` and at least ``min_support`` known values.
 
     ``seeds`` may add known identifiers as ``value`` and ``kind``, also of kinds without a format.
@@ -179,24 +179,40 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _slots(docs: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """For each pattern with enough values: those, plus the places of its words without one."""
+    """For each pattern with enough values: those, plus the places of its words without one.
+
+    Places count once per different text. They are divided by the text's number of copies, which
+    spares shuffling the texts to make them distinct.
+    """
     candidates = save(
-        mentions.select("value", F.inline("patterns"))
+        mentions.select("text_key.text_hash", "start", "value", F.inline("patterns"))
         .groupBy("pattern", "phrase")
-        .agg(F.count_distinct("value").alias("values"), F.count("*").alias("filled"))
+        .agg(
+            F.count_distinct("value").alias("values"),
+            F.count_distinct("text_hash", "start").alias("filled"),
+        )
         .where(F.col("values") >= min_support)
     )
+    texts = docs.dropna(subset="text").select("doc_id", "text", F.xxhash64("text").alias("key"))
+    repeated = save(texts.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"))
     following = F.slice("words", 2, F.size("words")).alias("following")
     # The last word has no follower; an empty one keeps its pair from counting as the word alone.
     pair = F.xxhash64("words", F.coalesce("following", F.lit("")))
     phrases = (
-        docs.select(_words(or_empty("text")).alias("words"))
-        .select(F.inline(F.arrays_zip("words", following)))
-        .select(F.explode(F.array(F.xxhash64("words"), pair)).alias("phrase"))
+        salted_join(texts, repeated, "key", spread_by=["doc_id"], how="left", counted_in="copies")
+        .fillna({"copies": 1})
+        .select("copies", _words(F.col("text")).alias("words"))
+        .select("copies", F.inline(F.arrays_zip("words", following)))
+        .select("copies", F.explode(F.array(F.xxhash64("words"), pair)).alias("phrase"))
     )
     if candidates.count() <= BROADCAST_PHRASES:
         phrases = phrases.join(F.broadcast(candidates.select("phrase")), "phrase", "left_semi")
-    places = phrases.groupBy("phrase").agg(F.count("*").alias("places"))
+    places = (
+        phrases.groupBy("phrase", "copies")
+        .agg(F.expr("count(*) DIV copies").alias("places"))
+        .groupBy("phrase")
+        .agg(F.sum("places").alias("places"))
+    )
     unfilled = F.greatest(F.col("places") - F.col("filled"), F.lit(0))
     return candidates.join(places, "phrase", "left").select(
         "pattern", (F.col("values") + unfilled).alias("slots")

@@ -92,6 +92,18 @@ def test_contexts_find_numbers_in_two_steps(corpus, monkeypatch, stored_plans, b
     assert not re.search("Python|Arrow|Pandas|Cartesian", "".join(stored_plans))
 
 
+@pytest.mark.parametrize("broadcast_phrases", [0, 1000])
+def test_copies_of_a_text_weigh_as_one(spark, corpus, monkeypatch, broadcast_phrases):
+    monkeypatch.setattr(personal_data, "BROADCAST_PHRASES", broadcast_phrases)
+    texts = ["Call me tomorrow", "So call me +1 555 010 0100 or call me +1 555 010 0100"]
+    ids = [*range(100, 600), 100, None, None]
+    docs = corpus.union(documents(spark, [(id_, text) for id_ in ids for text in texts]))
+    learnt = personal_data.bootstrap(docs)
+    rows = by_id(personal_data.with_spans(docs, learnt))
+    assert [len(rows[id_].spans) for id_ in range(20, 33)] == [1] * 13
+    assert by_id(learnt.identifiers)["555-0200"].confidence == pytest.approx(20 / 28)
+
+
 def test_given_seeds_teach_a_kind_without_a_format(spark):
     docs = documents(spark, [f'token = "k{n}x123abc" a@b.c' for n in range(6)])
     seeds = frame(spark, "value string, kind string", [(f"k{n}x123abc", "key") for n in range(5)])
