@@ -36,8 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters again."""
-    redacted = personal_data.redact(docs.select(*COLUMNS), personal_data.bootstrap(docs))
+    """Replace personal data and secrets by the name of their kind, and recount the characters."""
+    learnt = personal_data.bootstrap(docs, personal_data.secret_seeds(docs))
+    redacted = personal_data.redact(docs.select(*COLUMNS), learnt)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

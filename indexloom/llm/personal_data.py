@@ -24,17 +24,19 @@ MIN_SUPPORT = 3
 BROADCAST_PHRASES = 1_000_000
 
 _AT, _DOT = r"(?:@| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
+_CODE = r"(?<![\w-])(?=[0-9_-]*+[A-Za-z])(?=(?:[A-Za-z_-]*+[0-9]){3})[\w-]{6,}+"
 # What could be an identifier: an address or handle, an international number, a code of letters with
 # at least three digits, or a number of at least six digits. Ordinary words never are.
 _IDENTIFIER = "|".join(
     [
         rf"(?<!{spans.MAILBOX}){spans.MAILBOX}*+{_AT}[\w-]++(?:{_DOT}[\w-]++)*+",
         spans.FORMATS["phone"].pattern,
-        r"(?<![\w-])(?=[0-9_-]*+[A-Za-z])(?=(?:[A-Za-z_-]*+[0-9]){3})[\w-]{6,}+",
+        _CODE,
         r"\(?[0-9](?:[ ()./-]{0,2}+[0-9]){5,}+",
     ]
 )
 _IDENTIFIER_CLUE = r"[0-9@\[(]"
+_SECRET = rf"""(?i:token|secret|password|api[ _-]?key)["']?\s*+[:=]\s*+["']?({_CODE})"""
 
 
 class Bootstrap(NamedTuple):
@@ -48,6 +50,21 @@ class Bootstrap(NamedTuple):
     mentions: DataFrame
 
 
+def secret_seeds(docs: DataFrame) -> DataFrame:
+    """Seeds of the kind ``secret``: the codes assigned to a token, secret, password or API key.
+
+    Secrets have no format and share no context with the kinds that do, so ``bootstrap`` needs these
+    to reach them.
+    """
+    text = F.col("text")
+    assigned = F.explode(F.regexp_extract_all(text, F.lit(_SECRET), 1))
+    return (
+        docs.where(text.contains("=") | text.contains(":"))
+        .select(assigned.alias("value"), F.lit("secret").alias("kind"))
+        .distinct()
+    )
+
+
 def bootstrap(
     docs: DataFrame,
     seeds: DataFrame | None = None,

@@ -65,7 +65,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         of_kind = F.filter("format_spans", lambda span: span["kind"] == kind)
         return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
 
-    return personal_data.with_spans(docs, personal_data.bootstrap(docs)).select(
+    learnt = personal_data.bootstrap(docs, personal_data.secret_seeds(docs))
+    return personal_data.with_spans(docs, learnt).select(
         "doc_id",
         *map(count, spans.FORMATS),
         F.sha2(spans.as_text(F.col("format_spans")), 256).alias("base_sha256"),

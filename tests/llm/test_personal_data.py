@@ -136,4 +136,6 @@ def test_the_sample_documents_get_their_spans_and_clean_ones_none(spark, sample_
         listed = plain_spans(doc.text)
         counts = [listed.count(f"{kind}:") for kind in PLAIN_FORMATS]
         digest = hashlib.sha256(listed.encode()).hexdigest()
-        assert rows[doc.doc_id][1:] == (*counts, digest, listed)
+        keys = re.finditer('token = "([0-9a-f]{40})"', doc.text, re.IGNORECASE)
+        secrets = [f"secret:{key.start(1)}:{key.end(1)}" for key in keys]
+        assert rows[doc.doc_id][1:] == (*counts, digest, ",".join(filter(None, [listed, *secrets])))

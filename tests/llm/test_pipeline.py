@@ -38,6 +38,17 @@ def test_every_stage_catches_its_own_cases(spark, tmp_path, library_tokenizer):
     assert tokens == {id_: len(library_tokenizer.encode(text)) + 1 for id_, text in texts.items()}
 
 
+def test_assigned_secrets_are_redacted_wherever_they_occur(spark, tmp_path):
+    # These keys are made up for the test.
+    keys = ["0a1b" * 10, "2C3D" * 10, "made-up-123", "0a1b" * 10]
+    layouts = ['token = "{}"', 'TOKEN = "{}"!!', "export API_KEY={}", "It was {} all along."]
+    clean = ["A token: thanks.", f"See commit {'4e5f' * 10}."]
+    docs = documents(spark, [*map(str.format, layouts, keys), *clean])
+    redacted = corpus_pipeline.redact_personal_data(spark, docs, str(tmp_path)).orderBy("doc_id")
+    expected = [layout.format("<SECRET>") for layout in layouts] + clean
+    assert [row.text for row in redacted.collect()] == expected
+
+
 def test_empty_tables_give_an_empty_plan(spark, tmp_path):
     for name in ("documents", "labels"):
         frame(spark, tables.SCHEMAS[name], []).write.parquet(f"{tmp_path}/{name}.parquet")
