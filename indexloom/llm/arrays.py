@@ -1,5 +1,6 @@
 """Array helpers for the inside of tasks: bounded chunks, ragged rows, words and shingles."""
 
+import tempfile
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -134,6 +135,19 @@ def chunked_udf(
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
+def spooled(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's results, held in a temporary file until the last one has been worked out.
+
+    Spark feeds a worker and reads its results over one socket, which can stall when it is full in
+    both directions. A task with large results therefore answers only after it has read everything.
+    """
+    with tempfile.TemporaryFile() as spool:
+        written = [(batch.schema, spool.write(batch.serialize())) for batch in results]
+        spool.seek(0)
+        for schema, size in written:
+            yield pa.ipc.read_record_batch(pa.py_buffer(spool.read(size)), schema)
+
+
 def struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     """An Arrow struct column."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

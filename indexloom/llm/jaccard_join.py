@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from indexloom.llm import links, shingle_sets
 from indexloom.llm.arrays import Ragged, row_sizes
-from indexloom.llm.frames import or_empty, save, unused_name
+from indexloom.llm.frames import filter_by_ids, or_empty, save, unused_name
 from indexloom.operators.skew import salted_join, with_parts
 
 SHINGLE_WORDS = 5
@@ -58,7 +58,7 @@ def similar_documents(
         _text_hash().alias("text_hash"),
         F.make_valid_utf8("text").alias("text"),
     )
-    profiles = save(shingle_sets.profile(texts, width))
+    profiles = save(shingle_sets.profile(texts, width, percent))
     sets = save(shingle_sets.distinct_sets(profiles))
     members = save(_with_family(shingle_sets.shared_shingles(texts, sets, width, percent), percent))
 
@@ -87,17 +87,24 @@ def similar_documents(
 def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
     """One row of the first document of each of the ``components``, with all columns of ``docs``.
 
-    Rows without an id belong to no component and all stay.
+    Rows without an id belong to no component and all stay. What to drop is worked out on the ids
+    alone, so only the texts of rows that share an id have to be grouped.
     """
     row = unused_name()
     firsts = components.where(F.col("doc_id") == F.col("component_id"))
-    kept = (
-        docs.join(firsts, "doc_id", "left_semi")
+    affected = save(
+        docs.groupBy("doc_id")
+        .count()
+        .join(firsts.select("doc_id", "component_id"), "doc_id", "left")
+        .where(F.isnull("component_id") | (F.col("count") > 1))
+    )
+    chosen = (
+        filter_by_ids(docs, affected.where(F.isnotnull("component_id")), listed=True)
         .groupBy("doc_id")
         .agg(F.min_by(F.struct("*"), _text_hash()).alias(row))
         .select(f"{row}.*")
     )
-    return docs.where(F.isnull("doc_id")).unionByName(kept)
+    return filter_by_ids(docs, affected, listed=False).unionByName(chosen)
 
 
 def _text_hash() -> Column:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from indexloom.llm.arrays import (
@@ -20,28 +20,40 @@ from indexloom.llm.arrays import (
     chunked_udf,
     chunks,
     hash_words,
+    row_sizes,
     run_starts,
     shingles,
+    spooled,
     struct,
 )
-from indexloom.llm.frames import save
-from indexloom.operators.skew import salted_join
+from indexloom.llm.frames import filter_by_ids, save
 from indexloom.runtime import task_count
 
 SHINGLES_PER_BUCKET = 3_000_000
+TOKENS_PER_BLOCK = 750_000
+_SET_COLUMNS = "doc_id bigint, size bigint, copies bigint"
 # The key of a shingle already known to be shared, and the tag that stands for its several holders.
 _SHARED = _SEVERAL = 0
 
 
-def profile(texts: DataFrame, width: int) -> DataFrame:
-    """Per ``doc_id``: ``text_hash``, and its set's ``size``, ``digest`` and shorter ``tag``."""
+def profile(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per ``doc_id``: ``text_hash``, and its set's ``size``, ``digest`` and shorter ``tag``.
+
+    ``witnesses`` is the number of its shingles that ``_witnesses`` picks.
+    """
 
     def describe(chunk: pa.Array) -> pa.Array:
         sets = _sets(chunk, width)
         digests = _digests(sets)
-        return struct(size=sets.lengths, digest=pa.array(digests, pa.binary()), tag=_tags(digests))
-
-    described = chunked_udf(describe, "size bigint, digest binary, tag bigint")(F.col("text"))
+        return struct(
+            size=sets.lengths,
+            witnesses=_witnesses(sets, percent).lengths,
+            digest=pa.array(digests, pa.binary()),
+            tag=_tags(digests),
+        )
+
+    fields = "size bigint, witnesses bigint, digest binary, tag bigint"
+    described = chunked_udf(describe, fields)(F.col("text"))
     return (
         texts.select("doc_id", "text_hash", described.alias("set"))
         .groupBy("doc_id")
@@ -55,9 +67,9 @@ def distinct_sets(profiles: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc_id", "text_hash")).alias("first")
     return (
         profiles.where(F.col("size") > 0)
-        .groupBy("digest", "tag", "size")
+        .groupBy("digest", "tag", "size", "witnesses")
         .agg(first, F.count("*").alias("copies"))
-        .select("digest", "tag", "size", "copies", "first.*")
+        .select("digest", "tag", "size", "witnesses", "copies", "first.*")
     )
 
 
@@ -68,44 +80,99 @@ def shared_shingles(texts: DataFrame, sets: DataFrame, width: int, percent: int)
     hash, in ascending order. That order is the same in all sets.
     """
     keys = ["doc_id", "text_hash"]
+    surely_own = F.col("witnesses") - F.coalesce("shared", F.lit(0))
     hopeful = save(
-        sets.join(_count_shared(texts, sets, width), "tag")
-        .where(100 * F.col("shared") >= percent * F.col("size"))
+        sets.join(_count_shared(texts, sets, width, percent), "tag", "left")
+        .where(100 * (F.col("size") - surely_own) >= percent * F.col("size"))
         .select(*keys, "size", "copies")
     )
-    tokens = chunked_udf(lambda chunk: _sets(chunk, width).to_lists(), "array<bigint>")
-    postings = save(
-        texts.join(hopeful, keys, "left_semi")
+    total = hopeful.agg(F.sum("size")).first()[0] or 0
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return spooled(
+            one.drop_columns("text").append_column("tokens", _sets(one["text"], width).to_binary())
+            for one in _in_chunks(batches)
+        )
+
+    packed = save(
+        filter_by_ids(texts, hopeful, listed=True)
+        .join(hopeful, keys)
         .dropDuplicates(keys)
-        .select("doc_id", tokens(F.col("text")).alias("tokens"))
-    ).select("doc_id", F.explode("tokens").alias("token"))
-    holders = save(
-        postings.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+        .select("doc_id", "size", "copies", "text")
+        .mapInArrow(pack, f"{_SET_COLUMNS}, tokens binary")
     )
-    return (
-        salted_join(postings, holders, "token", spread_by=["doc_id"], counted_in="holders")
-        # Lists do not shrink by being merged early, so the rows are shuffled as they are.
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
-        .join(hopeful.drop("text_hash"), "doc_id")
-        .where(100 * F.size("shared").cast("bigint") >= percent * F.col("size"))
+    return _with_holders(packed, total).where(
+        100 * F.size("shared").cast("bigint") >= percent * F.col("size")
     )
 
 
-def _count_shared(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """Per ``tag``, an upper bound ``shared`` on its shingles that any other set has too.
+def _with_holders(packed: DataFrame, total: int) -> DataFrame:
+    """Turn the ``total`` packed ``tokens`` of stored sets into each set's ``shared`` ones.
+
+    A block of sets sends its different tokens with their counts to buckets, which add up the counts
+    of all blocks and answer in the order they were asked. So no token becomes a row, and one that
+    every set holds reaches its bucket only once per block.
+    """
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil(total / TOKENS_PER_BLOCK))
+
+    def ask(block: pa.Table) -> pa.Table:
+        tokens, counts = np.unique(_numbers(block["tokens"], np.int64), return_counts=True)
+        # Buckets are ranges of the hash, so their answers line up with the sorted tokens.
+        targets, sizes = np.unique(((tokens >> 32) + 2**31) * parts >> 32, return_counts=True)
+        return pa.table(
+            {
+                "block": pa.repeat(block["block"][0], len(targets)),
+                "bucket": targets.astype(np.int32),
+                "tokens": Ragged(tokens, sizes).to_binary(),
+                "counts": Ragged(counts.astype(np.int32), sizes).to_binary(),
+            }
+        )
+
+    def dealt(rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartitionById(parts, key).groupBy(key)
+
+    blocks = dealt(packed.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(parts))), "block")
+    asked = blocks.applyInArrow(ask, "block int, bucket int, tokens binary, counts binary")
+    sums = dealt(asked, "bucket").applyInArrow(_add_counts, "block int, bucket int, holders binary")
+    return blocks.cogroup(dealt(sums, "block")).applyInArrow(
+        _rarest_first, f"{_SET_COLUMNS}, shared array<struct<holders: bigint, token: bigint>>"
+    )
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    """For the tokens that each block sent, their ``holders`` in all blocks together."""
+    _, places = np.unique(_numbers(bucket["tokens"], np.int64), return_inverse=True)
+    holders = np.bincount(places, _numbers(bucket["counts"], np.int32)).astype(np.int64)
+    answers = Ragged(holders[places], row_sizes(bucket["tokens"]) // 8)
+    return bucket.select(["block", "bucket"]).append_column("holders", answers.to_binary())
+
 
-    This is the only step that moves every shingle, so they travel in packed arrays and as 32-bit
-    keys within their bucket. Keys that collide can only raise the count.
+def _rarest_first(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """The sets of a block, each with its tokens that have several holders in ascending order."""
+    sets = Ragged(_numbers(block["tokens"], np.int64), block["size"].to_numpy())
+    holders = _numbers(answers.sort_by("bucket")["holders"], np.int64)
+    holders = holders[np.unique(sets.values, return_inverse=True)[1]]
+    sets, holders = sets.where(holders > 1), holders[holders > 1]
+    # A set's tokens ascend already, and the sort is stable.
+    order = np.lexsort([holders, sets.owners])
+    shared = sets.with_values(struct(holders=holders[order], token=sets.values[order]))
+    return block.select(["doc_id", "size", "copies"]).append_column("shared", shared.to_lists())
+
+
+def _count_shared(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per ``tag``, an upper bound ``shared`` on its witnesses that any other set has too.
+
+    This is the only step that moves shingles of every set, so they travel in packed arrays and as
+    32-bit keys within their bucket. Keys that collide can only raise the count.
     """
-    total = sets.agg(F.sum("size")).first()[0] or 0
+    total = sets.agg(F.sum("witnesses")).first()[0] or 0
     buckets = max(task_count(texts.sparkSession), math.ceil(total / SHINGLES_PER_BUCKET))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                yield _parcels(_sets(batch["text"][chunk], width), buckets)
+        return spooled(
+            _parcels(_sets(one["text"], width), buckets, percent) for one in _in_chunks(batches)
+        )
 
     return (
         texts.select("text")
@@ -117,14 +184,28 @@ def _count_shared(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _parcels(sets: Ragged, buckets: int) -> pa.RecordBatch:
-    """A chunk's shingles with their sets' tags, by bucket.
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
+
+
+def _witnesses(sets: Ragged, percent: int) -> Ragged:
+    """The shingles that are looked up to prove that a set is similar to no other.
+
+    The proof is that over ``100 - percent`` percent of its shingles are its own, which a range of
+    the hash twice that wide shows for most texts. The range is the same for all sets, and shingles
+    outside it are taken as shared, so a set with a link is never ruled out.
+    """
+    return sets.where(sets.values.view(np.uint64) <= (2**64 - 1) * min(100 - percent, 50) // 50)
+
+
+def _parcels(sets: Ragged, buckets: int, percent: int = 0) -> pa.RecordBatch:
+    """A chunk's witnesses with their sets' tags, by bucket.
 
     A shingle that several sets of the chunk hold goes to its bucket once, and each holder gets its
     credit through a bucket of its own. So a passage in a third of all documents floods no bucket.
     """
     tags, firsts = np.unique(_tags(_digests(sets)), return_index=True)
-    sets = sets.take(firsts)
+    sets = _witnesses(sets, percent).take(firsts)
     common, is_common = _repeated(sets.values)
 
     tags = np.repeat(tags, sets.lengths)
@@ -146,15 +227,10 @@ def _parcels(sets: Ragged, buckets: int) -> pa.RecordBatch:
 
 def _sharing_tags(bucket: pa.Table) -> pa.Table:
     """A set's tag for each of its keys that also came with another tag."""
-
-    def numbers(column: str, dtype: type) -> np.ndarray:
-        parts = [Ragged.of(part).values for part in bucket[column].chunks]
-        return np.concatenate(parts).view(dtype)
-
-    keys = numbers("keys", np.uint32)
+    keys = _numbers(bucket["keys"], np.uint32)
     repeats = np.flatnonzero(_repeated(keys)[1] | (keys == _SHARED))
     order = repeats[np.argsort(keys[repeats])]
-    keys, tags = keys[order], numbers("tags", np.int64)[order]
+    keys, tags = keys[order], _numbers(bucket["tags"], np.int64)[order]
     is_new_key = run_starts(keys)
     runs = np.cumsum(is_new_key, dtype=np.int32)
     is_mixed = np.zeros(len(keys) + 1, bool)
@@ -162,6 +238,11 @@ def _sharing_tags(bucket: pa.Table) -> pa.Table:
     return pa.table({"tag": tags[(is_mixed[runs] | (keys == _SHARED)) & (tags != _SEVERAL)]})
 
 
+def _numbers(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The packed numbers of all rows, end to end."""
+    return np.concatenate([Ragged.of(part).values for part in column.chunks]).view(dtype)
+
+
 def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values that occur more than once, and which places hold one."""
     ordered = np.sort(values)

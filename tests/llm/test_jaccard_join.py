@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from indexloom.llm import jaccard_join, queries, queries_sql, shingle_sets
-from indexloom.llm.arrays import Ragged
+from indexloom.llm import frames, jaccard_join, queries, queries_sql, shingle_sets
+from indexloom.llm.arrays import Ragged, spooled
 from indexloom.operators import skew
 from tests.llm.support import by_id, components, documents, with_clashes, words
 from tests.support import assert_same_rows, run_sql
@@ -155,3 +155,38 @@ def test_a_shared_shingle_counts_for_its_holders_in_any_chunk():
 def test_the_sample_documents_give_the_rows_of_the_sql(spark, sample_dir):
     expected = run_sql(queries_sql.NEAR_DUPLICATE_DOCUMENTS, sample_dir, ["documents"])
     assert_same_rows(queries.near_duplicate_documents(spark, sample_dir), expected)
+
+
+def test_holders_are_counted_across_blocks_without_a_row_per_shingle(
+    spark, families, stored_plans, monkeypatch
+):
+    monkeypatch.setattr(shingle_sets, "TOKENS_PER_BLOCK", 1000)
+    found = jaccard_join.similar_documents(documents(spark, list(families.items())))
+    assert by_id(found) == {id_: row[:3] for id_, row in compare_all(families).items()}
+    assert "explode(tokens" not in "".join(stored_plans)
+
+
+def test_half_of_the_shingles_prove_that_a_text_has_no_near_copy():
+    sets = shingle_sets._sets(pa.array([" ".join(f"word{n}" for n in range(4000))]), 1)
+    keys = Ragged.of(shingle_sets._parcels(sets, 20, percent=75)["keys"]).values.view(np.uint32)
+    assert 1800 < len(keys) < 2200
+
+
+@pytest.mark.parametrize("ids_fit", [True, False])
+def test_dropping_copies_leaves_the_other_texts_in_place(
+    spark, many_partitions, monkeypatch, ids_fit
+):
+    monkeypatch.setattr(frames, "BROADCAST_IDS", 100 * ids_fit)
+    docs = spark.range(0, 40, numPartitions=2).selectExpr("string(id) AS text", "id AS doc_id")
+    pairs = docs.where("doc_id < 36").selectExpr("doc_id", "doc_id - doc_id % 2 AS component_id")
+    kept = [doc_id for _, doc_id in jaccard_join.drop_near_duplicates(docs, pairs).collect()]
+    assert (kept if ids_fit else sorted(kept)) == list(range(0, 36, 2))
+
+
+def test_a_task_answers_only_after_it_has_read_everything():
+    batches = [pa.record_batch({"keys": [b"a", b"bc" * n]}).slice(n % 3) for n in range(4)]
+    source = iter(batches)
+    results = spooled(source)
+    first = next(results)
+    assert next(source, None) is None
+    assert [first, *results] == batches
