@@ -15,7 +15,7 @@ from indexloom.operators.dimension import with_ids
 from indexloom.operators.indicators import CARRIED, history_ends
 from indexloom.operators.report import month_totals
 from indexloom.operators.vendor import adjustment_events
-from indexloom.runtime import materialize, run_together
+from indexloom.runtime import materialize, run_together, store
 from indexloom.schemas import PRICES
 from indexloom.sources.outputs import OutputFolder
 from indexloom.sources.tables import KeyedTable
@@ -92,7 +92,8 @@ def readjust_history(warehouse: Warehouse, deliveries: DataFrame, universe: Data
     steps = materialize(due.join(warehouse.adjustments.read(), _DAY, "left_anti"))
     if steps.isEmpty():
         return
-    scales = materialize(restatement.total_scales(steps))
+    # Spark knows the size of a stored table, and so joins a small one without shuffling the facts.
+    scales = store(restatement.total_scales(steps))
     warehouse.forget_state(scales)
     warehouse.upsert_together(
         prices=restatement.rescaled(prices, scales, *PRICES),

@@ -9,6 +9,7 @@ from indexloom.operators.indicators import with_indicators, with_returns
 from indexloom.operators.skew import ROWS_PER_KEY
 from indexloom.operators.vendor import series_bars, series_to_ingest
 from indexloom.queries import analyses, audits, dashboard, indicators, market, report, signals
+from indexloom.queries.maintenance import readjust_stored_history
 from indexloom.sources.inputs import Inputs
 from tests.support import day
 
@@ -104,3 +105,11 @@ def test_nothing_is_broadcast_by_force_crossed_or_sent_to_one_task(
 def test_returns_are_derived_once(spark, sample_dir, plan_of, stored_plans, query):
     plans = [plan_of(query(spark, sample_dir)), *stored_plans]
     assert "".join(plans).count("FileScan parquet") == 1
+
+
+def test_the_scales_travel_to_the_stored_facts(spark, awkward_dir, stored_plans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    readjust_stored_history(spark, awkward_dir)
+    rescaling = [plan for plan in stored_plans if re.search(r"\* scale#", plan)]
+    assert rescaling
+    assert all(re.search("BroadcastHashJoin .* Inner, BuildRight", plan) for plan in rescaling)
