@@ -148,3 +148,14 @@ def test_line_numbers_do_not_depend_on_how_long_names_are_joined(spark, tmp_path
     folder = SeriesFolder(spark, str(tmp_path / "raw"))
     folder.write_lines(lines)
     assert_same_rows(folder.read_lines(), lines)
+
+
+def test_lines_are_dealt_evenly_however_the_scan_packs_the_files(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.files.minPartitionNum", 1)
+    for n in range(24):
+        (tmp_path / f"series{n}.csv").write_text("line\n" * 10)
+    lines = SeriesFolder(spark, str(tmp_path)).read_lines()
+    tasks = [task for (task,) in lines.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 240
+    assert max(map(tasks.count, tasks)) < 120
