@@ -9,6 +9,7 @@ from indexloom.operators.indicators import with_indicators, with_returns
 from indexloom.operators.skew import ROWS_PER_KEY
 from indexloom.operators.vendor import series_bars, series_to_ingest
 from indexloom.queries import analyses, audits, dashboard, indicators, market, report, signals
+from indexloom.queries.loads import load_star_schema
 from indexloom.queries.maintenance import readjust_stored_history
 from indexloom.sources.inputs import Inputs
 from tests.support import day
@@ -113,3 +114,12 @@ def test_the_scales_travel_to_the_stored_facts(spark, awkward_dir, stored_plans,
     rescaling = [plan for plan in stored_plans if re.search(r"\* scale#", plan)]
     assert rescaling
     assert all(re.search("BroadcastHashJoin .* Inner, BuildRight", plan) for plan in rescaling)
+
+
+def test_the_ids_travel_to_the_feature_rows(spark, awkward_dir, stored_plans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "64k")
+    load_star_schema(spark, awkward_dir)
+    appends = "".join(plan for plan in stored_plans if "REBALANCE" in plan and "sma_20" in plan)
+    joins = re.findall(r"\w+Join \[file_key.*", appends)
+    assert joins
+    assert all(re.match("BroadcastHashJoin .* Inner, BuildRight", join) for join in joins)
