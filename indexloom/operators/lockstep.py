@@ -12,6 +12,7 @@ fingerprint is judged by the real overlap of its pair.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.operators.comovement import LOCKSTEP_CORRELATION, YEAR_DAYS
-from indexloom.operators.correlation import row_correlations
+from indexloom.operators.correlation import BLOCK_SERIES, row_correlations
 from indexloom.operators.packing import Points, map_packed
 from indexloom.operators.skew import salted_join
-from indexloom.runtime import materialize
+from indexloom.runtime import materialize, store, task_count
 
 # The least overlaps of the tiers that are hashed. Below the last, hashing would cost more than it
 # saves, so those few series are measured against all others.
@@ -31,7 +32,10 @@ _HASHED_OVERLAPS = (0.9, 0.6)
 _FINGERPRINT_WORDS = 4
 _FINGERPRINT_BITS = 64 * _FINGERPRINT_WORDS
 _CALENDAR_WORDS = math.ceil(YEAR_DAYS / 64)
+_WORDS = {"calendar": _CALENDAR_WORDS, "tamed": _FINGERPRINT_WORDS, "raw": _FINGERPRINT_WORDS}
 _CROWDED_BUCKET = 200
+_PAIRS_PER_CALL = 64
+_HISTORIES_PER_TASK = 16_000
 # Every other band sees returns cut to this many typical moves, so that one crash or misprint on a
 # day that the partner lacks cannot hide a pair.
 _TAMED_MOVES = 4.0
@@ -60,23 +64,54 @@ def lockstep_pairs(
         bands = max(2, math.ceil(-math.log1p(-recall) / agreement**band_bits))
         signatures = _signatures(series, bands, band_bits, seed)
         found.append(_meetings(signatures, tier, _is_close(threshold)))
+    candidates = reduce(DataFrame.union, found).distinct()
+    return _measured(candidates, year, sum(size for _, size, _ in tiers), threshold)
 
-    def measure(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        sides = (Points.unpack(batch, side).on_calendar(YEAR_DAYS) for side in ("_a", "_b"))
-        shared_days, correlation = row_correlations(*sides)
-        return {
-            "index_id_a": batch["index_id_a"],
-            "index_id_b": batch["index_id_b"],
-            "shared_days": pa.array(shared_days),
-            "correlation": pa.array(correlation, from_pandas=True),
-        }
 
-    candidates = reduce(DataFrame.union, found).distinct()
-    for side in ("_a", "_b"):
-        series = year.toDF(*[column + side for column in year.columns])
-        candidates = candidates.join(series, f"index_id{side}")
+def _measured(candidates: DataFrame, year: DataFrame, series: int, threshold: float) -> DataFrame:
+    """The candidates whose exact correlation reaches ``threshold``.
+
+    The series are hashed into blocks, and the candidates between two blocks are measured together.
+    A history then travels once to each block in which it has partners, not once per partner.
+    """
+    tasks = task_count(year.sparkSession)
+    blocks = F.lit(max(math.isqrt(4 * tasks), math.ceil(series / BLOCK_SERIES)))
+    a, b = (F.pmod(F.xxhash64(side), blocks) for side in candidates.columns)
+    members = store(
+        candidates.select(
+            (F.least(a, b) * blocks + F.greatest(a, b)).alias("tile"),
+            F.explode(F.array(*candidates.columns)).alias("index_id"),
+            "index_id_b",
+        )
+        .repartition("tile", "index_id")
+        .groupBy("tile", "index_id")
+        .agg(F.collect_list(F.nullif("index_id_b", "index_id")).alias("partners"))
+    )
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).sort_by("index_id")
+        ids, values = tile["index_id"].to_numpy(), Points.unpack(tile).on_calendar(YEAR_DAYS)
+        partners = tile["partners"].combine_chunks()
+        left = partners.value_parent_indices().to_numpy()
+        right = ids.searchsorted(partners.flatten().to_numpy())
+        days, correlation = np.empty(len(left), np.int64), np.empty(len(left))
+        for start in range(0, len(left), _PAIRS_PER_CALL):
+            at = slice(start, start + _PAIRS_PER_CALL)
+            days[at], correlation[at] = row_correlations(values[left[at]], values[right[at]])
+        is_strong = correlation >= threshold
+        yield pa.record_batch(
+            {
+                "index_id_a": ids[left[is_strong]],
+                "index_id_b": ids[right[is_strong]],
+                "shared_days": days[is_strong],
+                "correlation": correlation[is_strong],
+            }
+        )
+
+    tasks = max(tasks, math.ceil(members.count() / _HISTORIES_PER_TASK))
+    tiles = members.join(year, "index_id").repartition(tasks, "tile").groupBy("tile")
     schema = "index_id_a bigint, index_id_b bigint, shared_days bigint, correlation double"
-    return map_packed(candidates, measure, schema).where(F.col("correlation") >= threshold)
+    return tiles.applyInArrow(measure, schema)
 
 
 def _with_tier(year: DataFrame) -> DataFrame:
@@ -124,22 +159,30 @@ def _signatures(packed: DataFrame, bands: int, band_bits: int, seed: int) -> Dat
         }
 
     arrays = (f"{name} array<bigint>" for name in ("calendar", "tamed", "raw", "buckets"))
-    return materialize(map_packed(packed, sign, f"index_id bigint, tier int, {', '.join(arrays)}"))
+    signed = map_packed(packed, sign, f"index_id bigint, tier int, {', '.join(arrays)}")
+    # Every meeting reads these words, and plain columns without nulls are by far the cheapest.
+    columns = {
+        f"{name}{at}": F.coalesce(F.get(name, at), F.lit(0))
+        for name, count in _WORDS.items()
+        for at in range(count)
+    }
+    day_count = _bits("calendar{0}", _CALENDAR_WORDS)
+    return materialize(signed.withColumns(columns).withColumn("day_count", day_count).drop(*_WORDS))
 
 
-def _is_close(threshold: float) -> Column:
-    """Whether a fingerprint differs no more than that of a true pair with this overlap could."""
+def _bits(expression: str, words: int) -> Column:
+    return F.expr(" + ".join(f"bit_count({expression.format(at)})" for at in range(words)))
 
-    def bits(expression: str, words: int) -> Column:
-        return F.expr(" + ".join(f"bit_count({expression.format(at)})" for at in range(words)))
 
-    shared = bits("calendar_a[{0}] & calendar_b[{0}]", _CALENDAR_WORDS)
-    own = bits("calendar_a[{0}]", _CALENDAR_WORDS) * bits("calendar_b[{0}]", _CALENDAR_WORDS)
+def _is_close(threshold: float) -> Column:
+    """Whether a fingerprint differs no more than that of a true pair with this overlap could."""
+    shared = _bits("calendar{0}_a & calendar{0}_b", _CALENDAR_WORDS)
+    own = F.col("day_count_a") * F.col("day_count_b")
     disagreement = F.acos(threshold * shared / F.sqrt(own)) / math.pi
     expected = _FINGERPRINT_BITS * disagreement
     distance = F.least(
-        bits("tamed_a[{0}] ^ tamed_b[{0}]", _FINGERPRINT_WORDS),
-        bits("raw_a[{0}] ^ raw_b[{0}]", _FINGERPRINT_WORDS),
+        _bits("tamed{0}_a ^ tamed{0}_b", _FINGERPRINT_WORDS),
+        _bits("raw{0}_a ^ raw{0}_b", _FINGERPRINT_WORDS),
     )
     return distance <= expected + 4 * F.sqrt(expected * (1 - disagreement))
 

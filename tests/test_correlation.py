@@ -194,3 +194,19 @@ def test_contraction_and_the_final_step_agree_on_ties(spark):
     forest = graphs.spanning_forest(table, "weight", "part", edges_per_task=60)
     expected, _ = join_greedily(sorted(edges, key=lambda edge: (-edge[2], edge)))
     assert sorted(tuples(forest.select(table.columns))) == sorted(expected)
+
+
+def test_a_history_travels_once_per_block_and_not_once_per_partner(spark, monkeypatch):
+    arrived, on_calendar = spark.sparkContext.accumulator(0), lockstep.Points.on_calendar
+
+    class Counted(lockstep.Points):
+        def on_calendar(self, calendar_days):
+            arrived.add(len(self.lengths))
+            return on_calendar(self, calendar_days)
+
+    monkeypatch.setattr(lockstep, "Points", Counted)
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=220) + 0.01 * rng.normal(size=(100, 220))
+    found = tuples(lockstep.lockstep_pairs(materialize(pack(returns_of(spark, matrix)))))
+    assert len(found) == 100 * 99 // 2
+    assert 100 < arrived.value < len(found)
