@@ -8,11 +8,14 @@ from indexloom.operators.cleaning import clean_bars, without_repeats
 from indexloom.operators.indicators import with_indicators, with_returns
 from indexloom.operators.skew import ROWS_PER_KEY
 from indexloom.operators.vendor import series_bars, series_to_ingest
+from indexloom.plans.loading import adopt
+from indexloom.plans.maintenance import readjust_history
 from indexloom.queries import analyses, audits, dashboard, indicators, market, report, signals
 from indexloom.queries.loads import load_star_schema
-from indexloom.queries.maintenance import readjust_stored_history
+from indexloom.schemas import PRICES, UNIVERSE
 from indexloom.sources.inputs import Inputs
-from tests.support import day
+from indexloom.sources.warehouse import Warehouse
+from tests.support import day, dimension, frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -108,12 +111,20 @@ def test_returns_are_derived_once(spark, sample_dir, plan_of, stored_plans, quer
     assert "".join(plans).count("FileScan parquet") == 1
 
 
-def test_the_scales_travel_to_the_stored_facts(spark, awkward_dir, stored_plans, configure):
+def test_the_scales_travel_to_the_stored_facts(spark, tmp_path, plan_of, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "10m")
-    readjust_stored_history(spark, awkward_dir)
-    rescaling = [plan for plan in stored_plans if re.search(r"\* scale#", plan)]
-    assert rescaling
-    assert all(re.search("BroadcastHashJoin .* Inner, BuildRight", plan) for plan in rescaling)
+    bars = spark.range(2002).selectExpr(
+        "date_from_unix_date(int(id)) AS date", *[f"1D AS {one}" for one in PRICES], "id AS volume"
+    )
+    deliveries = bars.where("volume >= 2000").selectExpr(
+        "*", "'T' AS ticker", "0 AS received_at", "0 AS delivery_id", "volume - 1999D AS adj_close"
+    )
+    warehouse, prices = Warehouse(spark, str(tmp_path)), bars.where("volume < 2000")
+    adopt(warehouse, dimension(spark, {1: "A"}), prices.selectExpr("1L AS index_id", "*"))
+    upserts = {}
+    warehouse.upsert_together = upserts.update
+    readjust_history(warehouse, deliveries, frame(spark, UNIVERSE, [("A", "T")]))
+    assert re.search("BroadcastHashJoin .* Inner, BuildRight", plan_of(upserts["prices"]))
 
 
 def test_the_ids_travel_to_the_feature_rows(spark, awkward_dir, stored_plans, configure):
